@@ -1,0 +1,67 @@
+"""Frequent-item (heavy hitter) sketch: mergeable Misra-Gries summaries.
+
+Each task keeps at most ``k`` counters while it streams through its
+partition's Arrow batches (memory bounded by ``k`` plus one batch), and
+reports them with its row count.  A counter may undercount by at most
+``n_task / (k + 1)``; summing the per-task summaries per value (a small
+aggregation) gives estimates within ``N / (k + 1)`` below the true count,
+where N is the total row count.  Values never seen by the sketch get no row.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "value string, estimate long, rows long"
+
+
+def _misra_gries(k: int, value_col: str, include_col: str | None):
+    def summarise(batches):
+        import pandas as pd
+
+        counters: dict[str, int] = {}
+        rows = 0
+        for pdf in batches:
+            rows += len(pdf)
+            values = pdf[value_col]
+            if include_col is not None:
+                values = values[pdf[include_col].astype(bool)]
+            values = values.dropna()
+            if values.empty:
+                continue
+            for value, count in values.value_counts().items():
+                counters[value] = counters.get(value, 0) + int(count)
+            if len(counters) > k:
+                # Subtract the (k+1)-th largest count from every counter and
+                # keep the positive ones: at most k survive.
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {v: c - cut for v, c in counters.items() if c > cut}
+        out = pd.DataFrame(
+            {"value": list(counters.keys()), "estimate": list(counters.values()), "rows": 0},
+        )
+        out = pd.concat([out, pd.DataFrame({"value": [None], "estimate": [0], "rows": [rows]})], ignore_index=True)
+        yield out.astype({"estimate": "int64", "rows": "int64"})
+
+    return summarise
+
+
+def heavy_hitters(
+    df: DataFrame, value_col: str, k: int, include_col: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Per-value count estimates (undercounting by at most N/(k+1)) and the row total N.
+
+    ``include_col`` (boolean) restricts which rows are counted as values; all
+    rows still count toward N.  Returns ``(estimates, total)`` where
+    ``estimates`` has ``value, estimate`` and ``total`` one row ``n``.
+    """
+    cols = [value_col] + ([include_col] if include_col else [])
+    summaries = df.select(*cols).mapInPandas(_misra_gries(k, value_col, include_col), SUMMARY_SCHEMA)
+    summaries = summaries.persist()
+    estimates = (
+        summaries.where(F.col("value").isNotNull())
+        .groupBy("value")
+        .agg(F.sum("estimate").alias("estimate"))
+    )
+    total = summaries.agg(F.sum("rows").alias("n"))
+    return estimates, total

@@ -446,3 +446,33 @@ SELECT token, label, support::BIGINT AS support, top / support AS purity FROM pt
 WHERE support >= 20 AND top / support >= 0.9
   AND token NOT IN (SELECT keyword FROM category_rules)
 """
+
+
+def top_unmatched(silver: DataFrame, rules: RuleSet, report_share: float = 0.001,
+                  floor_share: float = 0.0005) -> DataFrame:
+    """Unmatched descriptions with at least ``report_share`` of all lines, in one bounded pass.
+
+    A Misra-Gries sketch with k = 4 / floor_share counters errs by less than
+    N x floor_share / 2 (well within the allowed floor_share x N).  Reporting
+    at estimate >= N x (report_share - floor_share / 2) keeps every
+    description at or above ``report_share`` and none below ``floor_share``.
+    """
+    from tillroll.operators.sketches import heavy_hitters
+
+    k = int(4 / floor_share)
+    flagged = silver.select(
+        "DS_ITEM",
+        (F.col("DS_ITEM").isNotNull() & ~any_keyword_hits("DS_ITEM", rules)).alias("_unmatched"),
+    )
+    estimates, total = heavy_hitters(flagged, "DS_ITEM", k, include_col="_unmatched")
+    n = total.first()["n"] or 0
+    cutoff = n * (report_share - floor_share / 2)
+    return estimates.where(F.col("estimate") >= F.lit(cutoff)).select(
+        F.col("value").alias("DS_ITEM"), F.col("estimate").cast("double").alias("estimated_lines")
+    )
+
+
+def approx_top_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most frequent unmatched descriptions, found in one pass with bounded memory."""
+    silver, rules = _silver_and_rules(spark, tables_dir)
+    return top_unmatched(silver.select("DS_ITEM"), rules)

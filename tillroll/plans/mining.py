@@ -1 +1,278 @@
-"""placeholder"""
+"""Market-basket mining, store entity resolution and learned categories.
+
+* :func:`pair_cooccurrence` counts code pairs bought together, after an
+  a-priori pass drops every code that cannot reach the minimum support.
+* :func:`itemsets` runs Spark ML's parallel FP-growth.
+* :func:`entity_components` finds connected components of the cnpj/name graph
+  by iterated min-label propagation with pointer jumping, one aggregation per
+  round, checkpointing each round to cut lineage.
+* :func:`train_food_type_model` trains a Spark ML text classifier on reviewer
+  labels and labels the descriptions the keyword rules cannot place.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, StringIndexer, IndexToString
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.operators.categorize import any_keyword_hits, load_rules
+from tillroll.plans.common import load
+from tillroll.plans.labelling import reviewed_labels
+from tillroll.schemas import NON_FOOD
+from tillroll.session import new_work_dir, shared_root
+
+
+def code_sets(receipts: DataFrame) -> DataFrame:
+    """Distinct non-NULL item codes of each receipts row (repeats of rows kept)."""
+    codes = F.array_distinct(
+        F.filter(F.transform(F.col("purchase"), lambda it: it.getField("Código")), lambda c: c.isNotNull())
+    )
+    return receipts.select(F.coalesce(codes, F.array().cast("array<string>")).alias("codes"))
+
+
+def pair_cooccurrence(receipts: DataFrame, min_fraction: float = 0.001, floor: int = 2) -> DataFrame:
+    """Unordered code pairs on the same receipt with count >= max(floor, ceil(min_fraction x B)).
+
+    B counts rows with two or more codes.  A pair cannot be more frequent than
+    either code, so codes below the threshold are removed from every basket
+    before pairs are formed (a-priori pruning); the per-receipt pairs of the
+    remaining codes are counted with map-side partial aggregation.
+    """
+    sets = code_sets(receipts).where(F.size("codes") >= 2)
+    sets = sets.persist()
+    b = sets.count()
+    threshold = max(floor, math.ceil(round(min_fraction * b, 9)))
+    frequent = (
+        sets.select(F.explode("codes").alias("code"))
+        .groupBy("code")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= threshold)
+        .select("code")
+    )
+    # Frequent codes number at most (total code occurrences) / threshold; the
+    # set is broadcast only below a checked size and joined otherwise.
+    n_frequent = frequent.count()
+    # The basket id is fixed before the explode, so all codes of a basket share it.
+    numbered = sets.withColumn("rid", F.monotonically_increasing_id())
+    pruned_items = numbered.select("rid", F.explode("codes").alias("code"))
+    side = F.broadcast(frequent) if n_frequent <= 200_000 else frequent
+    pruned = (
+        pruned_items.join(side, "code", "left_semi")
+        .groupBy("rid")
+        .agg(F.array_sort(F.collect_list("code")).alias("codes"))
+        .where(F.size("codes") >= 2)
+    )
+    pairs = pruned.select(
+        F.explode(
+            F.flatten(
+                F.transform(
+                    F.sequence(F.lit(1), F.size("codes") - 1),
+                    lambda i: F.transform(
+                        F.slice("codes", i + 1, F.size("codes")),
+                        lambda b_: F.struct(F.element_at("codes", i).alias("code_a"), b_.alias("code_b")),
+                    ),
+                )
+            )
+        ).alias("p")
+    )
+    counts = (
+        pairs.groupBy(F.col("p.code_a").alias("code_a"), F.col("p.code_b").alias("code_b"))
+        .agg(F.count(F.lit(1)).alias("receipts"))
+        .where(F.col("receipts") >= threshold)
+    )
+    return counts
+
+
+def product_pair_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often two product codes are bought on the same receipt, above a minimum support."""
+    return pair_cooccurrence(load(spark, tables_dir, "receipts"))
+
+
+PRODUCT_PAIR_COOCCURRENCE_SQL = """
+WITH s AS (
+  SELECT row_number() OVER () AS rid,
+         list_distinct(list_filter([x."Código" for x in coalesce(purchase, [])], lambda c: c IS NOT NULL)) AS codes
+  FROM receipts
+), b AS (SELECT * FROM s WHERE len(codes) >= 2),
+t AS (SELECT greatest(2, ceil(0.001 * (SELECT count(*) FROM b)))::BIGINT AS th),
+c AS (SELECT rid, unnest(codes) AS code FROM b)
+SELECT x.code AS code_a, y.code AS code_b, count(*) AS receipts
+FROM c x JOIN c y ON x.rid = y.rid AND x.code < y.code
+GROUP BY 1, 2 HAVING count(*) >= (SELECT th FROM t)
+"""
+
+
+def itemsets(receipts: DataFrame, min_fraction: float = 0.005, partitions: int | None = None) -> DataFrame:
+    """Every code set contained in at least ceil(min_fraction x N) code sets (FP-growth).
+
+    N counts rows with a non-empty code set.  The exact integer threshold is
+    computed first and handed to FP-growth as a fraction just below it.
+    """
+    sets = code_sets(receipts).where(F.size("codes") >= 1).persist()
+    n = sets.count()
+    if n == 0:
+        return sets.sparkSession.createDataFrame([], "items array<string>, size int, support bigint")
+    min_count = math.ceil(round(min_fraction * n, 9))
+    fp = FPGrowth(itemsCol="codes", minSupport=(min_count - 0.5) / n, minConfidence=1.0)
+    if partitions:
+        fp = fp.setNumPartitions(partitions)
+    model = fp.fit(sets)
+    return model.freqItemsets.where(F.col("freq") >= min_count).select(
+        F.array_sort("items").alias("items"),
+        F.size("items").cast("int").alias("size"),
+        F.col("freq").cast("bigint").alias("support"),
+    )
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every set of product codes bought together on at least 0.5 % of receipts."""
+    return itemsets(load(spark, tables_dir, "receipts"))
+
+
+def normal_store_name(c):
+    """Lower-case, trimmed, inner white-space runs collapsed to one space."""
+    return F.regexp_replace(F.trim(F.lower(c)), r"\s+", " ")
+
+
+def entity_components(receipts: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Connected components of the bipartite cnpj / normal-name graph.
+
+    Node ids are prefixed ``c:`` (tax IDs) and ``n:`` (names), so the smallest
+    id of a component is its smallest tax ID.  Each round every node takes
+    the smallest label among itself and its neighbours, then jumps to its
+    label's label; rounds repeat until no label changes.  Edges are distinct
+    (cnpj, name) pairs, so a dominant store adds one edge per spelling, not
+    per receipt.
+    """
+    spark = receipts.sparkSession
+    shared_root(spark)
+    name = normal_store_name(F.col("store"))
+    base = receipts.select(F.col("cnpj"), name.alias("name"))
+    edges = (
+        base.where(F.col("cnpj").isNotNull() & F.col("name").isNotNull() & (F.col("name") != ""))
+        .select(F.concat(F.lit("c:"), "cnpj").alias("a"), F.concat(F.lit("n:"), "name").alias("b"))
+        .distinct()
+    )
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
+    nodes = (
+        base.where(F.col("cnpj").isNotNull()).select(F.concat(F.lit("c:"), "cnpj").alias("node"))
+        .unionByName(edges.select(F.col("b").alias("node")))
+        .distinct()
+    )
+    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    for _ in range(max_rounds):
+        neighbour_min = (
+            both.join(labels, both["b"] == labels["node"])
+            .groupBy(both["a"].alias("node"))
+            .agg(F.min("label").alias("nl"))
+        )
+        step = labels.join(neighbour_min, "node", "left").select(
+            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+        )
+        jumped = (
+            step.alias("s")
+            .join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left")
+            .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
+            .checkpoint()
+        )
+        changed = jumped.join(labels, "node").where(jumped["label"] != labels["label"]).limit(1).count()
+        labels = jumped
+        if changed == 0:
+            break
+    return labels
+
+
+def resolve_store_entities(receipts: DataFrame) -> DataFrame:
+    """Per cnpj: entity_id (smallest cnpj of its component) and the number of names in it."""
+    labels = entity_components(receipts)
+    names = (
+        labels.where(F.col("node").startswith("n:"))
+        .groupBy("label")
+        .agg(F.count(F.lit(1)).cast("int").alias("names"))
+    )
+    return (
+        labels.where(F.col("node").startswith("c:"))
+        .join(names, "label", "left")
+        .select(
+            F.substring("node", 3, 1 << 30).alias("cnpj"),
+            F.substring("label", 3, 1 << 30).alias("entity_id"),
+            F.coalesce("names", F.lit(0)).cast("int").alias("names"),
+        )
+    )
+
+
+def store_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group tax IDs and store-name spellings linked through receipts into store entities."""
+    return resolve_store_entities(load(spark, tables_dir, "receipts"))
+
+
+def _classifier_pipeline(num_features: int = 1 << 18) -> Pipeline:
+    """Word and character-trigram features, IDF-weighted, multinomial naive Bayes."""
+    words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\s+", toLowercase=True)
+    chars = RegexTokenizer(inputCol="text", outputCol="chars", pattern="", toLowercase=True)
+    trigrams = NGram(n=3, inputCol="chars", outputCol="trigrams")
+    tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=num_features)
+    tf_tri = HashingTF(inputCol="trigrams", outputCol="tf_tri", numFeatures=num_features)
+    from pyspark.ml.feature import VectorAssembler
+
+    assemble = VectorAssembler(inputCols=["tf_words", "tf_tri"], outputCol="tf")
+    idf = IDF(inputCol="tf", outputCol="features")
+    indexer = StringIndexer(inputCol="review_label", outputCol="label", handleInvalid="keep")
+    nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial")
+    return Pipeline(stages=[words, chars, trigrams, tf_words, tf_tri, assemble, idf, indexer, nb])
+
+
+def train_food_type_model(reviews: DataFrame, rules_df: DataFrame, model_path: str) -> tuple[PipelineModel, float]:
+    """Train on usable reviews whose review_id is not a multiple of 5; return model and held-out accuracy."""
+    rules = load_rules(rules_df)
+    usable = reviewed_labels(reviews, rules).select(
+        "review_id", F.col("description").alias("text"), "review_label"
+    )
+    held = F.col("review_id") % 5 == 0
+    train = usable.where(~held)
+    test = usable.where(held)
+    model = _classifier_pipeline().fit(train)
+    model.write().overwrite().save(model_path)
+    labels = model.stages[7].labels
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    scored = to_label.transform(model.transform(test))
+    acc = scored.agg(F.avg((F.col("predicted") == F.col("review_label")).cast("double")).alias("a")).first()["a"]
+    return model, float(acc) if acc is not None else float("nan")
+
+
+def predict_unplaced(model: PipelineModel, silver: DataFrame, rules_df: DataFrame) -> DataFrame:
+    """Predicted FOOD_TYPE / IS_FOOD for distinct descriptions no keyword hits."""
+    rules = load_rules(rules_df)
+    descs = (
+        silver.where(F.col("DS_ITEM").isNotNull())
+        .select("DS_ITEM")
+        .distinct()
+        .where(~any_keyword_hits("DS_ITEM", rules))
+    )
+    labels = model.stages[7].labels
+    to_label = IndexToString(inputCol="prediction", outputCol="FOOD_TYPE", labels=labels)
+    scored = to_label.transform(model.transform(descs.withColumn("text", F.col("DS_ITEM"))))
+    return scored.select(
+        "DS_ITEM",
+        "FOOD_TYPE",
+        F.when(F.col("FOOD_TYPE") == NON_FOOD, "No").otherwise("Yes").alias("IS_FOOD"),
+    )
+
+
+def learned_food_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn categories from reviewer labels; predict one for every description the rules miss."""
+    reviews = load(spark, tables_dir, "item_reviews")
+    rules_df = load(spark, tables_dir, "category_rules")
+    silver = load(spark, tables_dir, "silver_purchases")
+    out = new_work_dir(spark, "food_type_model")
+    model, accuracy = train_food_type_model(reviews, rules_df, f"{out}/model")
+    spark.createDataFrame([(accuracy,)], "held_out_accuracy double").write.mode("overwrite").json(f"{out}/metrics")
+    print(json.dumps({"held_out_accuracy": accuracy}))
+    return predict_unplaced(model, silver, rules_df)
