@@ -88,13 +88,26 @@ def _any_contains(lowered: Column, keywords: list[str]) -> Column:
     return hit if hit is not None else F.lit(False)
 
 
-def label_struct(description: Column | str, rules: RuleSet) -> Column:
+LOWERED = "_lc"
+
+
+def with_lowered(df: DataFrame, description_col: str = "DS_ITEM") -> DataFrame:
+    """Add the lower-cased description once, as its own projection.
+
+    Catalyst keeps this projection separate (the value is used by every
+    keyword test), so each row is lower-cased once instead of once per test.
+    """
+    return df.withColumn(LOWERED, F.lower(F.col(description_col)))
+
+
+def label_struct(description: Column | str, rules: RuleSet, lowered: Column | None = None) -> Column:
     """``struct<IS_FOOD, FOOD_TYPE, priority>`` for a description column.
 
     ``priority`` is the deciding rule priority, NULL for no hit or NULL input.
+    Pass ``lowered`` (see :func:`with_lowered`) to reuse a lower-cased copy.
     """
     desc = F.col(description) if isinstance(description, str) else description
-    lowered = F.lower(desc)
+    lc = lowered if lowered is not None else F.lower(desc)
     default = F.struct(
         F.lit("No").alias("IS_FOOD"),
         F.lit(NON_FOOD).alias("FOOD_TYPE"),
@@ -107,7 +120,7 @@ def label_struct(description: Column | str, rules: RuleSet) -> Column:
             F.lit(label).alias("FOOD_TYPE"),
             F.lit(priority).cast("int").alias("priority"),
         )
-        cond = _any_contains(lowered, keywords)
+        cond = _any_contains(lc, keywords)
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     if expr is None:
         return default
@@ -122,19 +135,22 @@ def categorize(
 ) -> DataFrame:
     """Append ``IS_FOOD`` and ``FOOD_TYPE`` to every row (row count preserved)."""
     rs = rules if isinstance(rules, RuleSet) else load_rules(rules)
-    labelled = df.withColumn("_label", label_struct(description_col, rs))
+    labelled = with_lowered(df, description_col).withColumn(
+        "_label", label_struct(description_col, rs, F.col(LOWERED))
+    )
     cols = [F.col("_label.IS_FOOD").alias("IS_FOOD"), F.col("_label.FOOD_TYPE").alias("FOOD_TYPE")]
     if keep_priority:
         cols.append(F.col("_label.priority").alias("rule_priority"))
     return labelled.select(*df.columns, *cols)
 
 
-def keyword_hits(description: Column | str, rules: RuleSet) -> Column:
+def keyword_hits(description: Column | str, rules: RuleSet, lowered: Column | None = None) -> Column:
     """Array of ``struct<priority, keyword, label>`` of every rule that hits.
 
-    Empty for a NULL description.  Entries follow rule order.
+    Empty for a NULL description.  Entries follow rule order.  ``lowered``
+    reuses a lower-cased copy (see :func:`with_lowered`).
     """
-    lowered = _lowered(description)
+    lowered = lowered if lowered is not None else _lowered(description)
     entries = [
         F.when(
             lowered.contains(F.lit(r.keyword)),
@@ -151,9 +167,10 @@ def keyword_hits(description: Column | str, rules: RuleSet) -> Column:
     return F.coalesce(F.array_compact(F.array(*entries)), F.array())
 
 
-def any_keyword_hits(description: Column | str, rules: RuleSet, priority: int | None = None) -> Column:
+def any_keyword_hits(description: Column | str, rules: RuleSet, priority: int | None = None,
+                     lowered: Column | None = None) -> Column:
     """True when some keyword (of ``priority``, if given) hits; NULL text gives False."""
-    lowered = _lowered(description)
+    lowered = lowered if lowered is not None else _lowered(description)
     kws = [r.keyword for r in rules.rules if priority is None or r.priority == priority]
     return F.coalesce(_any_contains(lowered, kws), F.lit(False))
 

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.matching import contains_ignore_case, contains_literal_term
+from tillroll.functions.matching import contains_ignore_case, contains_literal_term, like_fragment_pattern
 
 MAX_INLINE_PAIRS = 1000
 
@@ -44,16 +44,41 @@ def load_pairs(pairs: DataFrame, max_pairs: int = MAX_INLINE_PAIRS) -> list[Pair
     return [Pair(r["term_id"], r["item"], r["loja"]) for r in rows]
 
 
+LOWER_TEXT, LOWER_STORE = "_ds_lc", "_st_lc"
+
+
+def _term_test(lowered: Column, term: str, mode: str) -> Column:
+    """Constant-pattern test on an already lower-cased, non-NULL column."""
+    if mode == "like":
+        return F.like(lowered, like_fragment_pattern(F.lit(term)))
+    if mode == "literal":
+        return F.instr(lowered, F.lower(F.lit(term))) > 0
+    raise ValueError(f"unknown mode {mode!r}")
+
+
 def pair_condition(p: Pair, mode: str = "like", text_col: str = "DS_ITEM",
-                   store_col: str = "STORE") -> Column | None:
-    """Constant predicate for one pair; None when a term is NULL (never matches)."""
+                   store_col: str = "STORE", prelowered: bool = False) -> Column | None:
+    """Constant predicate for one pair; None when a term is NULL (never matches).
+
+    With ``prelowered`` the test reads the lower-cased copies added by
+    :func:`with_lowered_terms`, so each row is lower-cased once, not once per pair.
+    """
     if p.item is None or p.loja is None:
         return None
-    return contains_literal_term(text_col, p.item, mode) & contains_literal_term(
-        store_col, p.loja, mode
+    if not prelowered:
+        return contains_literal_term(text_col, p.item, mode) & contains_literal_term(
+            store_col, p.loja, mode
+        )
+    present = F.col(text_col).isNotNull() & F.col(store_col).isNotNull()
+    return present & _term_test(F.col(LOWER_TEXT), p.item, mode) & _term_test(
+        F.col(LOWER_STORE), p.loja, mode
     )
 
 
+def with_lowered_terms(items: DataFrame, text_col: str = "DS_ITEM", store_col: str = "STORE") -> DataFrame:
+    return items.withColumns({LOWER_TEXT: F.lower(text_col), LOWER_STORE: F.lower(store_col)})
+
+
 def _pairs_df(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     if "term_id" in pairs.columns:
         return pairs.select("term_id", "item", "loja")
@@ -86,7 +111,7 @@ def pattern_join(
         )
     entries = []
     for pr in loaded:
-        cond = pair_condition(pr, mode, text_col, store_col)
+        cond = pair_condition(pr, mode, text_col, store_col, prelowered=True)
         if cond is None:
             continue
         entries.append(
@@ -106,7 +131,8 @@ def pattern_join(
             F.lit(None).cast("string").alias("item"),
             F.lit(None).cast("string").alias("loja"),
         ).limit(0)
-    matched = items.select(*base_cols, F.explode(F.array_compact(F.array(*entries))).alias("_pair"))
+    lowered = with_lowered_terms(items, text_col, store_col)
+    matched = lowered.select(*base_cols, F.explode(F.array_compact(F.array(*entries))).alias("_pair"))
     return matched.select(
         *base_cols,
         F.col("_pair.term_id").alias("term_id"),
@@ -134,13 +160,14 @@ def filter_any_pair(
         p = _pairs_df(items.sparkSession, pairs)
         cond = _join_condition(items, p, mode, text_col, store_col)
         return items.join(p, cond, "left_semi")
-    conds = [c for c in (pair_condition(pr, mode, text_col, store_col) for pr in loaded) if c is not None]
+    conds = [c for c in (pair_condition(pr, mode, text_col, store_col, prelowered=True) for pr in loaded)
+             if c is not None]
     if not conds:
         return items.limit(0)
     any_hit = conds[0]
     for c in conds[1:]:
         any_hit = any_hit | c
-    return items.filter(any_hit)
+    return with_lowered_terms(items, text_col, store_col).filter(any_hit).select(*items.columns)
 
 
 def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> DataFrame:
@@ -151,15 +178,18 @@ def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], sql: str) -
 
 
 # Pair search as SQL text over the views ``purchases`` and ``search_pairs``.
-# Both sides are lower-cased once in the CTEs; the LIKE escape character
-# (backslash) is doubled so that only '%' and '_' act as wildcards.
+# Both sides are lower-cased once in the CTEs.  A term without '%' or '_' is
+# a plain substring test (no pattern to compile per row); other terms use
+# LIKE with the escape character (backslash) doubled, so that only '%' and
+# '_' act as wildcards.
 PAIR_SEARCH_SQL = r"""
 WITH s AS (
   SELECT *, lower(DS_ITEM) AS _ds, lower(STORE) AS _st
   FROM purchases
   WHERE DS_ITEM IS NOT NULL AND STORE IS NOT NULL
 ), p AS (
-  SELECT term_id, item, loja,
+  SELECT term_id, item, loja, lower(item) AS _il, lower(loja) AS _ll,
+         item RLIKE '[%_]' AS _iw, loja RLIKE '[%_]' AS _lw,
          concat('%', replace(lower(item), '\\', '\\\\'), '%') AS _ip,
          concat('%', replace(lower(loja), '\\', '\\\\'), '%') AS _lp
   FROM search_pairs
@@ -167,7 +197,9 @@ WITH s AS (
 )
 SELECT {hint} s.CD_ITEM, s.DS_ITEM, s.QTDE, s.UN, s.VL_UNIT, s.VL_TOTAL, s.STORE,
        s.PURCHASED_AT, p.term_id, p.item, p.loja
-FROM s JOIN p ON s._ds LIKE p._ip AND s._st LIKE p._lp
+FROM s JOIN p
+  ON (CASE WHEN p._iw THEN s._ds LIKE p._ip ELSE contains(s._ds, p._il) END)
+ AND (CASE WHEN p._lw THEN s._st LIKE p._lp ELSE contains(s._st, p._ll) END)
 """
 
 

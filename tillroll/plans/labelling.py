@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.categorize import (
+    LOWERED,
     RuleSet,
+    with_lowered,
     any_keyword_hits,
     categorize,
     keyword_hits,
@@ -21,6 +23,7 @@ from tillroll.operators.categorize import (
     load_rules,
 )
 from tillroll.plans.common import load
+from tillroll.session import shared_root
 from tillroll.schemas import NON_FOOD, SILVER_COLUMNS
 
 # Reference SQL: every silver row with its label (smallest hit priority wins).
@@ -65,10 +68,27 @@ def category_totals(labelled: DataFrame) -> DataFrame:
     ).select("FOOD_TYPE", "IS_FOOD", "line_count", "total_value")
 
 
+def labelled_totals(silver: DataFrame, rules: RuleSet, keys: dict | None = None) -> DataFrame:
+    """Lines and spend per (keys, FOOD_TYPE, IS_FOOD), labelling each description once.
+
+    Lines are first summed per (keys, description) with map-side partial
+    aggregation; only those rows are labelled, and their counts and sums are
+    added up per label.  ``keys`` maps output names to column expressions.
+    """
+    keys = keys or {}
+    per_desc = silver.groupBy(*[c.alias(n) for n, c in keys.items()], "DS_ITEM").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("VL_TOTAL").alias("_v")
+    )
+    labelled = categorize(per_desc, rules)
+    return labelled.groupBy(*keys.keys(), "FOOD_TYPE", "IS_FOOD").agg(
+        F.sum("_n").cast("bigint").alias("line_count"), F.sum("_v").alias("total_value")
+    )
+
+
 def category_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver lines and spend per food category: the headline gold measure."""
     silver, rules = _silver_and_rules(spark, tables_dir)
-    return category_totals(categorize(silver.select("DS_ITEM", "VL_TOTAL"), rules))
+    return labelled_totals(silver, rules).select("FOOD_TYPE", "IS_FOOD", "line_count", "total_value")
 
 
 CATEGORY_LINE_COUNTS_SQL = f"""
@@ -80,16 +100,18 @@ FROM labelled GROUP BY 1, 2
 
 def non_food_reasons(silver: DataFrame, rules: RuleSet) -> DataFrame:
     """Non-food lines split into NULL description, vetoed, and no hit (three rows)."""
+    lc = F.col(LOWERED)
     reason = (
         F.when(F.col("DS_ITEM").isNull(), F.lit("null_description"))
-        .when(any_keyword_hits("DS_ITEM", rules, priority=0), F.lit("vetoed"))
-        .when(~any_keyword_hits("DS_ITEM", rules), F.lit("no_hit"))
+        .when(any_keyword_hits("DS_ITEM", rules, priority=0, lowered=lc), F.lit("vetoed"))
+        .when(~any_keyword_hits("DS_ITEM", rules, lowered=lc), F.lit("no_hit"))
     )
+    per_desc = with_lowered(description_counts(silver.select("DS_ITEM", "VL_TOTAL")))
     counted = (
-        silver.select(reason.alias("reason"), "VL_TOTAL")
+        per_desc.select(reason.alias("reason"), "line_count", "total_value")
         .where(F.col("reason").isNotNull())
         .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("line_count"), F.sum("VL_TOTAL").alias("total_value"))
+        .agg(F.sum("line_count").alias("line_count"), F.sum("total_value").alias("total_value"))
     )
     reasons = silver.sparkSession.createDataFrame(
         [("null_description",), ("vetoed",), ("no_hit",)], "reason string"
@@ -123,18 +145,28 @@ FROM k LEFT JOIN r ON k.reason = r.reason GROUP BY k.reason
 """
 
 
-def description_counts(silver: DataFrame) -> DataFrame:
-    """One row per distinct description: lines and spend (partial sums map-side)."""
-    return silver.groupBy("DS_ITEM").agg(
+def description_counts(silver: DataFrame, materialize: bool = True) -> DataFrame:
+    """One row per distinct description: lines and spend (partial sums map-side).
+
+    The result is checkpointed to the shared checkpoint folder.  This keeps
+    the keyword tests that follow on the distinct descriptions: without the
+    barrier Catalyst pushes a filter on a description-derived value below the
+    aggregation, onto every purchase line.
+    """
+    counts = silver.groupBy("DS_ITEM").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("VL_TOTAL").alias("total_value")
     )
+    if not materialize:
+        return counts
+    shared_root(silver.sparkSession)
+    return counts.checkpoint()
 
 
 def coverage(silver: DataFrame, rules_df: DataFrame, rules: RuleSet) -> DataFrame:
     """Per distinct (priority, keyword): lines it hits and lines it decides."""
-    per_desc = description_counts(silver.select("DS_ITEM", "VL_TOTAL")).where(F.col("DS_ITEM").isNotNull())
-    hits = per_desc.select("line_count", keyword_hits("DS_ITEM", rules).alias("hits"))
-    hits = hits.where(F.size("hits") > 0).select(
+    per_desc = with_lowered(description_counts(silver.select("DS_ITEM", "VL_TOTAL")).where(F.col("DS_ITEM").isNotNull()))
+    hits = per_desc.select("line_count", keyword_hits("DS_ITEM", rules, F.col(LOWERED)).alias("hits"))
+    hits = hits.select(
         "line_count",
         F.array_min(F.transform("hits", lambda h: h["priority"])).alias("_best"),
         F.explode("hits").alias("h"),
@@ -182,12 +214,8 @@ GROUP BY 1, 2, 3
 
 def multi_label(silver: DataFrame, rules: RuleSet) -> DataFrame:
     """Descriptions hit by keywords of two or more priorities, with all hit labels."""
-    per_desc = (
-        silver.where(F.col("DS_ITEM").isNotNull())
-        .groupBy("DS_ITEM")
-        .agg(F.count(F.lit(1)).alias("line_count"))
-    )
-    hits = per_desc.withColumn("hits", keyword_hits("DS_ITEM", rules))
+    per_desc = description_counts(silver.where(F.col("DS_ITEM").isNotNull()).select("DS_ITEM", F.lit(None).cast("double").alias("VL_TOTAL")))
+    hits = with_lowered(per_desc.select("DS_ITEM", "line_count")).withColumn("hits", keyword_hits("DS_ITEM", rules, F.col(LOWERED)))
     by_priority = F.array_sort(
         F.array_distinct(F.transform("hits", lambda h: F.struct(h["priority"].alias("p"), h["label"].alias("l"))))
     )
@@ -222,8 +250,10 @@ GROUP BY h.DS_ITEM HAVING count(DISTINCT h.priority) >= 2
 
 def unmatched_descriptions(silver: DataFrame, rules: RuleSet) -> DataFrame:
     """Distinct non-NULL descriptions that no keyword hits, with lines and spend."""
-    per_desc = description_counts(silver.select("DS_ITEM", "VL_TOTAL")).where(F.col("DS_ITEM").isNotNull())
-    return per_desc.where(~any_keyword_hits("DS_ITEM", rules)).select("DS_ITEM", "line_count", "total_value")
+    per_desc = with_lowered(description_counts(silver.select("DS_ITEM", "VL_TOTAL")).where(F.col("DS_ITEM").isNotNull()))
+    return per_desc.where(~any_keyword_hits("DS_ITEM", rules, lowered=F.col(LOWERED))).select(
+        "DS_ITEM", "line_count", "total_value"
+    )
 
 
 def unmatched_description_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,12 +273,8 @@ GROUP BY DS_ITEM
 
 def unmatched_tokens(silver: DataFrame, rules: RuleSet) -> DataFrame:
     """Word counts over unmatched descriptions: lines containing each, and occurrences."""
-    per_desc = (
-        silver.where(F.col("DS_ITEM").isNotNull())
-        .groupBy("DS_ITEM")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(~any_keyword_hits("DS_ITEM", rules))
-    )
+    counted = description_counts(silver.where(F.col("DS_ITEM").isNotNull()).select("DS_ITEM", F.lit(None).cast("double").alias("VL_TOTAL")))
+    per_desc = with_lowered(counted.select("DS_ITEM", F.col("line_count").alias("n"))).where(~any_keyword_hits("DS_ITEM", rules, lowered=F.col(LOWERED)))
     tokens = per_desc.select(
         "n", F.explode(F.split(F.lower("DS_ITEM"), r"\s+")).alias("token")
     ).where(F.col("token") != "")
@@ -301,12 +327,13 @@ SELECT DS_ITEM AS DESCRIPTION FROM labelled WHERE FOOD_TYPE = 'Non-food'
 """
 
 
-def food_share_by_month(labelled: DataFrame) -> DataFrame:
+def food_share_by_month(silver: DataFrame, rules: RuleSet) -> DataFrame:
     """Monthly food and non-food spend and the food share of it."""
-    base = labelled.where(F.col("PURCHASED_AT").isNotNull() & F.col("VL_TOTAL").isNotNull())
-    agg = base.groupBy(F.date_format("PURCHASED_AT", "yyyy-MM").alias("month")).agg(
-        F.sum(F.when(F.col("IS_FOOD") == "Yes", F.col("VL_TOTAL")).otherwise(0.0)).alias("food_value"),
-        F.sum(F.when(F.col("IS_FOOD") == "No", F.col("VL_TOTAL")).otherwise(0.0)).alias("non_food_value"),
+    base = silver.where(F.col("PURCHASED_AT").isNotNull() & F.col("VL_TOTAL").isNotNull())
+    per_label = labelled_totals(base, rules, {"month": F.date_format("PURCHASED_AT", "yyyy-MM")})
+    agg = per_label.groupBy("month").agg(
+        F.sum(F.when(F.col("IS_FOOD") == "Yes", F.col("total_value")).otherwise(0.0)).alias("food_value"),
+        F.sum(F.when(F.col("IS_FOOD") == "No", F.col("total_value")).otherwise(0.0)).alias("non_food_value"),
     )
     total = F.col("food_value") + F.col("non_food_value")
     return agg.withColumn("food_share", F.when(total != 0, F.col("food_value") / total))
@@ -315,7 +342,7 @@ def food_share_by_month(labelled: DataFrame) -> DataFrame:
 def food_spend_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly spend on food and non-food purchases and the food share."""
     silver, rules = _silver_and_rules(spark, tables_dir)
-    return food_share_by_month(categorize(silver.select("DS_ITEM", "VL_TOTAL", "PURCHASED_AT"), rules))
+    return food_share_by_month(silver.select("DS_ITEM", "VL_TOTAL", "PURCHASED_AT"), rules)
 
 
 FOOD_SPEND_SHARE_BY_MONTH_SQL = f"""
@@ -332,13 +359,13 @@ FROM m
 """
 
 
-def store_category_month(labelled: DataFrame) -> DataFrame:
+def store_category_month(silver: DataFrame, rules: RuleSet) -> DataFrame:
     """Lines and spend per (store, month, food category)."""
-    return (
-        labelled.where(F.col("STORE").isNotNull() & F.col("PURCHASED_AT").isNotNull())
-        .groupBy("STORE", F.date_format("PURCHASED_AT", "yyyy-MM").alias("month"), "FOOD_TYPE")
-        .agg(F.count(F.lit(1)).alias("line_count"), F.sum("VL_TOTAL").alias("total_value"))
+    base = silver.where(F.col("STORE").isNotNull() & F.col("PURCHASED_AT").isNotNull())
+    totals = labelled_totals(
+        base, rules, {"STORE": F.col("STORE"), "month": F.date_format("PURCHASED_AT", "yyyy-MM")}
     )
+    return totals.select("STORE", "month", "FOOD_TYPE", "line_count", "total_value")
 
 
 GOLD_STORE_CATEGORY_MONTH_SQL = f"""
@@ -460,9 +487,9 @@ def top_unmatched(silver: DataFrame, rules: RuleSet, report_share: float = 0.001
     from tillroll.operators.sketches import heavy_hitters
 
     k = int(4 / floor_share)
-    flagged = silver.select(
+    flagged = with_lowered(silver).select(
         "DS_ITEM",
-        (F.col("DS_ITEM").isNotNull() & ~any_keyword_hits("DS_ITEM", rules)).alias("_unmatched"),
+        (F.col("DS_ITEM").isNotNull() & ~any_keyword_hits("DS_ITEM", rules, lowered=F.col(LOWERED))).alias("_unmatched"),
     )
     estimates, total = heavy_hitters(flagged, "DS_ITEM", k, include_col="_unmatched")
     n = total.first()["n"] or 0

@@ -22,7 +22,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.categorize import any_keyword_hits, load_rules
+from tillroll.operators.categorize import LOWERED, any_keyword_hits, load_rules, with_lowered
 from tillroll.plans.common import load
 from tillroll.plans.labelling import reviewed_labels
 from tillroll.schemas import NON_FOOD
@@ -213,7 +213,7 @@ def store_entity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_store_entities(load(spark, tables_dir, "receipts"))
 
 
-def _classifier_pipeline(num_features: int = 1 << 18) -> Pipeline:
+def _classifier_pipeline(num_features: int = 1 << 16) -> Pipeline:
     """Word and character-trigram features, IDF-weighted, multinomial naive Bayes."""
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\s+", toLowercase=True)
     chars = RegexTokenizer(inputCol="text", outputCol="chars", pattern="", toLowercase=True)
@@ -254,7 +254,8 @@ def predict_unplaced(model: PipelineModel, silver: DataFrame, rules_df: DataFram
         silver.where(F.col("DS_ITEM").isNotNull())
         .select("DS_ITEM")
         .distinct()
-        .where(~any_keyword_hits("DS_ITEM", rules))
+        .transform(with_lowered)
+        .where(~any_keyword_hits("DS_ITEM", rules, lowered=F.col(LOWERED)))
     )
     labels = model.stages[7].labels
     to_label = IndexToString(inputCol="prediction", outputCol="FOOD_TYPE", labels=labels)

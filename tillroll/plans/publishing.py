@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators.categorize import RuleSet, categorize, load_rules
 from tillroll.operators.reshape import flatten_receipts, to_english_names
 from tillroll.plans.common import load
-from tillroll.plans.labelling import LABELLED_SILVER_CTE, store_category_month, unmatched_log
-from tillroll.schemas import SILVER_COLUMNS, silver_schema
+from tillroll.plans.labelling import LABELLED_SILVER_CTE, store_category_month
+from tillroll.plans.receipt_reports import FLATTEN_RECEIPTS_SQL
+from tillroll.schemas import SILVER_COLUMNS
 from tillroll.session import new_work_dir
 from tillroll.sinks import files
-from pyspark.sql import types as T
 
 GOLD_COLUMNS = ["DESCRIPTION", "IS_FOOD", "FOOD_TYPE"]
 GOLD_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in GOLD_COLUMNS])
@@ -82,7 +83,7 @@ def gold_store_category_month(spark: SparkSession, tables_dir: str) -> DataFrame
     """BI gold aggregate per (store, month, category), published as Parquet partitioned by month."""
     silver = load(spark, tables_dir, "silver_purchases")
     rules = load_rules(load(spark, tables_dir, "category_rules"))
-    agg = store_category_month(categorize(silver.select("STORE", "PURCHASED_AT", "DS_ITEM", "VL_TOTAL"), rules))
+    agg = store_category_month(silver.select("STORE", "PURCHASED_AT", "DS_ITEM", "VL_TOTAL"), rules)
     out = new_work_dir(spark, "gold_store_category_month")
     files.write_parquet(agg, out, partition_by=["month"])
     return spark.read.parquet(out).select("STORE", "month", "FOOD_TYPE", "line_count", "total_value")
@@ -181,3 +182,45 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     refresh_gold(spark, gold_path, "receipts", new_rows, rules)
     refresh_gold(spark, gold_path, "receipts", new_rows, rules)
     return read_gold(spark, gold_path)
+
+
+# Gold rows from bronze receipts: flattened, typed, labelled, English names.
+RECEIPTS_TO_GOLD_SQL = """
+WITH flat AS (""" + FLATTEN_RECEIPTS_SQL + """),
+rules AS (SELECT DISTINCT priority, label, is_food, keyword FROM category_rules),
+best AS (
+  SELECT d.DS_ITEM, arg_min(r.label, r.priority) AS label, arg_min(r.is_food, r.priority) AS is_food
+  FROM (SELECT DISTINCT DS_ITEM FROM flat WHERE DS_ITEM IS NOT NULL) d
+  JOIN rules r ON contains(lower(d.DS_ITEM), r.keyword) GROUP BY d.DS_ITEM
+)
+SELECT f.CD_ITEM AS CODE, f.DS_ITEM AS DESCRIPTION, f.QTDE AS QUANTITY, f.UN AS UNIT,
+       f.VL_UNIT AS UNIT_PRICE, f.VL_TOTAL AS TOTAL_PRICE, f.STORE, f.PURCHASED_AT,
+       coalesce(b.is_food, 'No') AS IS_FOOD, coalesce(b.label, 'Non-food') AS FOOD_TYPE
+FROM flat f LEFT JOIN best b ON f.DS_ITEM = b.DS_ITEM
+"""
+
+# Silver after the reload: exactly the flattened receipts.
+SILVER_OVERWRITE_RELOAD_SQL = FLATTEN_RECEIPTS_SQL
+
+# Silver after appending the flattened receipts batch.
+SILVER_APPEND_BATCH_SQL = (
+    "SELECT CD_ITEM, DS_ITEM, QTDE, UN, VL_UNIT, VL_TOTAL, STORE, PURCHASED_AT FROM silver_purchases\n"
+    "UNION ALL\n" + SILVER_OVERWRITE_RELOAD_SQL
+)
+
+# Gold after the refresh: silver rows and new flattened rows, each labelled once.
+GOLD_INCREMENTAL_REFRESH_SQL = """
+WITH allrows AS (
+  SELECT DS_ITEM FROM silver_purchases
+  UNION ALL
+  SELECT DS_ITEM FROM (""" + SILVER_OVERWRITE_RELOAD_SQL + """)
+),
+rules AS (SELECT DISTINCT priority, label, is_food, keyword FROM category_rules),
+best AS (
+  SELECT d.DS_ITEM, arg_min(r.label, r.priority) AS label, arg_min(r.is_food, r.priority) AS is_food
+  FROM (SELECT DISTINCT DS_ITEM FROM allrows WHERE DS_ITEM IS NOT NULL) d
+  JOIN rules r ON contains(lower(d.DS_ITEM), r.keyword) GROUP BY d.DS_ITEM
+)
+SELECT a.DS_ITEM AS DESCRIPTION, coalesce(b.is_food, 'No') AS IS_FOOD, coalesce(b.label, 'Non-food') AS FOOD_TYPE
+FROM allrows a LEFT JOIN best b ON a.DS_ITEM = b.DS_ITEM
+"""

@@ -57,9 +57,14 @@ FROM silver_purchases s JOIN search_terms p
 
 
 def match_counts(silver: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per pair: matching lines and distinct matching descriptions (0 when none)."""
-    matched = pattern_join(silver.select("DS_ITEM", "STORE"), pairs)
-    per_desc = matched.groupBy("term_id", "DS_ITEM").agg(F.count(F.lit(1)).alias("n"))
+    """Per pair: matching lines and distinct matching descriptions (0 when none).
+
+    Lines are first counted per distinct (description, store), so each
+    combination is matched against the pairs once.
+    """
+    per_text = silver.groupBy("DS_ITEM", "STORE").agg(F.count(F.lit(1)).alias("_n"))
+    matched = pattern_join(per_text, pairs)
+    per_desc = matched.groupBy("term_id", "DS_ITEM").agg(F.sum("_n").alias("n"))
     per_pair = per_desc.groupBy("term_id").agg(
         F.sum("n").alias("line_count"), F.count(F.lit(1)).alias("distinct_descriptions")
     )
@@ -85,10 +90,13 @@ GROUP BY t.term_id
 
 def categorized_matches(silver: DataFrame, pairs: DataFrame, rules_df: DataFrame) -> DataFrame:
     """Pair-search matches broken down by food category: lines and spend."""
-    labelled = categorize(silver.select("DS_ITEM", "STORE", "VL_TOTAL"), load_rules(rules_df))
-    matched = pattern_join(labelled, pairs)
-    return matched.groupBy("term_id", "FOOD_TYPE").agg(
-        F.count(F.lit(1)).alias("line_count"), F.sum("VL_TOTAL").alias("total_value")
+    per_text = silver.groupBy("DS_ITEM", "STORE").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("VL_TOTAL").alias("_v")
+    )
+    matched = pattern_join(per_text, pairs)
+    labelled = categorize(matched, load_rules(rules_df))
+    return labelled.groupBy("term_id", "FOOD_TYPE").agg(
+        F.sum("_n").cast("bigint").alias("line_count"), F.sum("_v").alias("total_value")
     )
 
 
