@@ -195,11 +195,11 @@ def label_descriptions_by_join(
     desc = descriptions.select(description_col).dropDuplicates()
     lc = F.lower(F.col(description_col))
     pieces = []
+    def cutter(n: int):
+        return lambda start: F.substring(lc, start, F.lit(n))
+
     for n in lengths:
-        grams = F.transform(
-            F.sequence(F.lit(1), F.length(lc) - F.lit(n) + 1),
-            lambda s, n=n: F.substring(lc, s, n),
-        )
+        grams = F.transform(F.sequence(F.lit(1), F.length(lc) - F.lit(n) + 1), cutter(n))
         pieces.append(F.when(F.length(lc) >= F.lit(n), grams).otherwise(F.array()))
     if not pieces:
         pieces = [F.array().cast("array<string>")]
@@ -208,13 +208,13 @@ def label_descriptions_by_join(
     )
     hits = (
         grams.join(kw, "keyword")
-        .groupBy(description_col)
+        .groupBy(F.col(description_col).alias("_hit_desc"))
         .agg(F.min(F.struct("priority", "label", "is_food")).alias("best"))
     )
     return (
-        desc.join(hits, desc[description_col].eqNullSafe(hits[description_col]), "left")
+        desc.join(hits, F.col(description_col) == F.col("_hit_desc"), "left")
         .select(
-            desc[description_col],
+            F.col(description_col),
             F.coalesce(F.col("best.is_food"), F.lit("No")).alias("IS_FOOD"),
             F.coalesce(F.col("best.label"), F.lit(NON_FOOD)).alias("FOOD_TYPE"),
         )

@@ -153,8 +153,9 @@ def description_counts(silver: DataFrame, materialize: bool = True) -> DataFrame
     barrier Catalyst pushes a filter on a description-derived value below the
     aggregation, onto every purchase line.
     """
+    value = F.col("VL_TOTAL") if "VL_TOTAL" in silver.columns else F.lit(None).cast("double")
     counts = silver.groupBy("DS_ITEM").agg(
-        F.count(F.lit(1)).alias("line_count"), F.sum("VL_TOTAL").alias("total_value")
+        F.count(F.lit(1)).alias("line_count"), F.sum(value).alias("total_value")
     )
     if not materialize:
         return counts
@@ -164,7 +165,7 @@ def description_counts(silver: DataFrame, materialize: bool = True) -> DataFrame
 
 def coverage(silver: DataFrame, rules_df: DataFrame, rules: RuleSet) -> DataFrame:
     """Per distinct (priority, keyword): lines it hits and lines it decides."""
-    per_desc = with_lowered(description_counts(silver.select("DS_ITEM", "VL_TOTAL")).where(F.col("DS_ITEM").isNotNull()))
+    per_desc = with_lowered(description_counts(silver.select("DS_ITEM")).where(F.col("DS_ITEM").isNotNull()))
     hits = per_desc.select("line_count", keyword_hits("DS_ITEM", rules, F.col(LOWERED)).alias("hits"))
     hits = hits.select(
         "line_count",
@@ -214,7 +215,7 @@ GROUP BY 1, 2, 3
 
 def multi_label(silver: DataFrame, rules: RuleSet) -> DataFrame:
     """Descriptions hit by keywords of two or more priorities, with all hit labels."""
-    per_desc = description_counts(silver.where(F.col("DS_ITEM").isNotNull()).select("DS_ITEM", F.lit(None).cast("double").alias("VL_TOTAL")))
+    per_desc = description_counts(silver.select("DS_ITEM").where(F.col("DS_ITEM").isNotNull()))
     hits = with_lowered(per_desc.select("DS_ITEM", "line_count")).withColumn("hits", keyword_hits("DS_ITEM", rules, F.col(LOWERED)))
     by_priority = F.array_sort(
         F.array_distinct(F.transform("hits", lambda h: F.struct(h["priority"].alias("p"), h["label"].alias("l"))))
@@ -273,7 +274,7 @@ GROUP BY DS_ITEM
 
 def unmatched_tokens(silver: DataFrame, rules: RuleSet) -> DataFrame:
     """Word counts over unmatched descriptions: lines containing each, and occurrences."""
-    counted = description_counts(silver.where(F.col("DS_ITEM").isNotNull()).select("DS_ITEM", F.lit(None).cast("double").alias("VL_TOTAL")))
+    counted = description_counts(silver.select("DS_ITEM").where(F.col("DS_ITEM").isNotNull()))
     per_desc = with_lowered(counted.select("DS_ITEM", F.col("line_count").alias("n"))).where(~any_keyword_hits("DS_ITEM", rules, lowered=F.col(LOWERED)))
     tokens = per_desc.select(
         "n", F.explode(F.split(F.lower("DS_ITEM"), r"\s+")).alias("token")

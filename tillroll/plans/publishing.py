@@ -123,7 +123,7 @@ def append_batch(spark: SparkSession, batch: DataFrame, schema: str, table: str)
     """Append flattened receipts to ``schema.table``, creating the table when absent."""
     ident = _table_ident(schema, table)
     rows = flatten_receipts(batch).select(*SILVER_COLUMNS)
-    if spark.catalog.tableExists(table, schema):
+    if spark.catalog.tableExists(f"{schema}.{table}"):
         rows.write.insertInto(ident)
     else:
         rows.write.format("parquet").saveAsTable(ident)
