@@ -53,6 +53,10 @@ PAIRS = [
     (publishing.silver_append_batch, publishing.SILVER_APPEND_BATCH_SQL),
     (publishing.gold_incremental_refresh, publishing.GOLD_INCREMENTAL_REFRESH_SQL),
     (mining.product_pair_cooccurrence, mining.PRODUCT_PAIR_COOCCURRENCE_SQL),
+    (labelling.shadowed_keywords, labelling.SHADOWED_KEYWORDS_SQL),
+    (labelling.row_count, labelling.ROW_COUNT_SQL),
+    (labelling.filter_non_food, labelling.FILTER_NON_FOOD_SQL),
+    (publishing.csv_gold_round_trip, publishing.CSV_GOLD_ROUND_TRIP_SQL),
 ]
 
 

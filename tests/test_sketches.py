@@ -22,6 +22,20 @@ def test_approx_distinct_within_bound(spark, data_root):
         assert abs(got[store] - len(values)) <= 0.05 * len(values)
 
 
+def test_approx_distinct_receipts_within_bound(spark, data_root):
+    from tillroll.plans import receipt_reports
+
+    tables = f"{data_root}/sf0.01"
+    got = {r["cnpj"]: r["estimated_receipts"] for r in receipt_reports.approx_distinct_receipts_per_store(spark, tables).collect()}
+    exact = defaultdict(set)
+    for r in spark.read.parquet(f"{tables}/receipts.parquet").select("cnpj", "access_key").collect():
+        if r["cnpj"] is not None:
+            exact[r["cnpj"]].add(r["access_key"])
+    assert set(got) == set(exact)
+    for cnpj, keys in exact.items():
+        assert abs(got[cnpj] - len(keys)) <= 0.05 * len(keys)
+
+
 def test_quantiles_within_rank_bound(spark, data_root):
     tables = f"{data_root}/sf0.01"
     got = {r["CD_ITEM"]: r for r in silver_reports.approx_unit_price_quantiles(spark, tables).collect()}

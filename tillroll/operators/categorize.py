@@ -219,3 +219,40 @@ def label_descriptions_by_join(
             F.coalesce(F.col("best.label"), F.lit(NON_FOOD)).alias("FOOD_TYPE"),
         )
     )
+
+
+def substrings_of_keyword_lengths(texts: DataFrame, text_col: str, lengths: list[int], out_col: str = "piece") -> DataFrame:
+    """Every substring of ``text_col`` whose length is in ``lengths`` (distinct per row).
+
+    Used to turn "keyword is a substring of text" into an equi-join on
+    ``piece = keyword``; the number of pieces per text is at most
+    len(text) x len(lengths).
+    """
+    col = F.col(text_col)
+
+    def cutter(n: int):
+        return lambda start: F.substring(col, start, F.lit(n))
+
+    pieces = [
+        F.when(F.length(col) >= F.lit(n), F.transform(F.sequence(F.lit(1), F.length(col) - F.lit(n) + 1), cutter(n)))
+        .otherwise(F.array().cast("array<string>"))
+        for n in lengths
+    ] or [F.array().cast("array<string>")]
+    return texts.where(col.isNotNull()).withColumn(out_col, F.explode(F.array_distinct(F.flatten(F.array(*pieces)))))
+
+
+def shadowed(rules: DataFrame) -> DataFrame:
+    """Keywords containing a keyword of a strictly smaller priority (exact, case-sensitive).
+
+    Output: ``priority, keyword, label, blocking_keywords`` (distinct, sorted).
+    The containment test is an equi-join between each keyword's substrings
+    (of the lengths keywords have) and the keywords themselves.
+    """
+    kw = rules.select("priority", "label", "keyword").dropDuplicates(["priority", "keyword"])
+    lengths = sorted(r["n"] for r in kw.select(F.length("keyword").alias("n")).distinct().collect())
+    pieces = substrings_of_keyword_lengths(kw, "keyword", lengths)
+    blockers = kw.select(F.col("keyword").alias("piece"), F.col("priority").alias("blocker_priority"))
+    hits = pieces.join(blockers, "piece").where(F.col("blocker_priority") < F.col("priority"))
+    return hits.groupBy("priority", "keyword", "label").agg(
+        F.array_sort(F.collect_set("piece")).alias("blocking_keywords")
+    )

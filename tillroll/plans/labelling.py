@@ -504,3 +504,40 @@ def approx_top_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most frequent unmatched descriptions, found in one pass with bounded memory."""
     silver, rules = _silver_and_rules(spark, tables_dir)
     return top_unmatched(silver.select("DS_ITEM"), rules)
+
+
+def shadowed_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule keywords that can never decide because a higher-precedence keyword is inside them."""
+    from tillroll.operators.categorize import shadowed
+
+    return shadowed(load(spark, tables_dir, "category_rules"))
+
+
+SHADOWED_KEYWORDS_SQL = """
+WITH r AS (SELECT DISTINCT priority, label, keyword FROM category_rules)
+SELECT a.priority, a.keyword, a.label, list_sort(list_distinct(list(b.keyword))) AS blocking_keywords
+FROM r a JOIN r b ON b.priority < a.priority AND contains(a.keyword, b.keyword)
+GROUP BY 1, 2, 3
+"""
+
+
+def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of silver purchase lines, NULLs included (the count every load reports)."""
+    return load(spark, tables_dir, "silver_purchases").agg(F.count(F.lit(1)).alias("rows"))
+
+
+ROW_COUNT_SQL = "SELECT count(*) AS rows FROM silver_purchases"
+
+
+def filter_non_food(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled silver lines flagged No / Non-food (NULL, vetoed or unmatched), all columns kept."""
+    silver, rules = _silver_and_rules(spark, tables_dir)
+    labelled = categorize(silver, rules)
+    return labelled.where((F.col("IS_FOOD") == "No") & (F.col("FOOD_TYPE") == NON_FOOD))
+
+
+FILTER_NON_FOOD_SQL = f"""
+WITH {LABELLED_SILVER_CTE}
+SELECT CD_ITEM, DS_ITEM, QTDE, UN, VL_UNIT, VL_TOTAL, STORE, PURCHASED_AT, IS_FOOD, FOOD_TYPE
+FROM labelled WHERE IS_FOOD = 'No' AND FOOD_TYPE = 'Non-food'
+"""

@@ -224,3 +224,15 @@ best AS (
 SELECT a.DS_ITEM AS DESCRIPTION, coalesce(b.is_food, 'No') AS IS_FOOD, coalesce(b.label, 'Non-food') AS FOOD_TYPE
 FROM allrows a LEFT JOIN best b ON a.DS_ITEM = b.DS_ITEM
 """
+
+
+def csv_gold_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows written as CSV with the lossless options, read back unchanged."""
+    silver = load(spark, tables_dir, "silver_purchases")
+    rules = load_rules(load(spark, tables_dir, "category_rules"))
+    out = new_work_dir(spark, "gold_csv")
+    files.write_csv(gold_rows(silver, rules), out)
+    return files.read_csv(spark, out, GOLD_SCHEMA)
+
+
+CSV_GOLD_ROUND_TRIP_SQL = SILVER_TO_GOLD_SQL

@@ -276,3 +276,17 @@ SELECT purchase[i]."Código" AS CD_ITEM, purchase[i]."Descrição" AS DS_ITEM,
        store AS STORE, {_DATE_SQL} AS PURCHASED_AT
 FROM receipts, range(1, coalesce(len(purchase), 0) + 1) AS t(i)
 """
+
+
+def approx_distinct_receipts(receipts: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct receipt IDs per store tax ID (re-sends count once)."""
+    return (
+        receipts.where(F.col("cnpj").isNotNull())
+        .groupBy("cnpj")
+        .agg(F.approx_count_distinct("access_key", rsd).cast("double").alias("estimated_receipts"))
+    )
+
+
+def approx_distinct_receipts_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct receipts per store tax ID, from the bronze receipts."""
+    return approx_distinct_receipts(load(spark, tables_dir, "receipts"))
