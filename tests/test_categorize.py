@@ -48,10 +48,22 @@ def test_row_count_preserved_and_columns_appended(spark):
     assert out.columns == ["DS_ITEM", "VL_TOTAL", "IS_FOOD", "FOOD_TYPE"]
 
 
-def test_no_python_in_labelling_plan(spark):
-    items = spark.createDataFrame([("LEITE",)], "DS_ITEM string")
-    plan = categorize(items, rules_df(spark))._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "Exchange" not in plan
+def test_labelling_plans_have_no_python_and_no_shuffle(spark):
+    items = spark.createDataFrame([("LEITE",), ("OVOS",), (None,)], "DS_ITEM string")
+    for strategy in ("inline", "auto"):
+        out = categorize(items, rules_df(spark), strategy=strategy)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "hashpartitioning" not in plan, strategy
+
+
+def test_lookup_and_inline_agree_and_bound_falls_back(spark, data_root):
+    silver = spark.read.parquet(f"{data_root}/odd/silver_purchases.parquet")
+    rules = spark.read.parquet(f"{data_root}/odd/category_rules.parquet")
+    inline = categorize(silver, rules, strategy="inline")
+    lookup = categorize(silver, rules, strategy="auto")
+    small_bound = categorize(silver, rules, strategy="auto", max_lookup=5)
+    for other in (lookup, small_bound):
+        assert inline.exceptAll(other).count() == 0 and other.exceptAll(inline).count() == 0
 
 
 def test_join_path_matches_inline_path(spark, data_root):

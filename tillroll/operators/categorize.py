@@ -127,14 +127,40 @@ def label_struct(description: Column | str, rules: RuleSet, lowered: Column | No
     return F.when(desc.isNull(), default).otherwise(expr.otherwise(default))
 
 
+# Largest distinct-description label table joined back by broadcast.
+MAX_LOOKUP_DESCRIPTIONS = 200_000
+
+
 def categorize(
     df: DataFrame,
     rules: RuleSet | DataFrame,
     description_col: str = "DS_ITEM",
     keep_priority: bool = False,
+    strategy: str = "auto",
+    max_lookup: int = MAX_LOOKUP_DESCRIPTIONS,
 ) -> DataFrame:
-    """Append ``IS_FOOD`` and ``FOOD_TYPE`` to every row (row count preserved)."""
+    """Append ``IS_FOOD`` and ``FOOD_TYPE`` to every row (row count preserved).
+
+    Labels depend on the description only, and descriptions repeat heavily
+    (a product catalog), so ``strategy="auto"`` labels each distinct
+    description once: at most ``max_lookup + 1`` distinct descriptions are
+    labelled and checkpointed in one pass over the description column; when
+    that is all of them, the small label table is broadcast and joined back
+    (null-safe, one match per row).  When there are more, or with
+    ``strategy="inline"``, every row is labelled by the inline expression.
+    Neither path shuffles the input rows.
+    """
     rs = rules if isinstance(rules, RuleSet) else load_rules(rules)
+    if strategy not in ("auto", "inline"):
+        raise ValueError(f"unknown strategy {strategy!r}")
+    if strategy == "auto":
+        table = _label_table(df, rs, description_col, max_lookup)
+        if table is not None:
+            joined = df.join(F.broadcast(table), df[description_col].eqNullSafe(table["_desc"]), "left")
+            cols = [table["IS_FOOD"], table["FOOD_TYPE"]]
+            if keep_priority:
+                cols.append(table["rule_priority"])
+            return joined.select(*[df[c] for c in df.columns], *cols)
     labelled = with_lowered(df, description_col).withColumn(
         "_label", label_struct(description_col, rs, F.col(LOWERED))
     )
@@ -144,6 +170,26 @@ def categorize(
     return labelled.select(*df.columns, *cols)
 
 
+def _label_table(df: DataFrame, rules: RuleSet, description_col: str, max_rows: int) -> DataFrame | None:
+    """Labels of all distinct descriptions, or None when there are more than ``max_rows``."""
+    from tillroll.session import shared_root
+
+    shared_root(df.sparkSession)
+    distinct = df.select(F.col(description_col).alias("_desc")).distinct().limit(max_rows + 1)
+    labelled = with_lowered(distinct, "_desc").select(
+        "_desc", label_struct("_desc", rules, F.col(LOWERED)).alias("_l")
+    )
+    table = labelled.select(
+        "_desc",
+        F.col("_l.IS_FOOD").alias("IS_FOOD"),
+        F.col("_l.FOOD_TYPE").alias("FOOD_TYPE"),
+        F.col("_l.priority").alias("rule_priority"),
+    ).checkpoint()
+    if table.count() > max_rows:
+        return None
+    return table
+
+
 def keyword_hits(description: Column | str, rules: RuleSet, lowered: Column | None = None) -> Column:
     """Array of ``struct<priority, keyword, label>`` of every rule that hits.
 
