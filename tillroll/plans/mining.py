@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.categorize import LOWERED, any_keyword_hits, load_rules, with_lowered
 from tillroll.plans.common import load
-from tillroll.plans.labelling import reviewed_labels
+from tillroll.plans.labelling import description_counts, reviewed_labels
 from tillroll.schemas import NON_FOOD
 from tillroll.session import new_work_dir, shared_root
 
@@ -250,12 +250,12 @@ def train_food_type_model(reviews: DataFrame, rules_df: DataFrame, model_path: s
 def predict_unplaced(model: PipelineModel, silver: DataFrame, rules_df: DataFrame) -> DataFrame:
     """Predicted FOOD_TYPE / IS_FOOD for distinct descriptions no keyword hits."""
     rules = load_rules(rules_df)
+    # Checkpointed distinct descriptions keep the keyword filter off the raw lines.
+    distinct = description_counts(silver.select("DS_ITEM").where(F.col("DS_ITEM").isNotNull()))
     descs = (
-        silver.where(F.col("DS_ITEM").isNotNull())
-        .select("DS_ITEM")
-        .distinct()
-        .transform(with_lowered)
+        with_lowered(distinct.select("DS_ITEM"))
         .where(~any_keyword_hits("DS_ITEM", rules, lowered=F.col(LOWERED)))
+        .select("DS_ITEM")
     )
     labels = model.stages[7].labels
     to_label = IndexToString(inputCol="prediction", outputCol="FOOD_TYPE", labels=labels)
