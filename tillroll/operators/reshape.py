@@ -115,7 +115,14 @@ def flatten_receipts(
     )
 
 
-def item_count(array_col: str = "purchase") -> Column:
-    """Number of elements of the item list, 0 when it is NULL."""
+def item_count(array_col: str = "purchase", via_field: str | None = "Código") -> Column:
+    """Number of elements of the item list, 0 when it is NULL.
+
+    Counted through one leaf field (``purchase.Código`` has one entry per
+    item), so a Parquet scan reads that single nested column instead of every
+    item field.
+    """
     arr = F.col(array_col)
+    if via_field is not None:
+        arr = arr.getField(via_field)
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("int")

@@ -31,9 +31,7 @@ from tillroll.session import new_work_dir, shared_root
 
 def code_sets(receipts: DataFrame) -> DataFrame:
     """Distinct non-NULL item codes of each receipts row (repeats of rows kept)."""
-    codes = F.array_distinct(
-        F.filter(F.transform(F.col("purchase"), lambda it: it.getField("Código")), lambda c: c.isNotNull())
-    )
+    codes = F.array_distinct(F.filter(F.col("purchase").getField("Código"), lambda c: c.isNotNull()))
     return receipts.select(F.coalesce(codes, F.array().cast("array<string>")).alias("codes"))
 
 

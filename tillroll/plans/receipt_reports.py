@@ -32,7 +32,13 @@ def _amount_sql(expr: str) -> str:
 
 
 def _parsed_totals(array_col: str = "purchase") -> Column:
-    return F.transform(F.col(array_col), lambda it: parse_decimal_comma(it.getField("Vl Total")))
+    """Parsed line totals of the item list.
+
+    The field is extracted from the array before the lambda, so the scan reads
+    only ``purchase.Vl Total`` from Parquet (nested column pruning), not every
+    item field.
+    """
+    return F.transform(F.col(array_col).getField("Vl Total"), lambda x: parse_decimal_comma(x))
 
 
 def basket_sizes(receipts: DataFrame) -> DataFrame:
@@ -64,9 +70,9 @@ def totals_per_receipt(receipts: DataFrame) -> DataFrame:
         "access_key",
         "cnpj",
         parse_day_first_timestamp("purchase_date").alias("PURCHASED_AT"),
-        item_count().alias("item_count"),
-        F.when(F.col("purchase").isNull(), F.lit(None).cast("double")).otherwise(parsed_sum).alias("total_value"),
-        F.when(F.col("purchase").isNull(), F.lit(0)).otherwise(unparsed).cast("int").alias("unparsed_totals"),
+        item_count(via_field="Vl Total").alias("item_count"),
+        F.when(totals.isNull(), F.lit(None).cast("double")).otherwise(parsed_sum).alias("total_value"),
+        F.when(totals.isNull(), F.lit(0)).otherwise(unparsed).cast("int").alias("unparsed_totals"),
     )
 
 
@@ -90,7 +96,7 @@ def sales_by_state(receipts: DataFrame) -> DataFrame:
     totals = _parsed_totals()
     per_row = receipts.select(
         "store_state_code",
-        item_count().alias("_items"),
+        item_count(via_field="Vl Total").alias("_items"),
         F.aggregate(
             totals,
             F.lit(None).cast("double"),
