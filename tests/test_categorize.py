@@ -81,3 +81,16 @@ def test_shadowed_keyword_never_decides(spark):
     assert stats[(7, "gelatina")]["hit_lines"] == 1 and stats[(7, "gelatina")]["deciding_lines"] == 0
     assert stats[(7, "paodequeijo")]["deciding_lines"] == 0
     assert stats[(0, "gel")]["deciding_lines"] == 1
+
+
+def test_rule_tables_above_the_inline_bound_use_the_join_plan(spark, data_root, monkeypatch):
+    from tillroll.operators import categorize as module
+
+    silver = spark.read.parquet(f"{data_root}/odd/silver_purchases.parquet")
+    rules = spark.read.parquet(f"{data_root}/odd/category_rules.parquet")
+    expected = categorize(silver, rules, strategy="inline")
+    monkeypatch.setattr(module, "MAX_INLINE_RULES", 10)
+    monkeypatch.setattr(module.load_rules, "__defaults__", (10,))
+    got = module.categorize(silver, rules)
+    assert got.count() == expected.count()
+    assert expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0

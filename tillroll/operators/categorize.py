@@ -60,12 +60,16 @@ class RuleSet:
         return [lab for lab, _ in sorted(seen.items(), key=lambda kv: (kv[1], kv[0]))]
 
 
+class RuleTableTooLarge(ValueError):
+    """The rule table has more rules than can be compiled inline."""
+
+
 def load_rules(rules: DataFrame, max_rules: int = MAX_INLINE_RULES) -> RuleSet:
     """Read the distinct rules to the driver, refusing tables above ``max_rules``."""
     distinct = rules.select("priority", "label", "is_food", "keyword").dropDuplicates()
     rows = distinct.limit(max_rules + 1).collect()
     if len(rows) > max_rules:
-        raise ValueError(
+        raise RuleTableTooLarge(
             f"rule table has more than {max_rules} distinct rules; "
             "use label_descriptions_by_join"
         )
@@ -150,9 +154,15 @@ def categorize(
     ``strategy="inline"``, every row is labelled by the inline expression.
     Neither path shuffles the input rows.
     """
-    rs = rules if isinstance(rules, RuleSet) else load_rules(rules)
     if strategy not in ("auto", "inline"):
         raise ValueError(f"unknown strategy {strategy!r}")
+    if isinstance(rules, RuleSet):
+        rs = rules
+    else:
+        try:
+            rs = load_rules(rules)
+        except RuleTableTooLarge:
+            return _categorize_by_join(df, rules, description_col)
     if strategy == "auto":
         table = _label_table(df, rs, description_col, max_lookup)
         if table is not None:
@@ -170,6 +180,15 @@ def categorize(
     return labelled.select(*df.columns, *cols)
 
 
+def _categorize_by_join(df: DataFrame, rules: DataFrame, description_col: str) -> DataFrame:
+    """Labels for rule tables too large to inline: exact join plan, joined back null-safely."""
+    labels = label_descriptions_by_join(df.select(description_col), rules, description_col).select(
+        F.col(description_col).alias("_desc"), "IS_FOOD", "FOOD_TYPE"
+    )
+    joined = df.join(labels, df[description_col].eqNullSafe(labels["_desc"]), "left")
+    return joined.select(*[df[c] for c in df.columns], labels["IS_FOOD"], labels["FOOD_TYPE"])
+
+
 def _label_table(df: DataFrame, rules: RuleSet, description_col: str, max_rows: int) -> DataFrame | None:
     """Labels of all distinct descriptions, or None when there are more than ``max_rows``."""
     from tillroll.session import shared_root
