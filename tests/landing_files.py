@@ -22,7 +22,7 @@ FILES = {
     "bronze/2023/02/11/lines.json": '{"store": "A", "access_key": "' + "4" * 44 + '"}\n{"store": "B"}\n',
     "bronze/2023/02/11/truncated.json": '{"store": "Loja", "purchase": [',
     "bronze/2023/02/12/empty.json": "",
-    "bronze/2023/02/12/resent.json": GOOD + "\n\n",
+    "bronze/2023/02/12/resent copy+1%.json": GOOD + "\n\n",
 }
 
 LANDED = {
@@ -31,7 +31,7 @@ LANDED = {
     "bronze/2023/02/11/lines.json": dt.datetime(2023, 2, 11, 9, 0, 0),
     "bronze/2023/02/11/truncated.json": dt.datetime(2023, 2, 11, 10, 0, 0),
     "bronze/2023/02/12/empty.json": dt.datetime(2023, 2, 12, 11, 0, 0),
-    "bronze/2023/02/12/resent.json": dt.datetime(2023, 2, 12, 12, 0, 0),
+    "bronze/2023/02/12/resent copy+1%.json": dt.datetime(2023, 2, 12, 12, 0, 0),
 }
 
 
