@@ -26,7 +26,7 @@ from tillroll.plans.common import load
 from tillroll.session import shared_root
 from tillroll.schemas import NON_FOOD, SILVER_COLUMNS
 
-# Reference SQL: every silver row with its label (smallest hit priority wins).
+# Cross-check SQL: every silver row with its label (smallest hit priority wins).
 LABELLED_SILVER_CTE = """
 rules AS (SELECT DISTINCT priority, label, is_food, keyword FROM category_rules),
 descs AS (SELECT DISTINCT DS_ITEM FROM silver_purchases WHERE DS_ITEM IS NOT NULL),
@@ -408,7 +408,7 @@ def review_rule_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rule_agreement(reviews, rules)
 
 
-# Usable reviews with their label as spelled in the rules (reference SQL).
+# Usable reviews with their label as spelled in the rules (cross-check SQL).
 USABLE_REVIEWS_CTE = """
 labels AS (SELECT DISTINCT label FROM category_rules),
 usable AS (

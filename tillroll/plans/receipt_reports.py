@@ -15,7 +15,7 @@ from tillroll.operators.reshape import item_count, raw_items
 from tillroll.plans.common import load
 from tillroll.schemas import RECEIPT_FIELDS
 
-# Strict day-first parsing in DuckDB terms, shared by the reference SQL below.
+# Strict day-first parsing in DuckDB terms, shared by the cross-check SQL below.
 _DATE_SQL = (
     "CASE WHEN regexp_full_match(purchase_date, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
     "THEN try_strptime(purchase_date, '%d/%m/%Y %H:%M:%S') END"

@@ -16,7 +16,7 @@ from tillroll.plans.common import load
 from tillroll.sources import jdbc
 from tillroll.schemas import SILVER_COLUMNS
 
-# Reference SQL: (silver row, pair) matches with LIKE semantics.
+# Cross-check SQL: (silver row, pair) matches with LIKE semantics.
 PAIR_MATCHES_CTE = """
 matches AS (
   SELECT s.*, p.term_id, p.item, p.loja
