@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.categorize import categorize, label_descriptions_by_join, load_rules
 from tillroll.plans.labelling import coverage
 
-# Small rule table covering the edge cases (a subset of a real taxonomy).
+# Small rule table made up for the test, covering the labelling edge cases.
 RULES = [
     (0, "Non-food", "No", "esponja"), (0, "Non-food", "No", "creme"), (0, "Non-food", "No", "gel"),
     (1, "Vegetable", "Yes", "tomate"),

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.search import filter_any_pair, pair_search_sql, pattern_join, search_per_pair
 
+# Purchase rows made up for the test.
 ITEMS = [
     ("101", "TOMATE ITALIANO", "Mercado Aurora"),
     ("102", "MOLHO DE TOMATE", "Mercado Aurora"),
