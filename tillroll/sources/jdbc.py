@@ -17,6 +17,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.matching import quote_identifier, sql_string_literal
 from tillroll.schemas import SILVER_COLUMNS, silver_schema
@@ -144,3 +145,33 @@ def pushdown_scan(
     if not usable:
         return spark.createDataFrame([], silver_schema())
     return spark.read.jdbc(conn.url, any_pair_query(qualified(table, schema), usable), properties=conn.properties)
+
+
+def database_roundtrip(
+    spark: SparkSession,
+    silver: DataFrame,
+    conn: Connection,
+    table: str,
+    schema: str | None = None,
+    num_partitions: int = 8,
+    partition_column: str = "PURCHASED_AT",
+) -> DataFrame:
+    """Create and load ``table`` from silver, then read the whole table back in parallel.
+
+    The read is split into ``num_partitions`` ranges of ``partition_column``
+    between its minimum and maximum (one aggregate over silver); rows whose
+    value is NULL are read by the first range, so nothing is lost.
+    """
+    overwrite_table(silver, conn, table, schema)
+    bounds = silver.agg(
+        F.min(partition_column).alias("lo"), F.max(partition_column).alias("hi")
+    ).first()
+    if bounds["lo"] is None or bounds["lo"] == bounds["hi"]:
+        return table_scan(spark, conn, table, schema)
+    return table_scan(
+        spark, conn, table, schema,
+        partition_column=partition_column,
+        lower_bound=str(bounds["lo"]),
+        upper_bound=str(bounds["hi"]),
+        num_partitions=num_partitions,
+    )
