@@ -79,7 +79,9 @@ def labelled_totals(silver: DataFrame, rules: RuleSet, keys: dict | None = None)
     per_desc = silver.groupBy(*[c.alias(n) for n, c in keys.items()], "DS_ITEM").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("VL_TOTAL").alias("_v")
     )
-    labelled = categorize(per_desc, rules)
+    # The input is already one row per description and key: label it inline
+    # rather than deriving (and recomputing) a separate lookup table.
+    labelled = categorize(per_desc, rules, strategy="inline")
     return labelled.groupBy(*keys.keys(), "FOOD_TYPE", "IS_FOOD").agg(
         F.sum("_n").cast("bigint").alias("line_count"), F.sum("_v").alias("total_value")
     )

@@ -94,7 +94,7 @@ def categorized_matches(silver: DataFrame, pairs: DataFrame, rules_df: DataFrame
         F.count(F.lit(1)).alias("_n"), F.sum("VL_TOTAL").alias("_v")
     )
     matched = pattern_join(per_text, pairs)
-    labelled = categorize(matched, load_rules(rules_df))
+    labelled = categorize(matched, load_rules(rules_df), strategy="inline")
     return labelled.groupBy("term_id", "FOOD_TYPE").agg(
         F.sum("_n").cast("bigint").alias("line_count"), F.sum("_v").alias("total_value")
     )
