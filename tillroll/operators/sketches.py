@@ -56,8 +56,12 @@ def heavy_hitters(
     ``estimates`` has ``value, estimate`` and ``total`` one row ``n``.
     """
     cols = [value_col] + ([include_col] if include_col else [])
-    summaries = df.select(*cols).mapInPandas(_misra_gries(k, value_col, include_col), SUMMARY_SCHEMA)
-    summaries = summaries.persist()
+    from tillroll.session import shared_root
+
+    shared_root(df.sparkSession)
+    # The summaries (at most k + 1 rows per task) are checkpointed, so the
+    # single pass over the data is not repeated for the two results.
+    summaries = df.select(*cols).mapInPandas(_misra_gries(k, value_col, include_col), SUMMARY_SCHEMA).checkpoint()
     estimates = (
         summaries.where(F.col("value").isNotNull())
         .groupBy("value")

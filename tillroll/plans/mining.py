@@ -43,8 +43,8 @@ def pair_cooccurrence(receipts: DataFrame, min_fraction: float = 0.001, floor: i
     before pairs are formed (a-priori pruning); the per-receipt pairs of the
     remaining codes are counted with map-side partial aggregation.
     """
+    # Recomputing the sets is cheap: the scan reads only purchase.Código.
     sets = code_sets(receipts).where(F.size("codes") >= 2)
-    sets = sets.persist()
     b = sets.count()
     threshold = max(floor, math.ceil(round(min_fraction * b, 9)))
     frequent = (
@@ -113,7 +113,7 @@ def itemsets(receipts: DataFrame, min_fraction: float = 0.005, partitions: int |
     N counts rows with a non-empty code set.  The exact integer threshold is
     computed first and handed to FP-growth as a fraction just below it.
     """
-    sets = code_sets(receipts).where(F.size("codes") >= 1).persist()
+    sets = code_sets(receipts).where(F.size("codes") >= 1)
     n = sets.count()
     if n == 0:
         return sets.sparkSession.createDataFrame([], "items array<string>, size int, support bigint")
