@@ -94,3 +94,22 @@ def test_classifier_held_out_accuracy(spark, data_root, scratch):
     rows = out.collect()
     assert len({r["DS_ITEM"] for r in rows}) == len(rows)
     assert all(r["FOOD_TYPE"] in labels and r["IS_FOOD"] == ("No" if r["FOOD_TYPE"] == "Non-food" else "Yes") for r in rows)
+
+
+def test_itemsets_on_table_data_are_sound_and_complete_for_small_sizes(spark, data_root):
+    # sf0.01: at the smallest scale the 0.5 % threshold falls to 2-3 receipts and
+    # repeated large baskets make the exact answer exponential in size.
+    receipts = spark.read.parquet(f"{data_root}/sf0.01/receipts.parquet")
+    sets = [frozenset(c for c in (r["codes"] or [])) for r in mining.code_sets(receipts).collect()]
+    sets = [s for s in sets if s]
+    min_count = math.ceil(round(0.005 * len(sets), 9))
+    got = {tuple(r["items"]): r["support"] for r in mining.itemsets(receipts).collect()}
+    for items, support in got.items():
+        assert list(items) == sorted(items) and support >= min_count
+        assert support == sum(1 for s in sets if set(items) <= s)
+    singles = Counter(c for s in sets for c in s)
+    pairs = Counter(p for s in sets for p in itertools.combinations(sorted(s), 2))
+    for c, n in singles.items():
+        assert ((c,) in got) == (n >= min_count)
+    for p, n in pairs.items():
+        assert (p in got) == (n >= min_count)
