@@ -113,3 +113,4 @@ def test_itemsets_on_table_data_are_sound_and_complete_for_small_sizes(spark, da
         assert ((c,) in got) == (n >= min_count)
     for p, n in pairs.items():
         assert (p in got) == (n >= min_count)
+
