@@ -151,7 +151,8 @@ def categorize(
     labelled and checkpointed in one pass over the description column; when
     that is all of them, the small label table is broadcast and joined back
     (null-safe, one match per row).  When there are more, or with
-    ``strategy="inline"``, every row is labelled by the inline expression.
+    ``strategy="inline"``, or for a streaming DataFrame, every row is labelled
+    by the inline expression.
     Neither path shuffles the input rows.
     """
     if strategy not in ("auto", "inline"):
@@ -163,7 +164,7 @@ def categorize(
             rs = load_rules(rules)
         except RuleTableTooLarge:
             return _categorize_by_join(df, rules, description_col)
-    if strategy == "auto":
+    if strategy == "auto" and not df.isStreaming:
         table = _label_table(df, rs, description_col, max_lookup)
         if table is not None:
             joined = df.join(F.broadcast(table), df[description_col].eqNullSafe(table["_desc"]), "left")
