@@ -7,11 +7,15 @@ A NULL description or no hit gives ``('No', 'Non-food')``.
 
 The rule table is small, curated data.  It is read once on the driver behind a
 row-count check and compiled into one native ``CASE WHEN`` over ``contains``
-tests, so labelling is a narrow, codegen'd projection with no shuffle, no join
-and no Python in the executors.  Rule tables above the inline bound use an
-exact join plan instead (:func:`label_descriptions_by_join`): distinct
-descriptions are cut into the substrings whose lengths occur among the
-keywords and equi-joined with the keywords.
+tests, so labelling is a narrow, codegen'd projection with no shuffle and no
+Python in the executors.  Because descriptions repeat heavily, :func:`categorize`
+by default evaluates that expression once per distinct description and
+broadcasts the resulting label table back, when it has at most
+``MAX_LOOKUP_DESCRIPTIONS`` rows; otherwise every row is labelled inline.
+Rule tables above the inline bound use an exact join plan instead
+(:func:`label_descriptions_by_join`): distinct descriptions are cut into the
+substrings whose lengths occur among the keywords and equi-joined with the
+keywords.
 """
 
 from __future__ import annotations
