@@ -114,3 +114,17 @@ def test_itemsets_on_table_data_are_sound_and_complete_for_small_sizes(spark, da
     for p, n in pairs.items():
         assert (p in got) == (n >= min_count)
 
+
+
+def test_entity_sales_add_up(spark, data_root):
+    tables = f"{data_root}/odd"
+    receipts = spark.read.parquet(f"{tables}/receipts.parquet")
+    entities = {r["cnpj"]: r["entity_id"] for r in mining.resolve_store_entities(receipts).collect()}
+    expected = Counter()
+    for r in receipts.select("cnpj").collect():
+        if r["cnpj"] is not None:
+            expected[entities[r["cnpj"]]] += 1
+    got = {r["entity_id"]: r for r in mining.entity_sales(receipts).collect()}
+    assert {k: v["receipts"] for k, v in got.items()} == dict(expected)
+    tax_ids = Counter(entities.values())
+    assert {k: v["tax_ids"] for k, v in got.items()} == dict(tax_ids)

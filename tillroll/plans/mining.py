@@ -275,3 +275,41 @@ def learned_food_type_classifier(spark: SparkSession, tables_dir: str) -> DataFr
     spark.createDataFrame([(accuracy,)], "held_out_accuracy double").write.mode("overwrite").json(f"{out}/metrics")
     print(json.dumps({"held_out_accuracy": accuracy}))
     return predict_unplaced(model, silver, rules_df)
+
+
+def entity_sales(receipts: DataFrame) -> DataFrame:
+    """Receipts, items and parsed spend per resolved store entity.
+
+    Each receipt with a tax ID is attributed to its tax ID's entity (see
+    :func:`resolve_store_entities`); per-receipt item counts and totals come
+    from array functions inside the row, so only one aggregation per tax ID
+    and a join of the (small) per-cnpj table to the entity map follow.
+    """
+    from tillroll.plans.receipt_reports import totals_per_receipt
+
+    entities = resolve_store_entities(receipts)
+    per_cnpj = (
+        totals_per_receipt(receipts.where(F.col("cnpj").isNotNull()))
+        .groupBy("cnpj")
+        .agg(
+            F.count(F.lit(1)).alias("receipts"),
+            F.sum("item_count").cast("bigint").alias("items"),
+            F.sum("total_value").alias("total_value"),
+        )
+    )
+    return (
+        per_cnpj.join(entities, "cnpj")
+        .groupBy("entity_id")
+        .agg(
+            F.first("names").alias("names"),
+            F.count(F.lit(1)).cast("int").alias("tax_ids"),
+            F.sum("receipts").cast("bigint").alias("receipts"),
+            F.sum("items").cast("bigint").alias("items"),
+            F.sum("total_value").alias("total_value"),
+        )
+    )
+
+
+def store_entity_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per store entity after linking tax IDs and name spellings."""
+    return entity_sales(load(spark, tables_dir, "receipts"))
