@@ -57,6 +57,7 @@ PAIRS = [
     (labelling.row_count, labelling.ROW_COUNT_SQL),
     (labelling.filter_non_food, labelling.FILTER_NON_FOOD_SQL),
     (publishing.csv_gold_round_trip, publishing.CSV_GOLD_ROUND_TRIP_SQL),
+    (mining.store_entity_resolution, mining.STORE_ENTITY_RESOLUTION_SQL),
 ]
 
 

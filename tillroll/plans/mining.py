@@ -313,3 +313,29 @@ def entity_sales(receipts: DataFrame) -> DataFrame:
 def store_entity_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales per store entity after linking tax IDs and name spellings."""
     return entity_sales(load(spark, tables_dir, "receipts"))
+
+
+# Cross-check SQL: connected components of the cnpj / normal-name graph by
+# recursive reachability (set union, so it terminates).
+STORE_ENTITY_RESOLUTION_SQL = r"""
+WITH RECURSIVE base AS (
+  SELECT cnpj, regexp_replace(trim(lower(store)), '\s+', ' ', 'g') AS name FROM receipts
+), edges AS (
+  SELECT DISTINCT 'c:' || cnpj AS a, 'n:' || name AS b FROM base
+  WHERE cnpj IS NOT NULL AND name IS NOT NULL AND name <> ''
+), links AS (
+  SELECT a, b FROM edges UNION SELECT b, a FROM edges
+), nodes AS (
+  SELECT DISTINCT 'c:' || cnpj AS node FROM base WHERE cnpj IS NOT NULL
+  UNION SELECT b FROM edges
+), reach(node, root) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT l.b, r.root FROM reach r JOIN links l ON r.node = l.a
+), comp AS (
+  SELECT node, min(root) AS label FROM reach GROUP BY node
+)
+SELECT substr(c.node, 3) AS cnpj, substr(c.label, 3) AS entity_id,
+       CAST((SELECT count(*) FROM comp n WHERE n.label = c.label AND n.node LIKE 'n:%') AS INTEGER) AS names
+FROM comp c WHERE c.node LIKE 'c:%'
+"""
