@@ -58,6 +58,7 @@ PAIRS = [
     (labelling.filter_non_food, labelling.FILTER_NON_FOOD_SQL),
     (publishing.csv_gold_round_trip, publishing.CSV_GOLD_ROUND_TRIP_SQL),
     (mining.store_entity_resolution, mining.STORE_ENTITY_RESOLUTION_SQL),
+    (mining.store_entity_sales, mining.STORE_ENTITY_SALES_SQL),
 ]
 
 

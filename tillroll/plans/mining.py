@@ -339,3 +339,24 @@ SELECT substr(c.node, 3) AS cnpj, substr(c.label, 3) AS entity_id,
        CAST((SELECT count(*) FROM comp n WHERE n.label = c.label AND n.node LIKE 'n:%') AS INTEGER) AS names
 FROM comp c WHERE c.node LIKE 'c:%'
 """
+
+
+def _entity_sales_sql() -> str:
+    from tillroll.plans.receipt_reports import _amount_sql
+
+    return f"""
+WITH ent AS ({STORE_ENTITY_RESOLUTION_SQL}),
+r AS (
+  SELECT cnpj, coalesce(len(purchase), 0) AS n,
+         (SELECT sum({_amount_sql('x."Vl Total"')}) FROM unnest(purchase) AS t(x)) AS v
+  FROM receipts WHERE cnpj IS NOT NULL
+)
+SELECT e.entity_id, any_value(e.names) AS names, CAST(count(DISTINCT r.cnpj) AS INTEGER) AS tax_ids,
+       count(*) AS receipts, CAST(sum(r.n) AS BIGINT) AS items, sum(r.v) AS total_value
+FROM r JOIN ent e USING (cnpj)
+GROUP BY e.entity_id
+"""
+
+
+# Cross-check SQL: receipts, items and spend per resolved store entity.
+STORE_ENTITY_SALES_SQL = _entity_sales_sql()
