@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +17,20 @@ from tillroll.plans.common import load
 
 #: Python counts four control characters as white space that Unicode, and so the tokenizers, do not.
 SPACE, LETTER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-WORD = re.compile(f"{LETTER}+")
-#: A word with the space before it, or white space; a byte-level tokenizer never joins two of these.
-SPACED = re.compile(f" ?{LETTER}+|{SPACE}+(?!{LETTER})|{SPACE}+")
+#: Letters up to a punctuation mark or the end of a word, so that a word is the same pre-token in any place.
+PLAIN = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \t\n.,;:!?]|\Z)"
+#: Plain words and what else stands between white space; no tokenizer here joins two of these.
+WORD = re.compile(f"{PLAIN}|{LETTER}+")
+#: The same with the space before a word, which belongs to it, and with white space.
+SPACED = re.compile(f" ?{PLAIN}| ?{LETTER}+|{SPACE}+(?!{LETTER})|{SPACE}+")
 #: Distinct pre-tokens a task keeps before it starts afresh.
-MEMORY = 400_000
+MEMORY = 1_000_000
+
+
+def _tokenizer(path: str) -> Tokenizer:
+    """A tokenizer that leaves the other cores to the other tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_file(path)
 
 
 def token_count(text: Column, tokenizer_path: str) -> Column:
@@ -35,7 +44,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 
     @F.pandas_udf("long")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = Tokenizer.from_file(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         pieces: dict[str, int] = {}
         for texts in batches:
@@ -48,7 +57,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
                 frequencies = Counter(SPACED.findall(text or ""))
                 if len(pieces) > MEMORY:
                     pieces.clear()
-                new = list(frequencies.keys() - pieces.keys())
+                new = [w for w in frequencies if w not in pieces]
                 pieces.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
                 out.append(sum(map(int.__mul__, map(pieces.__getitem__, frequencies), frequencies.values())))
             yield pd.Series(out, dtype="int64")
@@ -65,9 +74,9 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = Tokenizer.from_file(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         known: dict[str, bytes] = {}
-        end = np.array([end_id], "<u4").tobytes()
+        end = array("I", [end_id]).tobytes()
         for texts in batches:
             out = []
             for text in texts:
@@ -76,7 +85,7 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
                     known.clear()
                 new = list(set(words).difference(known))
                 for word, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = np.array(encoded.ids, "<u4").tobytes()
+                    known[word] = array("I", encoded.ids).tobytes()
                 out.append(b"".join(map(known.__getitem__, words)) + end)
             yield pd.Series(out, dtype="object")
 
