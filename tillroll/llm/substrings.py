@@ -137,42 +137,44 @@ def earlier_strings(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    digest = xxhash.xxh3_64_intdigest
     for batch in batches:
+        docs, found, around = [], [], []
         for doc, text in zip(batch["doc"], batch["text"]):
             data = text.encode("utf-8", "surrogatepass")
             h, first, count = anchors(data)
-            if len(h):
-                around = [xxhash.xxh3_64_intdigest(data[a : a + n - 1 + LENGTH]) >> 1 for a, n in zip(first.tolist(), count.tolist())]
-                yield pd.DataFrame({"anchor": h, "around": around, "doc": doc, "first": first, "count": count})
+            around += [digest(data[a:b]) >> 1 for a, b in zip(first.tolist(), (first + count + LENGTH - 1).tolist())]
+            found.append((h, first, count))
+            docs.append(np.full(len(h), doc))
+        if docs:
+            h, first, count = map(np.concatenate, zip(*found))
+            yield pd.DataFrame({"anchor": h, "around": np.array(around, np.int64), "doc": np.concatenate(docs), "first": first, "count": count})
 
 
 def _array_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Suffix arrays over rows that come sorted by anchor, cut only between anchors."""
-    kept, size = [], 0
+    kept = None
     for batch in batches:
-        for _, rows in batch.groupby("anchor", sort=False):
-            if size > ARRAY_BYTES and rows["anchor"].iloc[0] != kept[-1]["anchor"].iloc[-1]:
-                yield _compare(kept)
-                kept, size = [], 0
-            kept.append(rows)
-            size += int(rows["bytes"].map(len).sum())
-    if kept:
+        kept = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
+        ended = kept["anchor"] != kept["anchor"].iloc[-1]
+        if ended.any() and kept["bytes"].map(len).sum() > ARRAY_BYTES:
+            yield _compare(kept[ended])
+            kept = kept[~ended]
+    if kept is not None and len(kept):
         yield _compare(kept)
 
 
-def _compare(kept: list[pd.DataFrame]) -> pd.DataFrame:
-    rows = pd.concat(kept, ignore_index=True)
+def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     return earlier_strings(rows.assign(rank=rows["doc"].rank(method="dense").astype("int64")))
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        rows = []
         for doc, text, wanted in zip(batch["doc"], batch["text"], batch["wanted"]):
             data = text.encode("utf-8", "surrogatepass")
-            yield pd.DataFrame(
-                [(w["anchor"], doc, w["first"], data[w["first"] : w["first"] + w["count"] - 1 + LENGTH]) for w in wanted],
-                columns=["anchor", "doc", "first", "bytes"],
-            )
+            rows += [(w["anchor"], doc, w["first"], data[w["first"] : w["first"] + w["count"] - 1 + LENGTH]) for w in wanted]
+        yield pd.DataFrame(rows, columns=["anchor", "doc", "first", "bytes"])
 
 
 def repeated_runs(texts: DataFrame) -> DataFrame:

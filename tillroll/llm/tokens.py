@@ -7,6 +7,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,14 +24,15 @@ PLAIN = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \t\n.,;:!?]|\Z)"
 WORD = re.compile(f"{PLAIN}|{LETTER}+")
 #: The same with the space before a word, which belongs to it, and with white space.
 SPACED = re.compile(f" ?{PLAIN}| ?{LETTER}+|{SPACE}+(?!{LETTER})|{SPACE}+")
-#: Distinct pre-tokens a task keeps before it starts afresh.
+#: Distinct pre-tokens a Python worker keeps before it starts afresh.
 MEMORY = 1_000_000
 
 
-def _tokenizer(path: str) -> Tokenizer:
-    """A tokenizer that leaves the other cores to the other tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path)
+@cache
+def _tokenizer(path: str, purpose: str) -> tuple[Tokenizer, dict]:
+    """A tokenizer and what it has worked out so far; the tasks that one Python worker runs in turn share both."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores belong to other tasks
+    return Tokenizer.from_file(path), {}
 
 
 def token_count(text: Column, tokenizer_path: str) -> Column:
@@ -44,9 +46,8 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 
     @F.pandas_udf("long")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = _tokenizer(tokenizer_path)
+        tokenizer, pieces = _tokenizer(tokenizer_path, "pieces")
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        pieces: dict[str, int] = {}
         for texts in batches:
             out = []
             for text in texts:
@@ -74,8 +75,7 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = _tokenizer(tokenizer_path)
-        known: dict[str, bytes] = {}
+        tokenizer, known = _tokenizer(tokenizer_path, "ids")
         end = array("I", [end_id]).tobytes()
         for texts in batches:
             out = []

@@ -69,7 +69,7 @@ def _class_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts: tuple[Counter, Counter] = (Counter(), Counter())
 
     def rows() -> pd.DataFrame:
-        words = list(counts[0].keys() | counts[1].keys())
+        words = pd.Series(list(counts[0].keys() | counts[1].keys()), dtype="object")
         out = pd.DataFrame({"word": words, "toxic": [counts[1][w] for w in words], "ordinary": [counts[0][w] for w in words]})
         counts[0].clear()
         counts[1].clear()
