@@ -1,30 +1,31 @@
+import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators.categorize import categorize, label_descriptions_by_join, load_rules
+from tillroll.operators.categorize import RuleTableTooLarge, categorize, load_rules
 from tillroll.plans.labelling import coverage
 
-# Small rule table made up for the test, covering the labelling edge cases.
+# Invented keywords for the test: one inside another, accents, a dot, a repeated row.
 RULES = [
-    (0, "Non-food", "No", "esponja"), (0, "Non-food", "No", "creme"), (0, "Non-food", "No", "gel"),
-    (1, "Vegetable", "Yes", "tomate"),
-    (2, "Meat", "Yes", "guisado"), (2, "Meat", "Yes", "linguiça"),
-    (3, "Dairy", "Yes", "leite"), (3, "Dairy", "Yes", "queijo"), (3, "Dairy", "Yes", "q.lanche"),
-    (4, "Beverage", "Yes", "suco"),
-    (5, "Seasoning", "Yes", "molho"), (5, "Seasoning", "Yes", "sal"),
-    (6, "Grain", "Yes", "arroz"), (6, "Grain", "Yes", "pao"),
-    (7, "Snack", "Yes", "biscoito"), (7, "Snack", "Yes", "gelatina"), (7, "Snack", "Yes", "paodequeijo"),
-    (8, "Fruit", "Yes", "banana"), (8, "Fruit", "Yes", "maca"), (8, "Fruit", "Yes", "uva"), (8, "Fruit", "Yes", "mamão"),
-    (8, "Fruit", "Yes", "uva"),  # a repeated rule row changes nothing
+    (0, "Non-food", "No", "zorfa"), (0, "Non-food", "No", "plimo"), (0, "Non-food", "No", "gub"),
+    (1, "Vegetable", "Yes", "turmo"),
+    (2, "Meat", "Yes", "quenado"), (2, "Meat", "Yes", "pirguiça"),
+    (3, "Dairy", "Yes", "leume"), (3, "Dairy", "Yes", "quelho"), (3, "Dairy", "Yes", "v.trunche"),
+    (4, "Beverage", "Yes", "sivo"),
+    (5, "Seasoning", "Yes", "motro"), (5, "Seasoning", "Yes", "rud"),
+    (6, "Grain", "Yes", "arlux"), (6, "Grain", "Yes", "fiu"),
+    (7, "Snack", "Yes", "brisclo"), (7, "Snack", "Yes", "gubatina"), (7, "Snack", "Yes", "fiudequelho"),
+    (8, "Fruit", "Yes", "binata"), (8, "Fruit", "Yes", "nopa"), (8, "Fruit", "Yes", "iva"), (8, "Fruit", "Yes", "numão"),
+    (8, "Fruit", "Yes", "iva"),  # a repeated rule row changes nothing
 ]
 
 CASES = [
-    ("TOMATE ITALIANO", "Vegetable"), ("GUISADO BOVINO", "Meat"), ("LEITE INTEGRAL", "Dairy"),
-    ("ARROZ BRANCO", "Grain"), ("BISCOITO", "Snack"), ("BANANA PRATA", "Fruit"), ("ESPONJA", "Non-food"),
-    ("CREME DE LEITE", "Non-food"), ("GELATINA", "Non-food"), ("PAODEQUEIJO", "Dairy"),
-    ("MOLHO DE TOMATE", "Vegetable"), ("SUCO DE UVA", "Beverage"), ("MACARRAO", "Fruit"),
-    ("SALAME", "Seasoning"), ("MAMÃO", "Fruit"), ("MAMAO", "Non-food"), ("MAÇÃ", "Non-food"),
-    ("LINGUIÇA", "Meat"), ("Q.LANCHE", "Dairy"), ("QXLANCHE", "Non-food"), ("OVOS", "Non-food"),
-    (None, "Non-food"), ("", "Non-food"), ("tomate", "Vegetable"),
+    ("TURMO ITALIANO", "Vegetable"), ("QUENADO BOVINO", "Meat"), ("LEUME INTEGRAL", "Dairy"),
+    ("ARLUX BRANCO", "Grain"), ("BRISCLO", "Snack"), ("BINATA PRATA", "Fruit"), ("ZORFA", "Non-food"),
+    ("PLIMO DE LEUME", "Non-food"), ("GUBATINA", "Non-food"), ("FIUDEQUELHO", "Dairy"),
+    ("MOTRO DE TURMO", "Vegetable"), ("SIVO DE IVA", "Beverage"), ("NOPARRAO", "Fruit"),
+    ("RUDAME", "Seasoning"), ("NUMÃO", "Fruit"), ("NUMAO", "Non-food"), ("MAÇÃ", "Non-food"),
+    ("PIRGUIÇA", "Meat"), ("V.TRUNCHE", "Dairy"), ("VXTRUNCHE", "Non-food"), ("OVOS", "Non-food"),
+    (None, "Non-food"), ("", "Non-food"), ("turmo", "Vegetable"),
 ]
 
 
@@ -42,55 +43,28 @@ def test_fixture_labels(spark):
 
 
 def test_row_count_preserved_and_columns_appended(spark):
-    items = spark.createDataFrame([("LEITE", 1.0)] * 3 + [(None, 2.0)], "DS_ITEM string, VL_TOTAL double")
+    items = spark.createDataFrame([("LEUME", 1.0)] * 3 + [(None, 2.0)], "DS_ITEM string, VL_TOTAL double")
     out = categorize(items, rules_df(spark))
     assert out.count() == 4
     assert out.columns == ["DS_ITEM", "VL_TOTAL", "IS_FOOD", "FOOD_TYPE"]
 
 
 def test_labelling_plans_have_no_python_and_no_shuffle(spark):
-    items = spark.createDataFrame([("LEITE",), ("OVOS",), (None,)], "DS_ITEM string")
-    for strategy in ("inline", "auto"):
-        out = categorize(items, rules_df(spark), strategy=strategy)
-        plan = out._jdf.queryExecution().executedPlan().toString()
-        assert "Python" not in plan and "hashpartitioning" not in plan, strategy
-
-
-def test_lookup_and_inline_agree_and_bound_falls_back(spark, data_root):
-    silver = spark.read.parquet(f"{data_root}/odd/silver_purchases.parquet")
-    rules = spark.read.parquet(f"{data_root}/odd/category_rules.parquet")
-    inline = categorize(silver, rules, strategy="inline")
-    lookup = categorize(silver, rules, strategy="auto")
-    small_bound = categorize(silver, rules, strategy="auto", max_lookup=5)
-    for other in (lookup, small_bound):
-        assert inline.exceptAll(other).count() == 0 and other.exceptAll(inline).count() == 0
-
-
-def test_join_path_matches_inline_path(spark, data_root):
-    silver = spark.read.parquet(f"{data_root}/sf0.01/silver_purchases.parquet")
-    rules = spark.read.parquet(f"{data_root}/sf0.01/category_rules.parquet")
-    inline = categorize(silver.select("DS_ITEM").distinct(), rules)
-    joined = label_descriptions_by_join(silver.select("DS_ITEM"), rules)
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+    items = spark.createDataFrame([("LEUME",), ("OVOS",), (None,)], "DS_ITEM string")
+    out = categorize(items, rules_df(spark))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "hashpartitioning" not in plan
 
 
 def test_shadowed_keyword_never_decides(spark):
-    items = spark.createDataFrame([("GELATINA",), ("PAODEQUEIJO",)], "DS_ITEM string")
+    items = spark.createDataFrame([("GUBATINA",), ("FIUDEQUELHO",)], "DS_ITEM string")
     rdf = rules_df(spark)
     stats = {(r["priority"], r["keyword"]): r for r in coverage(items, rdf, load_rules(rdf)).collect()}
-    assert stats[(7, "gelatina")]["hit_lines"] == 1 and stats[(7, "gelatina")]["deciding_lines"] == 0
-    assert stats[(7, "paodequeijo")]["deciding_lines"] == 0
-    assert stats[(0, "gel")]["deciding_lines"] == 1
-
+    assert stats[(7, "gubatina")]["hit_lines"] == 1 and stats[(7, "gubatina")]["deciding_lines"] == 0
+    assert stats[(7, "fiudequelho")]["deciding_lines"] == 0
+    assert stats[(0, "gub")]["deciding_lines"] == 1
 
-def test_rule_tables_above_the_inline_bound_use_the_join_plan(spark, data_root, monkeypatch):
-    from tillroll.operators import categorize as module
 
-    silver = spark.read.parquet(f"{data_root}/odd/silver_purchases.parquet")
-    rules = spark.read.parquet(f"{data_root}/odd/category_rules.parquet")
-    expected = categorize(silver, rules, strategy="inline")
-    monkeypatch.setattr(module, "MAX_INLINE_RULES", 10)
-    monkeypatch.setattr(module.load_rules, "__defaults__", (10,))
-    got = module.categorize(silver, rules)
-    assert got.count() == expected.count()
-    assert expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0
+def test_oversized_rule_table_is_refused(spark):
+    with pytest.raises(RuleTableTooLarge):
+        load_rules(rules_df(spark), max_rules=10)

@@ -128,3 +128,10 @@ def test_entity_sales_add_up(spark, data_root):
     assert {k: v["receipts"] for k, v in got.items()} == dict(expected)
     tax_ids = Counter(entities.values())
     assert {k: v["tax_ids"] for k, v in got.items()} == dict(tax_ids)
+
+
+def test_a_long_chain_of_stores_is_one_entity(spark):
+    # Made-up stores: each tax ID shares one printed name with the next.
+    rows = [(f"{i:014d}", name) for i in range(150) for name in (f"\tloja {i}", f"LOJA  {i + 1} ")]
+    got = mining.resolve_store_entities(spark.createDataFrame(rows, "cnpj string, store string")).collect()
+    assert len(got) == 150 and {r["entity_id"] for r in got} == {"0" * 14}

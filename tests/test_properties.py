@@ -61,7 +61,7 @@ def python_label(desc):
 
 description = st.one_of(
     st.none(),
-    st.lists(st.sampled_from(["TOMATE", "LEITE", "GEL", "ATINA", "SAL", "AME", "MAÇÃ", "MACA", "UVA", " ", "x"]),
+    st.lists(st.sampled_from(["TURMO", "LEUME", "GUB", "ATINA", "RUD", "AME", "NOPÃ", "NOPA", "IVA", " ", "x"]),
              max_size=5).map("".join),
 )
 
@@ -71,9 +71,8 @@ description = st.one_of(
 def test_labels_match_python(spark, descriptions):
     rules = spark.createDataFrame(RULES, "priority int, label string, is_food string, keyword string")
     rows = spark.createDataFrame([(i, d) for i, d in enumerate(descriptions)], "id int, DS_ITEM string")
-    for strategy in ("inline", "auto"):
-        got = {r["id"]: (r["IS_FOOD"], r["FOOD_TYPE"]) for r in categorize(rows, rules, strategy=strategy).collect()}
-        assert got == {i: python_label(d) for i, d in enumerate(descriptions)}
+    got = {r["id"]: (r["IS_FOOD"], r["FOOD_TYPE"]) for r in categorize(rows, rules).collect()}
+    assert got == {i: python_label(d) for i, d in enumerate(descriptions)}
 
 
 def test_flatten_row_count_is_sum_of_list_sizes(spark, data_root):

@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators.search import filter_any_pair, pair_search_sql, pattern_join, search_per_pair
+from tillroll.operators.search import PairTableTooLarge, filter_any_pair, pair_search_sql, pattern_join, search_per_pair
 
 # Purchase rows made up for the test.
 ITEMS = [
@@ -64,15 +65,11 @@ def test_literal_mode_has_no_wildcards(spark):
     assert codes(pattern_join(items_df(spark), p, mode="literal")) == ["101", "102"]
 
 
-def test_general_join_path_equals_inline(spark, data_root):
-    silver = spark.read.parquet(f"{data_root}/sf0.001/silver_purchases.parquet")
-    terms = spark.read.parquet(f"{data_root}/sf0.001/search_terms.parquet")
-    inline = pattern_join(silver, terms)
-    joined = pattern_join(silver, terms, max_inline=0)
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
-    once = filter_any_pair(silver, terms)
-    once_joined = filter_any_pair(silver, terms, max_inline=0)
-    assert once.exceptAll(once_joined).count() == 0 and once_joined.exceptAll(once).count() == 0
+def test_oversized_pair_table_is_refused(spark):
+    pairs = pairs_df(spark, [("a", str(i)) for i in range(1001)])
+    for search in (pattern_join, filter_any_pair):
+        with pytest.raises(PairTableTooLarge):
+            search(items_df(spark), pairs)
 
 
 def test_inline_search_does_not_shuffle(spark):

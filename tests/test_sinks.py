@@ -1,7 +1,7 @@
 from tillroll.sinks.files import read_csv, write_csv, write_parquet
 
 # Awkward text values, made up for the test.
-ROWS = [("  padded  ",), ("",), (None,), ('comma, "quote"\nnewline',), ("plain",)]
+ROWS = [("  padded  ",), ("",), (None,), ('comma, "quote"\nnewline',), ("plain",), ("\\N",), ("\\\\N",)]
 
 
 def test_csv_round_trip_is_lossless(spark, scratch):

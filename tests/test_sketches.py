@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from tillroll.operators.categorize import any_keyword_hits, load_rules
-from tillroll.operators.sketches import heavy_hitters
 from tillroll.plans import labelling, silver_reports
 
 
@@ -54,21 +53,6 @@ def test_quantiles_within_rank_bound(spark, data_root):
             assert lo <= got[code][col] <= hi
 
 
-def test_misra_gries_error_bound(spark):
-    # A skewed column: one value holds a third of the rows.
-    values = ["hot"] * 3000 + [f"v{i % 700}" for i in range(6000)]
-    df = spark.createDataFrame([(v,) for v in values], "value string").repartition(4)
-    k = 50
-    estimates, total = heavy_hitters(df, "value", k)
-    n = total.first()["n"]
-    assert n == len(values)
-    exact = Counter(values)
-    got = {r["value"]: r["estimate"] for r in estimates.collect()}
-    for v, c in exact.items():
-        assert c - n / (k + 1) <= got.get(v, 0) <= c
-    assert got["hot"] >= 3000 - n / (k + 1)
-
-
 def test_top_unmatched_thresholds(spark, data_root):
     tables = f"{data_root}/sf0.01"
     silver = spark.read.parquet(f"{tables}/silver_purchases.parquet")

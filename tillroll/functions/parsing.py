@@ -48,15 +48,6 @@ def parse_decimal_comma(c: Column | str, thousands: str | None = None) -> Column
     return F.when(cleaned.rlike(pattern), cleaned.try_cast("double"))
 
 
-def clean_decimal_columns(
-    df: DataFrame, column_names: Iterable[str], thousands: str | None = None
-) -> DataFrame:
-    """Replace each listed text column by its parsed double, in one projection."""
-    return df.withColumns(
-        {c: parse_decimal_comma(c, thousands) for c in column_names}
-    )
-
-
 def parse_day_first_timestamp(c: Column | str, fmt: str = PURCHASE_DATE_FORMAT) -> Column:
     """``dd/MM/yyyy HH:mm:ss`` text to a timestamp; anything else is NULL.
 

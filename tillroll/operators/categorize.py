@@ -74,8 +74,7 @@ def load_rules(rules: DataFrame, max_rules: int = MAX_INLINE_RULES) -> RuleSet:
     rows = distinct.limit(max_rules + 1).collect()
     if len(rows) > max_rules:
         raise RuleTableTooLarge(
-            f"rule table has more than {max_rules} distinct rules; "
-            "use label_descriptions_by_join"
+            f"rule table has more than {max_rules} distinct rules; it is a curated table, so check what was loaded"
         )
     parsed = sorted(
         Rule(int(r["priority"]), r["label"], r["is_food"], r["keyword"]) for r in rows
@@ -135,47 +134,14 @@ def label_struct(description: Column | str, rules: RuleSet, lowered: Column | No
     return F.when(desc.isNull(), default).otherwise(expr.otherwise(default))
 
 
-# Largest distinct-description label table joined back by broadcast.
-MAX_LOOKUP_DESCRIPTIONS = 200_000
-
-
-def categorize(
-    df: DataFrame,
-    rules: RuleSet | DataFrame,
-    description_col: str = "DS_ITEM",
-    keep_priority: bool = False,
-    strategy: str = "auto",
-    max_lookup: int = MAX_LOOKUP_DESCRIPTIONS,
-) -> DataFrame:
+def categorize(df: DataFrame, rules: RuleSet | DataFrame, description_col: str = "DS_ITEM", keep_priority: bool = False) -> DataFrame:
     """Append ``IS_FOOD`` and ``FOOD_TYPE`` to every row (row count preserved).
 
-    Labels depend on the description only, and descriptions repeat heavily
-    (a product catalog), so ``strategy="auto"`` labels each distinct
-    description once: at most ``max_lookup + 1`` distinct descriptions are
-    labelled and checkpointed in one pass over the description column; when
-    that is all of them, the small label table is broadcast and joined back
-    (null-safe, one match per row).  When there are more, or with
-    ``strategy="inline"``, or for a streaming DataFrame, every row is labelled
-    by the inline expression.
-    Neither path shuffles the input rows.
+    Every row is labelled by the inline expression, at any size and in
+    streams alike; nothing is shuffled.  Reports that need labels per
+    description collapse the rows first.
     """
-    if strategy not in ("auto", "inline"):
-        raise ValueError(f"unknown strategy {strategy!r}")
-    if isinstance(rules, RuleSet):
-        rs = rules
-    else:
-        try:
-            rs = load_rules(rules)
-        except RuleTableTooLarge:
-            return _categorize_by_join(df, rules, description_col)
-    if strategy == "auto" and not df.isStreaming:
-        table = _label_table(df, rs, description_col, max_lookup)
-        if table is not None:
-            joined = df.join(F.broadcast(table), df[description_col].eqNullSafe(table["_desc"]), "left")
-            cols = [table["IS_FOOD"], table["FOOD_TYPE"]]
-            if keep_priority:
-                cols.append(table["rule_priority"])
-            return joined.select(*[df[c] for c in df.columns], *cols)
+    rs = rules if isinstance(rules, RuleSet) else load_rules(rules)
     labelled = with_lowered(df, description_col).withColumn(
         "_label", label_struct(description_col, rs, F.col(LOWERED))
     )
@@ -185,35 +151,6 @@ def categorize(
     return labelled.select(*df.columns, *cols)
 
 
-def _categorize_by_join(df: DataFrame, rules: DataFrame, description_col: str) -> DataFrame:
-    """Labels for rule tables too large to inline: exact join plan, joined back null-safely."""
-    labels = label_descriptions_by_join(df.select(description_col), rules, description_col).select(
-        F.col(description_col).alias("_desc"), "IS_FOOD", "FOOD_TYPE"
-    )
-    joined = df.join(labels, df[description_col].eqNullSafe(labels["_desc"]), "left")
-    return joined.select(*[df[c] for c in df.columns], labels["IS_FOOD"], labels["FOOD_TYPE"])
-
-
-def _label_table(df: DataFrame, rules: RuleSet, description_col: str, max_rows: int) -> DataFrame | None:
-    """Labels of all distinct descriptions, or None when there are more than ``max_rows``."""
-    from tillroll.session import shared_root
-
-    shared_root(df.sparkSession)
-    distinct = df.select(F.col(description_col).alias("_desc")).distinct().limit(max_rows + 1)
-    labelled = with_lowered(distinct, "_desc").select(
-        "_desc", label_struct("_desc", rules, F.col(LOWERED)).alias("_l")
-    )
-    table = labelled.select(
-        "_desc",
-        F.col("_l.IS_FOOD").alias("IS_FOOD"),
-        F.col("_l.FOOD_TYPE").alias("FOOD_TYPE"),
-        F.col("_l.priority").alias("rule_priority"),
-    ).checkpoint()
-    if table.count() > max_rows:
-        return None
-    return table
-
-
 def keyword_hits(description: Column | str, rules: RuleSet, lowered: Column | None = None) -> Column:
     """Array of ``struct<priority, keyword, label>`` of every rule that hits.
 
@@ -245,52 +182,6 @@ def any_keyword_hits(description: Column | str, rules: RuleSet, priority: int |
     return F.coalesce(_any_contains(lowered, kws), F.lit(False))
 
 
-def label_descriptions_by_join(
-    descriptions: DataFrame, rules: DataFrame, description_col: str = "DS_ITEM"
-) -> DataFrame:
-    """Exact labels for very large rule tables, without inlining them.
-
-    ``descriptions`` should hold distinct descriptions.  Each lower-cased
-    description is cut into its substrings of every length some keyword has
-    (the set of lengths is bounded by the longest keyword), and those
-    substrings are equi-joined with the keywords: a hash join that shuffles
-    both sides, so neither needs to fit in memory.  The smallest hit priority
-    decides.  Returns ``description_col, IS_FOOD, FOOD_TYPE`` for every input
-    description, NULL included.
-    """
-    kw = rules.select("priority", "label", "is_food", "keyword").dropDuplicates()
-    lengths = sorted(
-        r["len"] for r in kw.select(F.length("keyword").alias("len")).distinct().collect()
-    )
-    desc = descriptions.select(description_col).dropDuplicates()
-    lc = F.lower(F.col(description_col))
-    pieces = []
-    def cutter(n: int):
-        return lambda start: F.substring(lc, start, F.lit(n))
-
-    for n in lengths:
-        grams = F.transform(F.sequence(F.lit(1), F.length(lc) - F.lit(n) + 1), cutter(n))
-        pieces.append(F.when(F.length(lc) >= F.lit(n), grams).otherwise(F.array()))
-    if not pieces:
-        pieces = [F.array().cast("array<string>")]
-    grams = desc.where(F.col(description_col).isNotNull()).select(
-        description_col, F.explode(F.array_distinct(F.flatten(F.array(*pieces)))).alias("keyword")
-    )
-    hits = (
-        grams.join(kw, "keyword")
-        .groupBy(F.col(description_col).alias("_hit_desc"))
-        .agg(F.min(F.struct("priority", "label", "is_food")).alias("best"))
-    )
-    return (
-        desc.join(hits, F.col(description_col) == F.col("_hit_desc"), "left")
-        .select(
-            F.col(description_col),
-            F.coalesce(F.col("best.is_food"), F.lit("No")).alias("IS_FOOD"),
-            F.coalesce(F.col("best.label"), F.lit(NON_FOOD)).alias("FOOD_TYPE"),
-        )
-    )
-
-
 def substrings_of_keyword_lengths(texts: DataFrame, text_col: str, lengths: list[int], out_col: str = "piece") -> DataFrame:
     """Every substring of ``text_col`` whose length is in ``lengths`` (distinct per row).
 

@@ -35,18 +35,6 @@ def explode_items(
     return exploded.withColumn(position_alias, (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
-def project_nested_fields(
-    df: DataFrame, struct_col: str, mapping: Mapping[str, str], keep: Sequence[str] = ()
-) -> DataFrame:
-    """Lift struct fields to aliased top-level columns in one projection.
-
-    Field names may hold accents or spaces (``Vl Unit``); ``getField`` takes
-    them verbatim.
-    """
-    lifted = [F.col(struct_col).getField(f).alias(a) for f, a in mapping.items()]
-    return df.select(*keep, *lifted)
-
-
 def rename_by_mapping(
     df: DataFrame, mapping: Mapping[str, str], strict: bool = True
 ) -> DataFrame:
@@ -67,16 +55,6 @@ def to_english_names(silver: DataFrame) -> DataFrame:
     return rename_by_mapping(silver, SILVER_TO_ENGLISH, strict=False)
 
 
-def expand_struct(df: DataFrame, struct_col: str) -> DataFrame:
-    """Append the fields of a struct column and drop the struct."""
-    return df.select("*", f"{struct_col}.*").drop(struct_col)
-
-
-def project_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep the named columns in the given order, rows untouched."""
-    return df.select(*names)
-
-
 def raw_items(receipts: DataFrame, keep: Sequence[str] = ("access_key",)) -> DataFrame:
     """One raw-text row per item with its 1-based ``item_no``.
 

@@ -10,8 +10,7 @@ Saved search pairs are a small, user-curated table.  Up to
 ``MAX_INLINE_PAIRS`` pairs are read on the driver (behind a count check) and
 compiled into constant predicates, so the search is a narrow projection over
 the purchases: no shuffle, no join, and each LIKE pattern compiled once.
-Larger pair tables take the general path, a Spark join whose strategy Catalyst
-chooses from the measured sizes.
+A larger pair table is refused: saved pairs are curated, so it is a mistake.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.matching import contains_ignore_case, contains_literal_term, like_fragment_pattern
+from tillroll.functions.matching import contains_literal_term, like_fragment_pattern
 
 MAX_INLINE_PAIRS = 1000
 
@@ -33,14 +32,18 @@ class Pair:
     loja: str | None
 
 
-def load_pairs(pairs: DataFrame, max_pairs: int = MAX_INLINE_PAIRS) -> list[Pair] | None:
-    """Pairs as driver-side constants, or None when there are more than ``max_pairs``."""
+class PairTableTooLarge(ValueError):
+    """The pair table has more pairs than can be compiled inline."""
+
+
+def load_pairs(pairs: DataFrame, max_pairs: int = MAX_INLINE_PAIRS) -> list[Pair]:
+    """Pairs as driver-side constants, refusing tables above ``max_pairs``."""
     cols = pairs.columns
     sel = [F.col("term_id") if "term_id" in cols else F.lit(None).cast("bigint").alias("term_id"),
            F.col("item"), F.col("loja")]
     rows = pairs.select(*sel).limit(max_pairs + 1).collect()
     if len(rows) > max_pairs:
-        return None
+        raise PairTableTooLarge(f"pair table has more than {max_pairs} pairs; it is a curated table, so check what was loaded")
     return [Pair(r["term_id"], r["item"], r["loja"]) for r in rows]
 
 
@@ -85,30 +88,16 @@ def _pairs_df(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     return pairs.select(F.lit(None).cast("bigint").alias("term_id"), "item", "loja")
 
 
-def _join_condition(items: DataFrame, p: DataFrame, mode: str,
-                    text_col: str, store_col: str) -> Column:
-    return contains_ignore_case(items[text_col], p["item"], mode) & contains_ignore_case(
-        items[store_col], p["loja"], mode
-    )
-
-
 def pattern_join(
     items: DataFrame,
     pairs: DataFrame,
     mode: str = "like",
     text_col: str = "DS_ITEM",
     store_col: str = "STORE",
-    max_inline: int = MAX_INLINE_PAIRS,
 ) -> DataFrame:
     """One row per (item row, matching pair): item columns + term_id, item, loja."""
     base_cols = items.columns
-    loaded = load_pairs(pairs, max_inline)
-    if loaded is None:
-        p = _pairs_df(items.sparkSession, pairs).alias("p")
-        cond = _join_condition(items, p, mode, text_col, store_col)
-        return items.join(p, cond, "inner").select(
-            *[items[c] for c in base_cols], p["term_id"], p["item"], p["loja"]
-        )
+    loaded = load_pairs(pairs)
     entries = []
     for pr in loaded:
         cond = pair_condition(pr, mode, text_col, store_col, prelowered=True)
@@ -152,14 +141,9 @@ def filter_any_pair(
     mode: str = "like",
     text_col: str = "DS_ITEM",
     store_col: str = "STORE",
-    max_inline: int = MAX_INLINE_PAIRS,
 ) -> DataFrame:
     """Rows matching at least one pair, each once (repeated rows stay repeated)."""
-    loaded = load_pairs(pairs, max_inline)
-    if loaded is None:
-        p = _pairs_df(items.sparkSession, pairs)
-        cond = _join_condition(items, p, mode, text_col, store_col)
-        return items.join(p, cond, "left_semi")
+    loaded = load_pairs(pairs)
     conds = [c for c in (pair_condition(pr, mode, text_col, store_col, prelowered=True) for pr in loaded)
              if c is not None]
     if not conds:
@@ -195,7 +179,7 @@ WITH s AS (
   FROM search_pairs
   WHERE item IS NOT NULL AND loja IS NOT NULL
 )
-SELECT {hint} s.CD_ITEM, s.DS_ITEM, s.QTDE, s.UN, s.VL_UNIT, s.VL_TOTAL, s.STORE,
+SELECT /*+ BROADCAST(p) */ s.CD_ITEM, s.DS_ITEM, s.QTDE, s.UN, s.VL_UNIT, s.VL_TOTAL, s.STORE,
        s.PURCHASED_AT, p.term_id, p.item, p.loja
 FROM s JOIN p
   ON (CASE WHEN p._iw THEN s._ds LIKE p._ip ELSE contains(s._ds, p._il) END)
@@ -203,17 +187,14 @@ FROM s JOIN p
 """
 
 
-def pair_search_sql(spark: SparkSession, purchases: DataFrame, pairs: DataFrame,
-                    max_broadcast: int = MAX_INLINE_PAIRS) -> DataFrame:
+def pair_search_sql(spark: SparkSession, purchases: DataFrame, pairs: DataFrame) -> DataFrame:
     """Pair search answered from SQL text over named views.
 
-    The pair view is broadcast only after its row count is checked; above the
-    bound Catalyst chooses the join from the measured sizes.
+    The pair view is broadcast after its row count is checked (see :func:`load_pairs`).
     """
-    n_pairs = pairs.limit(max_broadcast + 1).count()
-    hint = "/*+ BROADCAST(p) */" if n_pairs <= max_broadcast else ""
+    load_pairs(pairs)
     return sql_over_views(
         spark,
         {"purchases": purchases, "search_pairs": _pairs_df(spark, pairs)},
-        PAIR_SEARCH_SQL.format(hint=hint),
+        PAIR_SEARCH_SQL,
     )

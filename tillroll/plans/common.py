@@ -12,5 +12,3 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, tables_dir, name)
 
-
-SILVER_SELECT = "CD_ITEM, DS_ITEM, QTDE, UN, VL_UNIT, VL_TOTAL, STORE, PURCHASED_AT"

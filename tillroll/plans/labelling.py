@@ -23,7 +23,7 @@ from tillroll.operators.categorize import (
     load_rules,
 )
 from tillroll.plans.common import load
-from tillroll.session import shared_root
+from tillroll.session import new_work_dir, shared_root
 from tillroll.schemas import NON_FOOD
 
 # Cross-check SQL: every silver row with its label (smallest hit priority wins).
@@ -81,7 +81,7 @@ def labelled_totals(silver: DataFrame, rules: RuleSet, keys: dict | None = None)
     )
     # The input is already one row per description and key: label it inline
     # rather than deriving (and recomputing) a separate lookup table.
-    labelled = categorize(per_desc, rules, strategy="inline")
+    labelled = categorize(per_desc, rules)
     return labelled.groupBy(*keys.keys(), "FOOD_TYPE", "IS_FOOD").agg(
         F.sum("_n").cast("bigint").alias("line_count"), F.sum("_v").alias("total_value")
     )
@@ -227,7 +227,7 @@ def multi_label(silver: DataFrame, rules: RuleSet) -> DataFrame:
         .where(F.size(F.array_distinct(F.transform("_ph", lambda x: x["p"]))) >= 2)
         .select(
             "DS_ITEM",
-            F.transform("_ph", lambda x: x["l"]).alias("hit_labels"),
+            F.array_distinct(F.transform("_ph", lambda x: x["l"])).alias("hit_labels"),
             F.col("_ph")[0]["l"].alias("winning_label"),
             "line_count",
         )
@@ -319,9 +319,11 @@ def unmatched_log(labelled: DataFrame) -> DataFrame:
 
 
 def unmatched_item_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log of purchase descriptions that got no food category, for human review."""
+    """Write the log of purchase descriptions that got no food category, for human review, and read it back."""
     silver, rules = _silver_and_rules(spark, tables_dir)
-    return unmatched_log(categorize(silver.select("DS_ITEM"), rules))
+    path = f"{new_work_dir(spark, 'unmatched_log')}/descriptions"
+    unmatched_log(categorize(silver.select("DS_ITEM"), rules)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 UNMATCHED_ITEM_LOG_SQL = f"""
@@ -387,7 +389,7 @@ def reviewed_labels(reviews: DataFrame, rules: RuleSet) -> DataFrame:
     """
     labels = rules.labels()
     mapping = F.create_map(*[x for lab in labels for x in (F.lit(lab.lower()), F.lit(lab))]) if labels else None
-    key = F.lower(F.trim(F.col("food_type")))
+    key = F.lower(F.regexp_replace("food_type", r"^\s+|\s+$", ""))
     label = mapping[key] if mapping is not None else F.lit(None).cast("string")
     return reviews.where(F.col("description").isNotNull()).withColumn("review_label", label).where(
         F.col("review_label").isNotNull()
@@ -480,25 +482,21 @@ WHERE support >= 20 AND top / support >= 0.9
 
 def top_unmatched(silver: DataFrame, rules: RuleSet, report_share: float = 0.001,
                   floor_share: float = 0.0005) -> DataFrame:
-    """Unmatched descriptions with at least ``report_share`` of all lines, in one bounded pass.
+    """Unmatched descriptions with at least ``report_share`` of all lines, in one pass with bounded memory.
 
-    A Misra-Gries sketch with k = 4 / floor_share counters errs by less than
-    N x floor_share / 2 (well within the allowed floor_share x N).  Reporting
-    at estimate >= N x (report_share - floor_share / 2) keeps every
-    description at or above ``report_share`` and none below ``floor_share``.
+    Reporting from half way between the two shares keeps every description at
+    or above ``report_share`` and none below ``floor_share``, as long as the
+    sketch errs by less than half their distance.
     """
-    from tillroll.operators.sketches import heavy_hitters
-
-    k = int(4 / floor_share)
-    flagged = with_lowered(silver).select(
-        "DS_ITEM",
-        (F.col("DS_ITEM").isNotNull() & ~any_keyword_hits("DS_ITEM", rules, lowered=F.col(LOWERED))).alias("_unmatched"),
+    unmatched = F.col("DS_ITEM").isNotNull() & ~any_keyword_hits("DS_ITEM", rules, lowered=F.col(LOWERED))
+    flagged = with_lowered(silver).select(F.when(unmatched, F.col("DS_ITEM")).alias("DS_ITEM"))
+    most = int(1 / floor_share)
+    sketch = flagged.agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(DS_ITEM, {most}, {50 * most})").alias("top")
     )
-    estimates, total = heavy_hitters(flagged, "DS_ITEM", k, include_col="_unmatched")
-    n = total.first()["n"] or 0
-    cutoff = n * (report_share - floor_share / 2)
-    return estimates.where(F.col("estimate") >= F.lit(cutoff)).select(
-        F.col("value").alias("DS_ITEM"), F.col("estimate").cast("double").alias("estimated_lines")
+    cutoff = F.col("n") * (report_share - floor_share / 2)
+    return sketch.select("n", F.explode("top").alias("t")).where(F.col("t.item").isNotNull() & (F.col("t.count") >= cutoff)).select(
+        F.col("t.item").alias("DS_ITEM"), F.col("t.count").cast("double").alias("estimated_lines")
     )
 
 

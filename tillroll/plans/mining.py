@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.categorize import LOWERED, any_keyword_hits, load_rules, with_lowered
+from tillroll.operators.components import connected_components
 from tillroll.plans.common import load
 from tillroll.plans.labelling import description_counts, reviewed_labels
 from tillroll.schemas import NON_FOOD
@@ -54,15 +55,11 @@ def pair_cooccurrence(receipts: DataFrame, min_fraction: float = 0.001, floor: i
         .where(F.col("n") >= threshold)
         .select("code")
     )
-    # Frequent codes number at most (total code occurrences) / threshold; the
-    # set is broadcast only below a checked size and joined otherwise.
-    n_frequent = frequent.count()
     # The basket id is fixed before the explode, so all codes of a basket share it.
     numbered = sets.withColumn("rid", F.monotonically_increasing_id())
     pruned_items = numbered.select("rid", F.explode("codes").alias("code"))
-    side = F.broadcast(frequent) if n_frequent <= 200_000 else frequent
     pruned = (
-        pruned_items.join(side, "code", "left_semi")
+        pruned_items.join(frequent, "code", "left_semi")
         .groupBy("rid")
         .agg(F.array_sort(F.collect_list("code")).alias("codes"))
         .where(F.size("codes") >= 2)
@@ -136,55 +133,21 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normal_store_name(c):
     """Lower-case, trimmed, inner white-space runs collapsed to one space."""
-    return F.regexp_replace(F.trim(F.lower(c)), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))
 
 
-def entity_components(receipts: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Connected components of the bipartite cnpj / normal-name graph.
+def entity_components(receipts: DataFrame) -> DataFrame:
+    """``(node, label)``: connected components of the bipartite cnpj / normal-name graph.
 
     Node ids are prefixed ``c:`` (tax IDs) and ``n:`` (names), so the smallest
-    id of a component is its smallest tax ID.  Each round every node takes
-    the smallest label among itself and its neighbours, then jumps to its
-    label's label; rounds repeat until no label changes.  Edges are distinct
-    (cnpj, name) pairs, so a dominant store adds one edge per spelling, not
-    per receipt.
+    id of a component is its smallest tax ID.  Edges are distinct (cnpj, name)
+    pairs, so a dominant store adds one edge per spelling, not per receipt.
     """
-    spark = receipts.sparkSession
-    shared_root(spark)
     name = normal_store_name(F.col("store"))
-    base = receipts.select(F.col("cnpj"), name.alias("name"))
-    edges = (
-        base.where(F.col("cnpj").isNotNull() & F.col("name").isNotNull() & (F.col("name") != ""))
-        .select(F.concat(F.lit("c:"), "cnpj").alias("a"), F.concat(F.lit("n:"), "name").alias("b"))
-        .distinct()
-    )
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    nodes = (
-        base.where(F.col("cnpj").isNotNull()).select(F.concat(F.lit("c:"), "cnpj").alias("node"))
-        .unionByName(edges.select(F.col("b").alias("node")))
-        .distinct()
-    )
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour_min = (
-            both.join(labels, both["b"] == labels["node"])
-            .groupBy(both["a"].alias("node"))
-            .agg(F.min("label").alias("nl"))
-        )
-        step = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jumped = (
-            step.alias("s")
-            .join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-            .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = jumped.join(labels, "node").where(jumped["label"] != labels["label"]).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    base = receipts.select(F.concat(F.lit("c:"), "cnpj").alias("a"), F.when(name != "", F.concat(F.lit("n:"), name)).alias("b"))
+    linked = connected_components(base.dropna().distinct()).select("node", F.col("component").alias("label"))
+    alone = base.where(F.col("a").isNotNull()).select(F.col("a").alias("node")).distinct().join(linked, "node", "left_anti")
+    return linked.unionByName(alone.withColumn("label", F.col("node")))
 
 
 def resolve_store_entities(receipts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ shared checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,11 +110,10 @@ def reload_silver(spark: SparkSession, receipts: DataFrame, schema: str, table:
 
 
 def silver_overwrite_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drop, recreate and reload the silver table from the bronze receipts (twice: reruns agree)."""
+    """Drop, recreate and reload the silver table from the bronze receipts."""
     receipts = load(spark, tables_dir, "receipts")
     schema = f"silver_{new_work_dir(spark, 'silver_reload').rsplit('-', 1)[-1]}"
     ensure_schema(spark, schema, new_work_dir(spark, "silver_db"))
-    reload_silver(spark, receipts, schema, "purchases")
     stored, count = reload_silver(spark, receipts, schema, "purchases")
     print(f"silver rows after reload: {count}")
     return stored
@@ -160,7 +160,9 @@ def refresh_gold(spark: SparkSession, gold_path: str, batch_id: str, rows: DataF
 def completed_batches(spark: SparkSession, gold_path: str) -> set[str]:
     try:
         return {r["batch_id"] for r in spark.read.parquet(f"{gold_path}/_batches").collect()}
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
 
 

@@ -9,6 +9,7 @@ matches them and reads multi-line records.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
     "header": "true",
@@ -29,16 +30,26 @@ CSV_READ_OPTIONS = {
 }
 
 
+#: Text that looks like the NULL marker gets one more backslash in the file.
+NULL_LIKE = r"^\\+N\z"
+
+
+def _texts(df: DataFrame) -> list[str]:
+    return [name for name, kind in df.dtypes if kind == "string"]
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> None:
     """Overwrite ``path`` with CSV part files (one when ``single_file``)."""
-    out = df.repartition(1) if single_file else df
+    marked = df.withColumns({c: F.when(F.col(c).rlike(NULL_LIKE), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in _texts(df)})
+    out = marked.repartition(1) if single_file else marked
     opts = dict(CSV_OPTIONS, header=str(header).lower())
     out.write.mode("overwrite").options(**opts).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV written by :func:`write_csv` back under ``schema``."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return df.withColumns({c: F.when(F.col(c).rlike(NULL_LIKE), F.substr(c, F.lit(2))).otherwise(F.col(c)) for c in _texts(df)})
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
