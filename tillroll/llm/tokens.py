@@ -19,7 +19,8 @@ from tillroll.plans.common import load
 #: Python counts four control characters as white space that Unicode, and so the tokenizers, do not.
 SPACE, LETTER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 #: Letters up to a punctuation mark or the end of a word, so that a word is the same pre-token in any place.
-PLAIN = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \t\n.,;:!?]|\Z)"
+LETTERS = r"[A-Za-zÀ-ÖØ-öø-ÿ]++"
+PLAIN = LETTERS + r"(?=[ \t\n.,;:!?]|\Z)"
 #: Plain words and what else stands between white space; no tokenizer here joins two of these.
 WORD = re.compile(f"{PLAIN}|{LETTER}+")
 #: The same with the space before a word, which belongs to it, and with white space.
@@ -66,16 +67,27 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     return counts(text)
 
 
+def _letter_forms(tokenizer: Tokenizer) -> dict[int, str]:
+    """What each plain letter has become when the tokenizer's model gets it."""
+    letters = filter(re.compile(LETTERS).fullmatch, map(chr, range(256)))
+    normalised = {ord(c): tokenizer.normalizer.normalize_str(c) for c in letters}
+    return {c: "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(n)) for c, n in normalised.items()}
+
+
 def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
     """Ids of whole texts and ``end_id``, as little-endian 32-bit integers in one binary value.
 
     For tokenizers that drop white space: a text's ids are those of its words,
-    so each distinct word is encoded once per task.  NULL is empty.
+    so each distinct word is encoded once per worker.  Words of plain letters
+    go straight to the tokenizer's model, letter by letter in the form that
+    its normaliser and pre-tokeniser give them; others take the whole way.
+    NULL is empty.
     """
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer, known = _tokenizer(tokenizer_path, "ids")
+        model, forms, plain = tokenizer.model, _letter_forms(tokenizer), re.compile(LETTERS).fullmatch
         end = array("I", [end_id]).tobytes()
         for texts in batches:
             out = []
@@ -83,9 +95,12 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
                 words = WORD.findall(text or "")
                 if len(known) > MEMORY:
                     known.clear()
-                new = list(set(words).difference(known))
-                for word, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                new = set(words).difference(known)
+                other = [w for w in new if not plain(w)]
+                for word, encoded in zip(other, tokenizer.encode_batch_fast(other, add_special_tokens=False)):
                     known[word] = array("I", encoded.ids).tobytes()
+                for word in new.difference(other):
+                    known[word] = array("I", [t.id for t in model.tokenize(word.translate(forms))]).tobytes()
                 out.append(b"".join(map(known.__getitem__, words)) + end)
             yield pd.Series(out, dtype="object")
 
