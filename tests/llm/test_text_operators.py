@@ -74,9 +74,10 @@ def test_near_copies_equal_all_pairs(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
-def test_repeated_passages_equal_a_search_for_every_string(docs):
+@pytest.mark.parametrize("alike", [substrings.ALIKE, 2])
+def test_repeated_passages_equal_a_search_for_every_string(docs, alike):
     texts = {i: (r["text"] or "").encode() for i, r in rows_of(docs).items()}
-    got = {r["doc"]: r for r in substrings.without_repeats(docs.withColumnRenamed("doc_id", "doc")).collect()}
+    got = {r["doc"]: r for r in substrings.without_repeats(docs.withColumnRenamed("doc_id", "doc"), alike).collect()}
     seen, size = set(), substrings.LENGTH
     for i in sorted(texts):
         data, gone = texts[i], np.zeros(len(texts[i]), bool)

@@ -26,6 +26,8 @@ GRAM = 40
 PIECE = 1 << 21
 #: Bytes of surroundings in one suffix array; an anchor's surroundings stay together.
 ARRAY_BYTES = 1 << 20
+#: Most different surroundings of one anchor that meet in a suffix array; those of more common anchors are compared string by string.
+ALIKE = 10_000
 
 
 def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,36 +175,72 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc, text, wanted in zip(batch["doc"], batch["text"], batch["wanted"]):
             data = text.encode("utf-8", "surrogatepass")
-            rows += [(w["anchor"], doc, w["first"], data[w["first"] : w["first"] + w["count"] - 1 + LENGTH]) for w in wanted]
-        yield pd.DataFrame(rows, columns=["anchor", "doc", "first", "bytes"])
+            rows += [(w["anchor"], w["common"], doc, w["first"], data[w["first"] : w["first"] + w["count"] - 1 + LENGTH]) for w in wanted]
+        yield pd.DataFrame(rows, columns=["anchor", "common", "doc", "first", "bytes"])
 
 
-def repeated_runs(texts: DataFrame) -> DataFrame:
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every ``LENGTH``-byte string of the surroundings, as a 128-bit hash."""
+    digest = xxhash.xxh3_128_digest
+    for batch in batches:
+        rows = [
+            (digest(data[at : at + LENGTH]), doc, first + at, 1)
+            for doc, first, data in zip(batch["doc"], batch["first"], batch["bytes"])
+            for at in range(len(data) - LENGTH + 1)
+        ]
+        yield pd.DataFrame(rows, columns=["string", "doc", "first", "count"])
+
+
+def _firsts(rows: DataFrame, *keys: str) -> DataFrame:
+    """The earliest of the rows ``(doc, first, count)`` that share ``keys``."""
+    return rows.groupBy(*keys).agg(F.min(F.struct("doc", "first", "count")).alias("one"))
+
+
+def _later(rows: DataFrame, firsts: DataFrame, *keys: str) -> DataFrame:
+    """The rows that are not the earliest with their ``keys``."""
+    place = F.struct("doc", "first") != F.struct("one.doc", "one.first")
+    return rows.join(firsts, [*keys]).where(place).select("doc", "first", "count")
+
+
+def repeated_runs(texts: DataFrame, alike: int = ALIKE) -> DataFrame:
     """``(doc, first, count)``: runs of starts of ``LENGTH``-byte strings that occur earlier in ``texts (doc, text)``.
 
     ``doc`` is a unique whole number that gives the order of the texts.
     Surroundings that are wholly equal are settled by a join with the first
     of them; only different surroundings of one anchor go into suffix arrays.
+    An anchor with more than ``alike`` different surroundings, such as a
+    common line, would overfill one task: there, each string is looked up by
+    its hash instead.  What is joined back is written first, so that Spark can
+    split the rows of a common key among tasks.
     """
-    folder = new_work_dir(texts.sparkSession, "passages")
-    found = texts.mapInPandas(_anchor_rows, "anchor long, around long, doc long, first long, count int")
-    found.write.parquet(f"{folder}/anchors")
-    found = texts.sparkSession.read.parquet(f"{folder}/anchors")
-    repeated = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    found.join(repeated, "anchor").write.parquet(f"{folder}/repeated")
-    found = texts.sparkSession.read.parquet(f"{folder}/repeated")
-    firsts = found.groupBy("anchor", "around").agg(F.min(F.struct("doc", "first", "count")).alias("one"))
-    leaders = firsts.select("anchor", "around", F.col("one.doc").alias("first_doc"), F.col("one.first").alias("first_start"))
-    copies = found.join(leaders, ["anchor", "around"]).where(
-        (F.col("doc") != F.col("first_doc")) | (F.col("first") != F.col("first_start"))
-    ).select("doc", "first", "count")
-    unlike = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    spark = texts.sparkSession
+    folder = new_work_dir(spark, "passages")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    found = written(texts.mapInPandas(_anchor_rows, "anchor long, around long, doc long, first long, count int"), "anchors")
+    times = F.count(F.lit(1)).alias("n")
+    repeated = written(found.groupBy("anchor").agg(times).where("n > 1").select("anchor"), "repeated_anchors")
+    found = written(found.join(repeated, "anchor"), "repeated")
+    firsts = written(_firsts(found, "anchor", "around"), "firsts")
+    copies = _later(found, firsts, "anchor", "around")
+
+    unlike = written(firsts.groupBy("anchor").agg(times).where("n > 1").select("anchor", (F.col("n") > alike).alias("common")), "unlike")
     wanted = firsts.join(unlike, "anchor").groupBy(F.col("one.doc").alias("doc")).agg(
-        F.collect_list(F.struct("anchor", F.col("one.first").alias("first"), F.col("one.count").alias("count"))).alias("wanted")
+        F.collect_list(F.struct("anchor", "common", F.col("one.first").alias("first"), F.col("one.count").alias("count"))).alias("wanted")
+    )
+    around = written(
+        texts.join(wanted, "doc").mapInPandas(_surroundings, "anchor long, common boolean, doc long, first long, bytes binary"), "surroundings"
+    )
+    partly = (
+        around.where("not common").repartition("anchor").sortWithinPartitions("anchor")
+        .mapInPandas(_array_rows, "doc long, first long, count int")
     )
-    around = texts.join(wanted, "doc").mapInPandas(_surroundings, "anchor long, doc long, first long, bytes binary")
-    partly = around.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_array_rows, "doc long, first long, count int")
-    return copies.unionByName(partly)
+    strings = around.where("common").mapInPandas(_strings, "string binary, doc long, first long, count int")
+    again = _later(strings, written(_firsts(strings, "string"), "strings"), "string")
+    return copies.unionByName(partly).unionByName(again)
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -224,15 +262,16 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(texts: DataFrame) -> DataFrame:
+def without_repeats(texts: DataFrame, alike: int = ALIKE) -> DataFrame:
     """``(doc, n_bytes, n_removed, n_spans, kept)`` for every row of ``texts (doc, text)``.
 
     A byte goes if any ``LENGTH``-byte string over it also starts earlier, in
     a text of smaller ``doc`` or further ahead in its own.  ``kept`` holds
     the other bytes.  NULL counts as empty; texts shorter than ``LENGTH`` stay whole.
+    ``alike`` only decides how common passages are compared, not what goes.
     """
     texts = texts.select("doc", F.coalesce("text", F.lit("")).alias("text"))
-    runs = repeated_runs(texts).groupBy("doc").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
+    runs = repeated_runs(texts, alike).groupBy("doc").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
     return texts.join(runs, "doc", "left").mapInPandas(_cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
