@@ -16,6 +16,8 @@ PAIRS = [
     (silver_reports.unit_price_by_month, silver_reports.UNIT_PRICE_BY_MONTH_SQL),
     (silver_reports.top_products_per_store, silver_reports.TOP_PRODUCTS_PER_STORE_SQL),
     (silver_reports.price_outliers, silver_reports.PRICE_OUTLIERS_SQL),
+    (silver_reports.store_price_level, silver_reports.STORE_PRICE_LEVEL_SQL),
+    (labelling.category_price_index, labelling.CATEGORY_PRICE_INDEX_SQL),
     (silver_reports.repeated_purchase_lines, silver_reports.REPEATED_PURCHASE_LINES_SQL),
     (silver_reports.purchase_preview, silver_reports.PURCHASE_PREVIEW_SQL),
     (receipt_reports.basket_size_histogram, receipt_reports.BASKET_SIZE_HISTOGRAM_SQL),

@@ -9,7 +9,7 @@ large share of all lines costs one test.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.categorize import (
@@ -381,6 +381,62 @@ FROM labelled WHERE STORE IS NOT NULL AND PURCHASED_AT IS NOT NULL GROUP BY 1, 2
 """
 
 
+def price_index(silver: DataFrame, rules: RuleSet) -> DataFrame:
+    """Chained monthly price index per food category, from codes sold in both of two neighbouring months.
+
+    Each month multiplies the index by the geometric mean of its codes' price
+    changes, so dearer products moving into a category do not count as
+    inflation.  Lines are summed per code, description and month before they
+    are labelled.
+    """
+    priced = silver.where(
+        F.col("CD_ITEM").isNotNull() & F.col("PURCHASED_AT").isNotNull() & (F.col("VL_UNIT") > 0) & (F.col("VL_UNIT") < float("inf"))
+    )
+    sums = priced.groupBy("CD_ITEM", "DS_ITEM", F.date_format("PURCHASED_AT", "yyyy-MM").alias("month")).agg(
+        F.sum("VL_UNIT").alias("s"), F.count(F.lit(1)).alias("n")
+    )
+    shared_root(silver.sparkSession)
+    prices = categorize(sums, rules).groupBy("FOOD_TYPE", "month", "CD_ITEM").agg((F.sum("s") / F.sum("n")).alias("price")).checkpoint()
+    by_month = Window.partitionBy("FOOD_TYPE").orderBy("month")
+    months = prices.select("FOOD_TYPE", "month").distinct().withColumn("next_month", F.lead("month").over(by_month))
+    earlier = prices.withColumnRenamed("price", "earlier_price").join(months, ["FOOD_TYPE", "month"]).select(
+        "FOOD_TYPE", F.col("next_month").alias("month"), "CD_ITEM", "earlier_price"
+    )
+    changes = prices.join(earlier, ["FOOD_TYPE", "month", "CD_ITEM"], "left").groupBy("FOOD_TYPE", "month").agg(
+        F.count("earlier_price").alias("matched_codes"), F.avg(F.log(F.col("price") / F.col("earlier_price"))).alias("change")
+    )
+    index = 100 * F.exp(F.sum(F.coalesce("change", F.lit(0.0))).over(by_month))
+    return changes.select("FOOD_TYPE", "month", "matched_codes", index.alias("price_index"))
+
+
+def category_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much dearer each food category has become since its first month (100)."""
+    silver, rules = _silver_and_rules(spark, tables_dir)
+    return price_index(silver, rules)
+
+
+CATEGORY_PRICE_INDEX_SQL = f"""
+WITH {LABELLED_SILVER_CTE},
+p AS (
+  SELECT FOOD_TYPE, CD_ITEM, strftime(PURCHASED_AT, '%Y-%m') AS month, avg(VL_UNIT) AS price FROM labelled
+  WHERE CD_ITEM IS NOT NULL AND PURCHASED_AT IS NOT NULL AND VL_UNIT > 0 AND isfinite(VL_UNIT) GROUP BY 1, 2, 3
+),
+m AS (
+  SELECT FOOD_TYPE, month, lag(month) OVER (PARTITION BY FOOD_TYPE ORDER BY month) AS earlier
+  FROM (SELECT DISTINCT FOOD_TYPE, month FROM p)
+),
+s AS (
+  SELECT m.FOOD_TYPE, m.month, count(b.price) AS matched_codes, avg(ln(a.price / b.price)) AS change
+  FROM m JOIN p a ON a.FOOD_TYPE = m.FOOD_TYPE AND a.month = m.month
+  LEFT JOIN p b ON b.FOOD_TYPE = m.FOOD_TYPE AND b.month = m.earlier AND b.CD_ITEM = a.CD_ITEM
+  GROUP BY 1, 2
+)
+SELECT FOOD_TYPE, month, matched_codes,
+       100 * exp(sum(coalesce(change, 0)) OVER (PARTITION BY FOOD_TYPE ORDER BY month)) AS price_index
+FROM s
+"""
+
+
 def reviewed_labels(reviews: DataFrame, rules: RuleSet) -> DataFrame:
     """Usable reviews: non-NULL description and a food type naming a rule label.
 

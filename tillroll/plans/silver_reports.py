@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.plans.common import load
+from tillroll.plans.mining import normal_store_name
 from tillroll.schemas import SILVER_COLUMNS
 
 
@@ -167,6 +168,56 @@ WHERE p.VL_UNIT > 3 * m.median_unit_price
 """
 
 
+def price_levels(silver: DataFrame) -> DataFrame:
+    """What each store's sales cost against the market price of the same products in the same month.
+
+    Only 13-digit codes are compared, since shorter ones are a shop's own, and
+    only where at least two stores sold the product that month.  Lines are
+    summed per product, month and store first, so a dominant store is one row
+    of each product's market.
+    """
+    finite = [(F.col(c) > 0) & (F.col(c) < float("inf")) for c in ("QTDE", "VL_UNIT")]
+    per_store = (
+        silver.where(finite[0] & finite[1] & F.col("PURCHASED_AT").isNotNull() & F.col("CD_ITEM").rlike(r"\A[0-9]{13}\z"))
+        .withColumn("store", normal_store_name(F.col("STORE"))).where("store <> ''")
+        .groupBy("CD_ITEM", F.date_format("PURCHASED_AT", "yyyy-MM").alias("month"), "store")
+        .agg(F.sum("QTDE").alias("quantity"), F.sum(F.col("QTDE") * F.col("VL_UNIT")).alias("cost"))
+    )
+    market = Window.partitionBy("CD_ITEM", "month")
+    compared = (
+        per_store.withColumn("stores", F.count(F.lit(1)).over(market))
+        .withColumn("market_price", F.sum("cost").over(market) / F.sum("quantity").over(market))
+        .where("stores >= 2")
+    )
+    totals = compared.groupBy("store").agg(
+        F.count_distinct("CD_ITEM").alias("products"), F.sum("cost").alias("actual_cost"),
+        F.sum(F.col("quantity") * F.col("market_price")).alias("market_cost"),
+    )
+    return totals.withColumn("price_level", F.col("actual_cost") / F.col("market_cost"))
+
+
+def store_price_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How expensive each store is compared with the market."""
+    return price_levels(load(spark, tables_dir, "silver_purchases"))
+
+
+STORE_PRICE_LEVEL_SQL = r"""
+WITH r AS (
+  SELECT CD_ITEM, strftime(PURCHASED_AT, '%Y-%m') AS month, QTDE, VL_UNIT,
+         trim(regexp_replace(lower(STORE), '\s+', ' ', 'g')) AS store_name
+  FROM silver_purchases
+  WHERE PURCHASED_AT IS NOT NULL AND QTDE > 0 AND isfinite(QTDE) AND VL_UNIT > 0 AND isfinite(VL_UNIT)
+    AND regexp_full_match(CD_ITEM, '[0-9]{13}')
+), m AS (
+  SELECT CD_ITEM, month, sum(QTDE * VL_UNIT) / sum(QTDE) AS price FROM r WHERE store_name <> ''
+  GROUP BY 1, 2 HAVING count(DISTINCT store_name) >= 2
+)
+SELECT store_name AS store, count(DISTINCT CD_ITEM) AS products, sum(QTDE * VL_UNIT) AS actual_cost,
+       sum(QTDE * price) AS market_cost, sum(QTDE * VL_UNIT) / sum(QTDE * price) AS price_level
+FROM r JOIN m USING (CD_ITEM, month) WHERE store_name <> '' GROUP BY 1
+"""
+
+
 def repeated_lines(silver: DataFrame) -> DataFrame:
     """Groups of identical lines (NULL equal to NULL) of size two or more."""
     return (
