@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.common import load
+from tillroll.session import new_work_dir
 
 WORD = re.compile(r"\w+")
 #: Characters in an n-gram: the predicted one and its context.
@@ -85,18 +86,26 @@ def _class_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _log_ratios(words: DataFrame) -> DataFrame:
     """``(gram, ratio, seen)``: log-likelihood ratio of each seen n-gram, and of an unseen character after each context."""
+    spark = words.sparkSession
+    folder = new_work_dir(spark, "spelling")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     spelt = F.concat(F.lit(START * (ORDER - 1)), "word", F.lit(END))
     starts = F.sequence(F.lit(1), F.length("word") + 1)
-    grams = (
+    grams = written(
         words.select("toxic", "ordinary", F.explode(F.transform(starts, lambda i: F.substring(spelt, i, ORDER))).alias("gram"))
         .groupBy("gram")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        .checkpoint()
+        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
+        "grams",
     )
     # Continuation counts: in how many longer n-grams each shorter one is the ending.
     levels = {ORDER: grams}
     for n in range(ORDER - 1, 0, -1):
-        levels[n] = levels[n + 1].groupBy(F.expr(f"right(gram, {n})").alias("gram")).agg(F.count(F.lit(1)).alias("kinds"))
+        endings = levels[n + 1].groupBy(F.expr(f"right(gram, {n})").alias("gram"))
+        levels[n] = written(endings.agg(F.count(F.lit(1)).alias("kinds")), f"endings_{n}")
     characters = levels[1].agg(F.sum("kinds").alias("all_kinds"), F.count(F.lit(1)).alias("characters")).first()
     shared = levels[1].select(
         "gram",
