@@ -159,6 +159,14 @@ def test_top_k_equals_all_products(spark):
         assert [(-r["score"], r["vec_id"]) for r in got if r["query_id"] == q] == best
 
 
+def test_blocks_do_not_depend_on_partitions(spark):
+    """Many small partitions share blocks, so the pairs of blocks to compare grow with the rows alone."""
+    rows = spark.range(topk.BLOCK + 10).repartition(50).checkpoint()
+    numbered, blocks = topk._blocks(rows, "block")
+    assert blocks == 2
+    assert sorted(r["count"] for r in numbered.groupBy("block").count().collect()) == [10, topk.BLOCK]
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     """About 1,700 labels to learn from; recall rises with their number, few clean texts are rejected at any."""
     tables = f"{data_root}/sf0.1"

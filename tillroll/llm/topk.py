@@ -128,18 +128,19 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
 
 def _blocks(table: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """Number the rows of a written table into blocks of at most ``BLOCK`` neighbours; the table and the number of blocks."""
+    """Number the rows of a written table into blocks of ``BLOCK`` neighbours, however it is partitioned; the table and the number of blocks."""
     place = F.monotonically_increasing_id()
     numbered = table.withColumn("place", place).withColumn("part", F.shiftright("place", 33))
     sizes = sorted(map(tuple, numbered.groupBy("part").count().collect()))
-    first, starts = 0, []
+    rows_before, starts = 0, []
     for part, n in sizes:
-        starts.append((part, first))
-        first += -(-n // BLOCK)
-    starts = table.sparkSession.createDataFrame(starts, "part long, first_block int")
-    inside = (F.col("place").bitwiseAND(F.lit(2**33 - 1)) / BLOCK).cast("int")
+        starts.append((part, rows_before))
+        rows_before += n
+    starts = table.sparkSession.createDataFrame(starts, "part long, rows_before long")
+    row = F.col("rows_before") + F.col("place").bitwiseAND(F.lit(2**33 - 1))
     # One row per partition of the table.
-    return numbered.join(F.broadcast(starts), "part").withColumn(name, F.col("first_block") + inside).drop("place", "part", "first_block"), first
+    numbered = numbered.join(F.broadcast(starts), "part").withColumn(name, F.floor(row / BLOCK).cast("int"))
+    return numbered.drop("place", "part", "rows_before"), -(-rows_before // BLOCK)
 
 
 def whole_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
