@@ -1,5 +1,6 @@
 """Text-collection operators against brute-force versions over small rows, odd ones included (all texts are made up)."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -141,6 +142,21 @@ def test_fingerprints_are_sums(spark):
     assert tuple(r) == (True, True, 1.0)
 
 
+def test_edited_texts_take_the_start_of_the_next_document(spark, docs, tmp_path):
+    docs.unionByName(docs.where("doc_id % 3 = 0")).write.parquet(f"{tmp_path}/documents.parquet")
+    got = fingerprints.fingerprinted_documents(spark, str(tmp_path)).collect()
+    texts = [r["text"] or "" for r in docs.orderBy("doc_id").collect()]
+    assert sorted(r["doc_id"] for r in got) == list(range(len(texts)))
+    prints = {}
+    for r in got:
+        text, following = texts[r["doc_id"]], texts[(r["doc_id"] + 1) % len(texts)]
+        quarter = len(text) // 4
+        edited = text[: len(text) - quarter] + following[:quarter]
+        assert (r["n_chars"], r["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert prints.setdefault(text, r["fingerprint"]) == r["fingerprint"]
+        assert (r["near_next"] == 1) >= (text == following) and 0 <= r["near_edited"] <= 1
+
+
 def test_licences(spark):
     mit = "Permission is hereby granted"  # only the start of a known sentence
     rows = [(1, "Text.\nReleased under the MIT License."), (2, "x\nLicensed under CC BY-NC 4.0.\ny"), (3, mit), (4, None), (5, "")]

@@ -88,25 +88,23 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.lower(F.lpad(F.hex(x), 12, "0"))), "")
 
 
-def neighbours(docs: DataFrame) -> DataFrame:
-    """``(key, previous, next, n_chars)``: the documents before and after each one by ascending doc_id, in a ring.
+def with_previous(docs: DataFrame) -> DataFrame:
+    """``(doc_id, key, n_chars, previous, previous_chars)``: each document and the one before it by doc_id, in a ring.
 
-    Ids are dealt into ranges; only the first id of each range meets the
+    Ids are dealt into ranges; only the last id of each range meets the
     others in one place.
     """
-    ids = docs.select("doc_id", "key", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars")).distinct()
+    ids = docs.select("doc_id", "key", F.length("text").cast("long").alias("n_chars")).distinct()
     ranged = ids.repartitionByRange("doc_id", "key").withColumn("part", F.spark_partition_id()).checkpoint()
-    order = F.struct("doc_id", "key")
-    ends = ranged.groupBy("part").agg(F.min_by("key", order).alias("first"), F.max_by("key", order).alias("last"))
-    by_part, everything = Window.orderBy("part"), Window.partitionBy()
+    document = F.struct("key", "n_chars")
+    ends = ranged.groupBy("part").agg(F.max_by(document, F.struct("doc_id", "key")).alias("last"))
     ends = ends.select(
         "part",
-        F.coalesce(F.lead("first").over(by_part), F.min_by("first", "part").over(everything)).alias("after"),
-        F.coalesce(F.lag("last").over(by_part), F.max_by("last", "part").over(everything)).alias("before"),
+        F.coalesce(F.lag("last").over(Window.orderBy("part")), F.max_by("last", "part").over(Window.partitionBy())).alias("before"),
     )
-    within = Window.partitionBy("part").orderBy("doc_id", "key")
-    return ranged.join(ends, "part").select(
-        "key", F.coalesce(F.lag("key").over(within), "before").alias("previous"), F.coalesce(F.lead("key").over(within), "after").alias("next"), "n_chars"
+    previous = F.coalesce(F.lag(document).over(Window.partitionBy("part").orderBy("doc_id", "key")), "before")
+    return ranged.join(ends, "part").withColumn("before", previous).select(
+        "doc_id", "key", "n_chars", F.col("before.key").alias("previous"), F.col("before.n_chars").alias("previous_chars")
     )
 
 
@@ -119,14 +117,18 @@ def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_root(spark)
     key = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64("text").cast("string")).alias("key")
     docs = load(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("doc_id", "text", key)
-    ring = neighbours(docs).checkpoint()
-    texts = docs.select(F.col("key"), "doc_id", "text")
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    donated = texts.withColumnRenamed("key", "next").join(ring, "next").select(
-        "key", "previous", "n_chars", F.substr("text", F.lit(1), quarter).alias("donated")
+    ring = with_previous(docs).checkpoint()
+    # Both joins read one shuffle of the texts; only the donated beginnings move again.
+    texts = docs.select("key", "text").dropDuplicates(["key"])
+
+    def quarter(n_chars: str) -> Column:
+        return F.floor(F.col(n_chars) / 4).cast("int")
+
+    donated = texts.join(ring.select("key", "previous", "previous_chars"), "key").select(
+        F.col("previous").alias("key"), F.substr("text", F.lit(1), quarter("previous_chars")).alias("donated")
     )
-    kept = F.substr("text", F.lit(1), (F.col("n_chars") - quarter).cast("int"))
-    edited = texts.join(donated, "key").withColumn("edited", F.concat(kept, "donated"))
+    kept = F.substr("text", F.lit(1), F.col("n_chars").cast("int") - quarter("n_chars"))
+    edited = texts.join(ring, "key").join(donated, "key").withColumn("edited", F.concat(kept, "donated"))
     own = F.struct(F.lit(False).alias("edited"), F.lit(None).cast("string").alias("sha256"), F.col("text").alias("text"))
     changed = F.struct(F.lit(True).alias("edited"), F.sha2("edited", 256).alias("sha256"), F.col("edited").alias("text"))
     versions = edited.select("key", "previous", "doc_id", "n_chars", F.explode(F.array(own, changed)).alias("v")).select(
