@@ -127,6 +127,23 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert got[3]["text"] == wrong and got[4]["text"] is None and got[5]["text"] == ""
 
 
+def test_pseudonyms_find_addresses_before_a_full_stop_and_phones_of_all_countries(spark):
+    # Made-up addresses and numbers.
+    found = [
+        "jane@example.com", "jane@mail.example.co.uk", "+14155550123", "+1 415 555 0123", "+44 20 7946 0958", "+44 (0)20 7946 0958",
+        "+33 1 23 45 67 89", "+4930123456", "(11) 91234-5678", "(030) 1234567", "020 7946 0958", "01 23 45 67 89", "4155550123", "415-555-0123",
+    ]
+    kept = ["0.4155550123", "1700000000", "(1999) 2000-2001", "(12) 2000-2001", "001 002 003", "jane@example", "a@b.1", "id=4155550123"]
+    rows = [(i, f"write to {v}. Next 7 lines") for i, v in enumerate(found + kept)]
+    got = rows_of(pseudonyms.with_pseudonyms(spark.createDataFrame(rows, "doc_id long, text string"), "a key", count="replaced"))
+    for i, text in rows:
+        new = got[i]["text"]
+        assert (got[i]["replaced"], new != text) == ((1, True) if i < len(found) else (0, False)), text
+        assert new.endswith(". Next 7 lines") and len(new) == len(text)
+    long = spark.createDataFrame([(1, "a@" + "b." * 50_000)], "doc_id long, text string")
+    assert rows_of(pseudonyms.with_pseudonyms(long, "a key"))[1]["text"] == "a@" + "b." * 50_000
+
+
 def test_pseudonyms_are_a_permutation(spark):
     pair = pseudonyms.permute_pair(F.floor(F.col("id") / 7), F.col("id") % 7, 11, 7, "k", "test")
     assert spark.range(77).select(pair.alias("p")).distinct().count() == 77

@@ -19,10 +19,27 @@ DIGITS = "0123456789"
 #: Characters that are exchanged among themselves; all others keep their place.
 TEXT_RINGS = (DIGITS, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ")
 
-# Possessive runs and a look-behind keep each test linear in the length of a word.
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)++\p{L}{2,}+"
+# Possessive runs and a look-behind keep each test linear in the length of a word.  A domain has at most
+# 127 labels; they may be given back, since the last dot can be the end of a sentence.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){0,125}\.\p{L}{2,}+"
 IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+#: Country code and a trunk zero in brackets.  A code has three digits unless one of the shorter codes begins it.
+COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?"
+_NEXT = r"(?:[ .()/-]{0,2}\d)"
+PHONE = "(?:" + "|".join((
+    r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    # International, grouped in any way or not at all.  Where a country's numbers have one length, a number that follows is not taken in.
+    rf"(?<![\d+])(?=\+(?:1|7|44|9[0-2])){COUNTRY}{_NEXT}{{10}}",
+    rf"(?<![\d+])(?=\+(?:27|3[134]|4[18]|61|351|380)){COUNTRY}{_NEXT}{{9}}",
+    rf"(?<![\d+])(?=\+[2-9]){COUNTRY}{_NEXT}{{6,12}}",
+    # Area code in brackets, but not years: "(1999) 2000-2001".
+    r"(?<![\d+])\((?!(?:19|20)\d\d\))\d{2,5}\)[ .-]?(?!(?:19|20)\d\d[ .-](?:19|20)\d\d)\d{3,5}[ .-]?\d{4}",
+    # National with a leading zero, in groups or in pairs.
+    r"(?<![\p{L}\p{N}.,/_=+-])0\d{1,3}[ .-]\d{3,4}[ .-]\d{4}",
+    r"(?<![\p{L}\p{N}.,/_=+-])(?<!\d[ ])0[1-9](?:[ .-]\d{2}){4}(?![ .-]\d)",
+    # Ten digits in a row whose area and exchange codes can exist in North America.
+    r"(?<![\p{L}\p{N}.,/_=+-])[2-9]\d{2}[2-9]\d{6}(?![\p{L}_]|[.,/-]\d)",
+)) + r")(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-]|\.\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
@@ -154,7 +171,7 @@ def pseudonym(value: Column, key: str) -> Column:
     email = F.concat(permute_characters(local, key, "email"), F.lit("@"), F.substring_index(value, "@", -1))
     lower, upper = ("0123456789abcdef",), ("0123456789ABCDEF",)
     hex_key = F.when(value.rlike("[a-f]"), permute_characters(value, key, "hex", lower)).otherwise(permute_characters(value, key, "hex", upper))
-    country = F.regexp_extract(value, r"^(\+\d{1,3}[ .-]?)?", 1)
+    country = F.regexp_extract(value, f"^({COUNTRY})?", 1)
     phone = F.concat(country, _digits_permuted(F.substr(value, F.length(country) + 1), key, "phone"))
     social = F.when(~value.rlike("^(000|666|9)|-00-|-0000$"), _digits_permuted(value, key, "social"))
     rules: list[tuple[Column, Column]] = [
