@@ -208,3 +208,19 @@ def test_toxicity_on_held_out_labels(spark, data_root):
         F.sum(F.col("predicted") * F.col("toxic")), F.sum("predicted"), F.sum("toxic")
     ).first()
     assert right / found > 0.9 and right / toxic > 0.6
+
+
+@pytest.mark.parametrize("sent", [toxicity.SENT_GRAMS, 0])
+def test_toxicity_keeps_rare_expressions_beside_common_ones(spark, monkeypatch, sent):
+    """The common words hold strings whose hashes agree in their low 22 bits with those of the rare insult's n-grams."""
+    monkeypatch.setattr(toxicity, "SENT_GRAMS", sent)
+    # Made-up words and texts.
+    common = "aubema absibp ieourr ibtibk onrabo otimuk ukkems umsark damkar dtrbuk mbbdpk pubrad pnkkbr ptiaei reoepu"
+    rows = [(i, f"{common} {common} {i}", 0) for i in range(300)] + [(i, f"zorgling {i}", 1) for i in range(300, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    asked = spark.createDataFrame([(1, "A Zorgling"), (2, "A Zorgling"), (3, common), (4, None), (5, "")], "doc_id long, text string")
+    got = toxicity.with_toxicity(asked, model)
+    assert got.columns == ["doc_id", "text", "toxicity"]
+    score = {i: r["toxicity"] for i, r in rows_of(got).items()}
+    assert len(score) == 5 and score[1] == score[2] > 0.7 and max(score[3], score[4], score[5]) < 0.3

@@ -4,6 +4,9 @@ Insults are inflected, compounded and misspelt, so the models predict the
 characters of words, not words.  Both classes back off to one shared model
 built from the counts of both: an expression too rare to be judged gets the
 same probability from either side and leaves the comparison alone.
+
+The models are a table of n-grams that grows with the labelled texts.  Each
+distinct word is judged once, by a join with that table.
 """
 
 from __future__ import annotations
@@ -27,8 +30,11 @@ WORD = re.compile(r"\w+")
 ORDER = 6
 DISCOUNT = 0.75
 START, END = "\x02", "\x03"
-#: Slots of the model table, which bounds what is broadcast (6 bytes a slot).
-SLOTS = 2**22
+#: Bits of the filter that spares clean words the join with the toxic ones (a power of two, broadcast).
+#: When it fills up, more clean words reach that join; the scores stay the same.
+FILTER_BITS = 2**26
+#: A table of up to so many n-grams (about 200 MB) is sent to the words; beyond that, the words are sent to the table.
+SENT_GRAMS = 2_000_000
 #: A word counts only as far as its ratio exceeds this (in nats).  Smaller
 #: ratios mostly show that the ordinary model saw more text, and would add up.
 MARGIN = 2.0
@@ -42,28 +48,17 @@ MEMORY_WORDS = 400_000
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios of n-grams in hash slots, and the logistic curve over their mean."""
+    """What each n-gram adds to the log-likelihood ratio of a word, and the logistic curve over a text's mean.
+
+    ``grams (gram, adds)`` holds every context with its ratio for an unseen
+    next character, and every n-gram with its difference from that.  The ratio
+    of a word is the sum over all its contexts and n-grams in the table.
+    """
 
-    tags: np.ndarray
-    ratios: np.ndarray
+    grams: DataFrame
     slope: float = 1.0
     offset: float = 0.0
 
-    def word_ratio(self, word: str) -> float:
-        """Toxic minus ordinary log-likelihood of one lower-case word, as far as it exceeds ``MARGIN``."""
-        spelt = START * (ORDER - 1) + word + END
-        total = 0.0
-        for i in range(len(word) + 1):
-            gram = spelt[i : i + ORDER]
-            ratio = self._find(gram)
-            total += self._find(gram[:-1]) or 0.0 if ratio is None else ratio
-        return max(total - MARGIN, 0.0)
-
-    def _find(self, gram: str) -> float | None:
-        h = xxhash.xxh64_intdigest(gram.encode("utf-8", "surrogatepass"), 42)
-        slot = h % SLOTS
-        return float(self.ratios[slot]) if self.tags[slot] == (h >> 48 or 1) else None
-
 
 def _class_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Counts of each word in toxic and in ordinary texts, summed over many texts before they are sent."""
@@ -84,8 +79,16 @@ def _class_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield rows()
 
 
+def _spelt() -> Column:
+    return F.concat(F.lit(START * (ORDER - 1)), "word", F.lit(END))
+
+
+def _starts() -> Column:
+    return F.sequence(F.lit(1), F.length("word") + 1)
+
+
 def _log_ratios(words: DataFrame) -> DataFrame:
-    """``(gram, ratio, seen)``: log-likelihood ratio of each seen n-gram, and of an unseen character after each context."""
+    """The written table ``(gram, adds)`` of a :class:`ToxicityModel` from ``words (word, toxic, ordinary)``."""
     spark = words.sparkSession
     folder = new_work_dir(spark, "spelling")
 
@@ -93,10 +96,8 @@ def _log_ratios(words: DataFrame) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    spelt = F.concat(F.lit(START * (ORDER - 1)), "word", F.lit(END))
-    starts = F.sequence(F.lit(1), F.length("word") + 1)
     grams = written(
-        words.select("toxic", "ordinary", F.explode(F.transform(starts, lambda i: F.substring(spelt, i, ORDER))).alias("gram"))
+        words.select("toxic", "ordinary", F.explode(F.transform(_starts(), lambda i: F.substring(_spelt(), i, ORDER))).alias("gram"))
         .groupBy("gram")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
         "grams",
@@ -137,18 +138,14 @@ def _log_ratios(words: DataFrame) -> DataFrame:
         kept = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"{c}_total"), F.lit(1))
         return kept + backoff_weight(c) * F.col("p")
 
+    unseen = F.log(backoff_weight("toxic") / backoff_weight("ordinary"))
     seen = (
         table.join(contexts, "context")
         .withColumn("shorter", F.expr(f"right(gram, {ORDER - 1})"))
         .join(shared.withColumnRenamed("gram", "shorter"), "shorter")
-        .select("gram", F.log(probability("toxic") / probability("ordinary")).alias("ratio"), (F.col("toxic") + F.col("ordinary")).alias("seen"))
-    )
-    unseen = contexts.select(
-        F.col("context").alias("gram"),
-        F.log(backoff_weight("toxic") / backoff_weight("ordinary")).alias("ratio"),
-        (F.col("toxic_total") + F.col("ordinary_total")).alias("seen"),
+        .select("gram", (F.log(probability("toxic") / probability("ordinary")) - unseen).cast("float").alias("adds"))
     )
-    return seen.unionByName(unseen)
+    return written(seen.unionByName(contexts.select(F.col("context").alias("gram"), unseen.cast("float").alias("adds"))), "ratios")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -156,10 +153,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     Word counts cover all labelled texts but one in eight, chosen by text so
     that copies stay together; those set the curve from ratio to probability,
-    at most ``CALIBRATION_ROWS`` of them.  N-grams live in a table of
-    ``SLOTS`` hash slots with 16-bit tags; where two share a slot the more
-    frequent one stays.  Rows with a NULL label or doc_id are not used.
-    Without both classes every text scores 0.
+    at most ``CALIBRATION_ROWS`` of them.  Every n-gram of the counted words
+    is kept.  Rows with a NULL label or doc_id are not used.  Without both
+    classes every text scores 0.
     """
     marked = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
     part = F.pmod(F.xxhash64("text"), F.lit(8))
@@ -168,26 +164,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     words = counted.mapInPandas(_class_words, "word string, toxic long, ordinary long").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")
     )
-    hashed = F.xxhash64("gram")
-    # Unsigned remainder of a signed hash: SLOTS is a power of two.
-    slot = hashed.bitwiseAND(F.lit(SLOTS - 1)).alias("slot")
-    tag = F.greatest(F.shiftrightunsigned(hashed, 48), F.lit(1)).alias("tag")
-    best = F.max(F.struct("seen", "tag", "ratio")).alias("best")
-    slots = (
-        _log_ratios(words).select(slot, tag, "ratio", "seen").groupBy("slot").agg(best)
-        .select(F.col("slot").cast("int"), F.col("best.tag").cast("int").alias("tag"), F.col("best.ratio").cast("float").alias("ratio"))
-        .toArrow()
-    )
-    model = ToxicityModel(np.zeros(SLOTS, np.uint16), np.zeros(SLOTS, np.float32))
-    where = slots["slot"].to_numpy()
-    model.tags[where] = slots["tag"].to_numpy()
-    model.ratios[where] = slots["ratio"].to_numpy()
-    rows = (
-        texts.where(part == 0).join(marked, "doc_id")
-        .select("toxic", "text", F.xxhash64("doc_id", "text").alias("h"))
-    )
-    rows = rows.select("toxic", "h", mean_ratio(rows, model, F.col("text")).alias("ratio"))
-    sample = rows.orderBy("h").limit(CALIBRATION_ROWS).toArrow()
+    model = ToxicityModel(_log_ratios(words))
+    rows = texts.where(part == 0).join(marked, "doc_id")
+    rated = with_mean_ratio(rows, model).select("toxic", "ratio", F.xxhash64("doc_id", "text").alias("h"))
+    sample = rated.orderBy("h").limit(CALIBRATION_ROWS).toArrow()
     model.slope, model.offset = _logistic(sample["ratio"].to_numpy(), sample["toxic"].to_numpy())
     return model
 
@@ -208,32 +188,78 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float,
     return float(weights[0] / scale), float(weights[1])
 
 
-def mean_ratio(rows: DataFrame, model: ToxicityModel, text: Column) -> Column:
-    """Clear excess of toxic over ordinary log-likelihood in whole texts, divided by their length in words."""
-    shared = rows.sparkSession.sparkContext.broadcast((model.tags, model.ratios))
+def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    words: set[str] = set()
+    for batch in batches:
+        for text in batch["text"]:
+            words.update(WORD.findall((text or "").lower()))
+            if len(words) > MEMORY_WORDS:
+                yield pd.DataFrame({"word": list(words)}, dtype="object")
+                words.clear()
+    yield pd.DataFrame({"word": list(words)}, dtype="object")
+
+
+def toxic_words(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``(word, excess)``: the lower-case words of ``texts`` whose log-likelihood ratio exceeds ``MARGIN``, and by how much."""
+    words = texts.select("text").mapInPandas(_distinct_words, "word string").distinct()
+    parts = F.flatten(F.transform(_starts(), lambda i: F.array(F.substring(_spelt(), i, ORDER), F.substring(_spelt(), i, ORDER - 1))))
+    grams = F.broadcast(model.grams) if model.grams.count() <= SENT_GRAMS else model.grams
+    found = words.select("word", F.explode(parts).alias("gram")).join(grams, "gram")
+    return found.groupBy("word").agg((F.sum("adds") - MARGIN).alias("excess")).where("excess > 0")
+
+
+def _word_filter(words: DataFrame) -> bytes:
+    """A bit for the hash of every word; a word whose bit is not set is not in the table."""
+    bit = F.xxhash64("word").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")
+    cells = words.select(bit).groupBy(F.shiftright("bit", 6).cast("int").alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits"))
+    cells = cells.toArrow()
+    out = np.zeros(FILTER_BITS // 64, "<i8")
+    out[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return out.tobytes()
+
+
+def with_mean_ratio(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with ``ratio``: the excess of all toxic words in each whole text, divided by its length in words.
+
+    Equal texts are rated once.  Only words that may be toxic leave the task
+    that reads the text.
+    """
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "toxicity")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    toxic = written(toxic_words(docs, model), "words")
+    shared = spark.sparkContext.broadcast(_word_filter(toxic))
 
-    @F.pandas_udf("double")
-    def ratio(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        spelling = ToxicityModel(*shared.value)
-        known: dict[str, float] = {}
-        for texts in batches:
-            out = []
-            for t in texts:
-                words = WORD.findall((t or "").lower())
+    def maybe_toxic(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits = shared.value
+        known: dict[str, bool] = {}
+        for batch in batches:
+            rows = []
+            for key, text in zip(batch["text_key"], batch["text"]):
+                words = WORD.findall((text or "").lower())
                 if len(known) > MEMORY_WORDS:
                     known.clear()
                 for w in set(words).difference(known):
-                    known[w] = spelling.word_ratio(w)
-                out.append(sum(map(known.__getitem__, words)) / (len(words) + LENGTH_PRIOR))
-            yield pd.Series(out, dtype="float64")
+                    bit = xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass"), 42) & (FILTER_BITS - 1)
+                    known[w] = bool(bits[bit >> 3] >> (bit & 7) & 1)
+                counts = Counter(filter(known.__getitem__, words))
+                rows += [(key, w, n / (len(words) + LENGTH_PRIOR)) for w, n in counts.items()]
+            yield pd.DataFrame(rows, columns=["text_key", "word", "share"])
 
-    return ratio(text)
+    keyed = docs.withColumn("text_key", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    shares = keyed.select("text_key", "text").mapInPandas(maybe_toxic, "text_key binary, word string, share double").distinct()
+    ratios = written(shares.join(toxic, "word").groupBy("text_key").agg(F.sum(F.col("share") * F.col("excess")).alias("ratio")), "texts")
+    return keyed.join(ratios, "text_key", "left").drop("text_key").fillna(0.0, ["ratio"])
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
     """``docs`` with the probability (0 to 1) that a reader would label each whole text toxic; NULL counts as empty."""
-    ratio = mean_ratio(docs, model, F.col("text"))
-    return docs.withColumn(column, 1 / (1 + F.exp(-(ratio * model.slope + model.offset))))
+    score = 1 / (1 + F.exp(-(F.col("ratio") * model.slope + model.offset)))
+    return with_mean_ratio(docs, model).withColumn(column, score).drop("ratio")
 
 
 def held_out(doc_id: Column) -> Column:
