@@ -113,6 +113,14 @@ def test_mix_meets_its_targets(docs):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_very_small_sources(spark):
+    rows = [(i, "word " * 5000, "large", "") for i in range(40)] + [(100 + i, "word " * 30, f"small {i}", "") for i in range(30)]
+    pieces, measured = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA))
+    taken = measured.join(pieces.groupBy("row").agg(F.sum("words").alias("taken")), "row", "left").where("source != 'large'").collect()
+    assert len(taken) == 30 and all(r["taken"] == round(r["target"]) == 90 for r in taken)
+    assert pieces.select("slot", "row").distinct().groupBy("slot").count().where("count > 2").count() == 0
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Made-up personal data; the card number is a published test number.
     text = "card 4111111111111111, 4111 1111 1111 1111 on 29.02.2024, 10.0.0.255, ann.b@mail.example.com; +1 (017) 555-7713"

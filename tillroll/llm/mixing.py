@@ -79,8 +79,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repe
     mix is close to the shares.  A source's documents, in hash order, form a
     stream that starts again when it ends; the ``n``-th slot of a source takes
     the ``n``-th block of that stream, until the target is met.  The schedule
-    runs a little longer than the mix, so that uneven spacing leaves no source
-    short.  Documents without words are measured but not taken, NULL is a
+    runs a little longer than the mix, and sources that uneven spacing still
+    leaves short, mostly those of a few words, get their missing slots after
+    it.  Documents without words are measured but not taken, NULL is a
     source of its own, and repeated rows count each.
     """
     spark = docs.sparkSession
@@ -101,8 +102,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repe
     points = points.withColumn("cell", F.shiftright("point", 20)).join(shares, "cell").where(
         (F.col("point") >= F.col("from_point")) & (F.col("point") < F.col("to_point"))
     )
-    ordered = points.select(
-        "slot", "source_key", "source_size", "target", (F.col("slot") * (2**62 // slots)).alias("h"), F.lit(BLOCK_WORDS).alias("words")
+    columns = ["slot", "source_key", "source_size", "target"]
+    owned = points.groupBy("source_key").agg(F.count(F.lit(1)).alias("owned"))
+    lacks = F.ceil(F.col("target") / BLOCK_WORDS) - F.coalesce("owned", F.lit(0))
+    short = targets.where("target > 0").join(owned, "source_key", "left").withColumn("lacks", lacks).where("lacks > 0")
+    end = F.sum("lacks").over(Window.orderBy("source_key")) + slots
+    late = short.withColumn("end", end).withColumn("slot", F.explode(F.sequence(F.col("end") - F.col("lacks"), F.col("end") - 1)))
+    # The missing slots are at most one for each block of the mix and one for each source.
+    step = 2**62 // (2 * slots + targets.count())
+    ordered = points.select(*columns).unionByName(late.select(*columns)).select(
+        *columns, (F.col("slot") * step).alias("h"), F.lit(BLOCK_WORDS).alias("words")
     )
     taken = running_start(ordered, "source_key", "h", "words").withColumn(
         "end", F.least(F.col("start") + F.col("words"), F.round("target").cast("long"))
