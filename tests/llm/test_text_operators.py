@@ -90,6 +90,16 @@ def test_repeated_passages_equal_a_search_for_every_string(docs, alike):
         assert (got[i]["n_removed"], got[i]["n_spans"]) == (gone.sum(), (np.diff(np.r_[0, gone.astype(int)]) == 1).sum())
 
 
+def test_rows_that_share_an_id_are_separate_documents(spark, tmp_path):
+    rng = random.Random(5)
+    a, b, c = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(3))
+    rows = [(2, a), (2, a), (None, b + b), (None, c + "x" + a[:50] + c[:20]), (1, "short"), (3, c)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    got = substrings.documents_without_repeats(spark, str(tmp_path)).collect()
+    found = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in got)
+    assert found == [(0, 371, 0), (0, 600, 300), (1, 5, 0), (2, 300, 0), (2, 300, 300), (3, 300, 300)]
+
+
 def test_suffix_array_is_sorted():
     rng = np.random.default_rng(0)
     for letters in (1, 2, 4, 200):

@@ -276,8 +276,16 @@ def without_repeats(texts: DataFrame, alike: int = ALIKE) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document repeats passages of earlier ones, and a checksum of the rest."""
-    unnamed = F.lit(-(2**63))  # a NULL doc_id comes before all others
-    docs = load(spark, tables_dir, "documents").select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc"), "text")
-    cut = without_repeats(docs)
-    return cut.select(F.nullif("doc", unnamed).alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """How much of every document repeats passages of earlier ones, and a checksum of the rest.
+
+    Documents come in the order of their ids, NULL first.  Rows that share an
+    id are documents of their own, so a repeated row is removed as a copy.
+    """
+    path = f"{new_work_dir(spark, 'documents')}/numbered"
+    order = ("doc_id", F.xxhash64("text"))
+    docs = load(spark, tables_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Over sorted ranges these numbers rise with the order.
+    docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("doc", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    cut = without_repeats(numbered.select("doc", "text")).join(numbered.select("doc", "doc_id"), "doc")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
