@@ -199,6 +199,64 @@ def test_licences(spark):
     assert {i: r["licences"] for i, r in got.items()} == {1: ["MIT"], 2: ["CC-BY-NC-4.0"]}
 
 
+GPL = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+NOTICES = [
+    ("GPL-3.0-or-later", GPL.format(":", ",", 3)),
+    ("GPL-2.0-or-later", GPL.format(";", ";", 2)),
+    ("GPL-3.0-only", "This work is licensed under the\nGNU General Public License, version 3."),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""),
+    ("MIT", "Released under the MIT License."),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0\nInternational License."),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+]
+
+
+def test_every_licence_is_found_plain_and_in_comments(spark):
+    assert {name for name, _ in NOTICES} == {name for name, _ in licences.RULES}
+    rows, expected = [], {}
+    for name, notice in NOTICES:
+        for mark, before, after in (("", "", ""), ("# ", "", "\nimport os"), (" * ", "/*\n", "\n */\nint x;"), ("// ", "", "\n\nint x;")):
+            expected[len(rows)] = [name]
+            rows.append((len(rows), before + "\n".join((mark + line).rstrip() for line in notice.split("\n")) + after))
+    rows += [(1000, "It is not\nlicensed under the MIT License."), (1001, "Not released under the MIT License.")]
+    got = rows_of(licences.with_licences(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["licences"] for i, r in got.items()} == expected
+
+
 def test_top_k_equals_all_products(spark):
     rng = np.random.default_rng(2)
     x = rng.integers(-900, 900, (700, 24)) * rng.integers(1, 5, (700, 1))

@@ -51,10 +51,22 @@ RULES = (
     ("ISC", ("isc-grant",)),
     ("Unlicense", ("unlicense-notice",)),
 )
-#: Every known sentence holds one of these; other texts and sentences need no look-up.
+#: Every known sentence holds one of these; other texts need no search.
 CUE = r"(?i)licen[sc]e|permission|permitted|copyright|public domain"
-#: A sentence ends after a stop before white space, or where a new line starts with a capital or a list mark.
-SENTENCE_END = r"(?<=[.;:])\s+|\s*[\r\n]+\s*(?=[\p{Lu}*#/(0-9-])|[\r\n]\s*[\r\n]"
+#: Between two words of a sentence: punctuation, line breaks and the comment marks of the next line.
+GAP = r"[^\p{L}\p{N}]{1,40}+"
+#: A sentence starts after a stop or an empty line, or with a capital on a new line; comment and list marks may precede it.
+_MARKS = r"[^\p{L}]{0,12}"
+SENTENCE_START = rf"(?:(?<=\A{_MARKS})|(?<=[.;:]\s{_MARKS})|(?<=[\r\n]\s{{0,8}}[\r\n]{_MARKS})|(?<=[\r\n]{_MARKS})(?=\p{{Lu}}))"
+#: It ends with a stop, or with its line unless the next one goes on in lower case.
+SENTENCE_END = r"(?=[^\p{L}\p{N}\r\n]*(?:[.;:]\s|\z|[\r\n]\s*(?:[^\p{Ll}\s]|\z)|[\r\n]\s*[\r\n]))"
+#: The last line of a comment before code; no sentence goes on from one to the other.
+COMMENT_END = r"(?m)^([ \t]*(?:#|//|--|;|%).*)\R(?![ \t]*(?:#|//|--|;|%))"
+_FIRST_LETTERS = "|".join(sorted({s[:3] for s in SENTENCES}))
+KNOWN = (
+    rf"(?<![\p{{L}}\p{{N}}])(?=(?i:{_FIRST_LETTERS})){SENTENCE_START}"
+    rf"(?i:{'|'.join(s.replace(' ', GAP) for s in SENTENCES)})(?![\p{{L}}\p{{N}}]){SENTENCE_END}"
+)
 
 
 def normalised(sentence: Column) -> Column:
@@ -65,8 +77,7 @@ def normalised(sentence: Column) -> Column:
 def licence_sentences(text: Column) -> Column:
     """Identifiers of the known licence sentences of a whole text, in order; NULL without any licence word."""
     known = F.create_map(*map(F.lit, chain.from_iterable(SENTENCES.items())))
-    cued = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(CUE))
-    found = F.transform(cued, lambda s: F.try_element_at(known, F.regexp_replace(normalised(s), r"^[0-9] ", "")))
+    found = F.transform(F.regexp_extract_all(F.regexp_replace(text, COMMENT_END, "$1\n\n"), F.lit(KNOWN), F.lit(0)), lambda s: F.try_element_at(known, normalised(s)))
     return F.when(text.rlike(CUE), F.filter(found, lambda i: i.isNotNull()))
 
 
