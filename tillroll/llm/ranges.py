@@ -1,4 +1,4 @@
-"""Running totals over groups of any size."""
+"""Running totals over groups of any size, and blocks of neighbouring rows."""
 
 from __future__ import annotations
 
@@ -28,3 +28,19 @@ def running_start(rows: DataFrame, group: str, order: str, amount: str, stripes:
         .withColumn("start", F.col("stripe_start") + F.coalesce(F.sum(amount).over(within), F.lit(0)))
         .drop("stripe", "stripe_start")
     )
+
+
+def numbered_blocks(table: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
+    """Number the rows of a written table into blocks of ``size`` neighbours, however it is partitioned; the table and the number of blocks."""
+    place = F.monotonically_increasing_id()
+    numbered = table.withColumn("place", place).withColumn("part", F.shiftright("place", 33))
+    sizes = sorted(map(tuple, numbered.groupBy("part").count().collect()))
+    rows_before, starts = 0, []
+    for part, n in sizes:
+        starts.append((part, rows_before))
+        rows_before += n
+    starts = table.sparkSession.createDataFrame(starts, "part long, rows_before long")
+    row = F.col("rows_before") + F.col("place").bitwiseAND(F.lit(2**33 - 1))
+    # One row per partition of the table.
+    numbered = numbered.join(F.broadcast(starts), "part").withColumn(name, F.floor(row / size).cast("int"))
+    return numbered.drop("place", "part", "rows_before"), -(-rows_before // size)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.ranges import numbered_blocks
 from tillroll.plans.common import load
 from tillroll.session import shared_root
 
@@ -103,8 +104,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     ordered = vectors.select("vec_id", "vector", norm).repartitionByRange(F.desc("norm"), "vec_id").sortWithinPartitions(F.desc("norm"), "vec_id").checkpoint()
     width = max(ordered.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
     rotation = _singular_directions(ordered, width)
-    rows, blocks = _blocks(ordered, "block")
-    asked, query_blocks = _blocks(queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted")).checkpoint(), "query_block")
+    rows, blocks = numbered_blocks(ordered, "block", BLOCK)
+    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted")).checkpoint()
+    asked, query_blocks = numbered_blocks(asked, "query_block", BLOCK)
     if not blocks or not query_blocks:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
@@ -127,28 +129,12 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     return longest.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _blocks(table: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """Number the rows of a written table into blocks of ``BLOCK`` neighbours, however it is partitioned; the table and the number of blocks."""
-    place = F.monotonically_increasing_id()
-    numbered = table.withColumn("place", place).withColumn("part", F.shiftright("place", 33))
-    sizes = sorted(map(tuple, numbered.groupBy("part").count().collect()))
-    rows_before, starts = 0, []
-    for part, n in sizes:
-        starts.append((part, rows_before))
-        rows_before += n
-    starts = table.sparkSession.createDataFrame(starts, "part long, rows_before long")
-    row = F.col("rows_before") + F.col("place").bitwiseAND(F.lit(2**33 - 1))
-    # One row per partition of the table.
-    numbered = numbered.join(F.broadcast(starts), "part").withColumn(name, F.floor(row / BLOCK).cast("int"))
-    return numbered.drop("place", "part", "rows_before"), -(-rows_before // BLOCK)
-
-
-def whole_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """``(vec_id, vector)`` with components ``floor(scale * x)``; vectors that are NULL or hold NULL or non-finite components are left out."""
+def whole_vectors(embeddings: DataFrame, scale: int = 1024, *others: Column) -> DataFrame:
+    """``(vec_id, vector)`` and other columns, with components ``floor(scale * x)``; vectors that are NULL or hold NULL or non-finite components are left out."""
     x = F.col("embedding")
     finite = F.forall(x, lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) != float("inf")), F.lit(False)))
     return embeddings.where(x.isNotNull() & finite & F.col("vec_id").isNotNull()).select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("vector")
+        F.col("vec_id").cast("long").alias("vec_id"), F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("vector"), *others
     )
 
 
