@@ -53,9 +53,9 @@ def test_whole_conversations_are_encoded_once(turns):
     for conv in (99, 7):
         own = [r for r in rows if r["conv_id"] == conv]
         text, ids = "".join(r["formatted"] for r in own), sum((r["ids"] for r in own), [])
-        tokenizer = chat.chat_tokenizer(path)
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.add_special_tokens([chat.START, chat.MIDDLE, chat.END])
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
-        assert Tokenizer.from_file(path).get_vocab_size() == min(tokenizer.token_to_id(c) for c in (chat.START, chat.MIDDLE, chat.END))
         assert all(len(r["ids"]) == len(r["loss"]) for r in own)
     assert chat.format_conversations(turns.limit(0), path).count() == 0
 

@@ -108,7 +108,7 @@ def byte_tokenizer(path: str) -> Tokenizer:
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(visible)))}
     ids = {bytes(map(byte_of.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
-    pieces = [b""] * (max(ids.values()) + 1)
+    pieces = [b""] * (max([*content["model"]["vocab"].values(), *(t["id"] for t in content["added_tokens"])]) + 1)
     for piece, i in ids.items():
         pieces[i] = piece
     encoding = tiktoken.Encoding(path, pat_str=PRE_TOKENS, mergeable_ranks=ids, special_tokens={})

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -12,13 +11,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from tokenizers import Tokenizer, processors
 
-from tillroll.llm.alignment import byte_tokenizer
+from tillroll.llm.alignment import PRE_TOKENS, byte_tokenizer
 
 #: Control strings around a turn: before its role, between role and text, and after the text.
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -38,33 +37,37 @@ def unescape(text: str) -> str:
 
 
 @cache
-def chat_tokenizer(path: str) -> Tokenizer:
-    """A byte-level tokenizer file with the control strings as special tokens, each one id after the file's own."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores belong to other tasks
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)  # offsets count the space before a word
-    tokenizer.add_special_tokens([START, MIDDLE, END])
-    return tokenizer
+def chat_tokenizer(path: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """A byte-level tokenizer file with each control string as one more token, and the bytes of every token."""
+    pieces = byte_tokenizer(path).pieces
+    control = {c: len(pieces) + i for i, c in enumerate((START, MIDDLE, END))}
+    ranks = {piece: i for i, piece in enumerate(pieces) if piece}
+    encoding = tiktoken.Encoding(path + " for chat", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=control)
+    return encoding, pieces + [c.encode() for c in control]
 
 
 def render(turns: list[tuple[str, str]], learn: str = "assistant") -> tuple[str, list[tuple[int, int]]]:
-    """The text of ``(role, text)`` turns, and where the texts of role ``learn`` stand in it."""
+    """The text of ``(role, text)`` turns, and from which to which of its UTF-8 bytes the texts of role ``learn`` stand."""
     out, at, spans = [], 0, []
     for role, text in turns:
         head, body = START + escape(role) + MIDDLE, escape(text)
+        start = at + len(head.encode())
+        end = start + len(body.encode())
         if role == learn:
-            spans.append((at + len(head), at + len(head) + len(body)))
+            spans.append((start, end))
         out += [head, body, END]
-        at += len(head) + len(body) + len(END)
+        at = end + len(END)
     return "".join(out), spans
 
 
-def loss_mask(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
-    """Which tokens lie in one of the spans; both lists are in order, so two binary searches find each span's tokens."""
-    mask = np.zeros(len(offsets), bool)
-    starts, ends = np.array(offsets, np.int64).reshape(-1, 2).T
-    first, last = np.array(spans, np.int64).reshape(-1, 2).T
-    for i, j in zip(np.searchsorted(ends, first, "right"), np.searchsorted(starts, last, "left")):
+def loss_mask(ends: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Which tokens lie in one of the spans, by the byte offset where each token ends.
+
+    Tokens and spans are both in order, so binary searches find each span's
+    first and last token.
+    """
+    mask = np.zeros(len(ends), bool)
+    for i, j in np.searchsorted(ends, np.array(spans, np.int64).reshape(-1, 2), "right"):
         mask[i:j] = True
     return mask
 
@@ -115,15 +118,16 @@ def format_conversations(turns: DataFrame, tokenizer_path: str, learn: str = "as
     order = [F.asc("conv_id"), F.asc_nulls_last("turn"), F.xxhash64("role", "text")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = chat_tokenizer(tokenizer_path), TaskContext.get().partitionId() << 33
+        (encoding, pieces), part = chat_tokenizer(tokenizer_path), TaskContext.get().partitionId() << 33
+        lengths = np.array([len(p) for p in pieces])
         for held in _batched(_parts(batches)):
             rendered = [render(own, learn) for _, own in held]
-            encoded = tokenizer.encode_batch([t for t, _ in rendered], add_special_tokens=False)
+            encoded = [np.array(encoding.encode(t, allowed_special="all")) for t, _ in rendered]
             yield pa.RecordBatch.from_arrays([
                 pa.array([conv_id for conv_id, _ in held], to_arrow_type(id_type)), pa.array(range(part, part + len(held)), pa.int64()),
                 pa.array([len(own) for _, own in held], pa.int32()), pa.array([t for t, _ in rendered], pa.string()),
-                pa.array([e.ids for e in encoded], pa.list_(pa.int32())),
-                pa.array([loss_mask(e.offsets, spans) for e, (_, spans) in zip(encoded, rendered)], pa.list_(pa.bool_())),
+                pa.array(encoded, pa.list_(pa.int32())),
+                pa.array([loss_mask(np.cumsum(lengths[ids]), spans) for ids, (_, spans) in zip(encoded, rendered)], pa.list_(pa.bool_())),
             ], names=["conv_id", "part", "n_turns", "formatted", "ids", "loss"])
             part += len(held)
 
@@ -150,7 +154,7 @@ def conversation_digests(formatted: DataFrame, tokenizer_path: str) -> DataFrame
     id_type = formatted.schema["conv_id"].dataType
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        pieces = byte_tokenizer(tokenizer_path).pieces
+        pieces = byte_tokenizer(tokenizer_path).pieces  # control strings are never learnt
         rows = (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("conv_id", "formatted", "ids", "loss"))))
         for conv_id, parts in groupby(rows, itemgetter(0)):
             turns, learnt = hashlib.sha256(), hashlib.sha256()
