@@ -1,9 +1,12 @@
 import itertools
 import math
+import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators import itemsets
 from tillroll.plans import mining
 
 # Baskets made up for the test; 'x' appears everywhere, 'e' is rare.
@@ -16,23 +19,30 @@ def receipts(spark, baskets):
     return spark.createDataFrame(rows, "purchase array<struct<`Código`:string>>")
 
 
-def brute_itemsets(baskets, fraction):
-    sets = [set(c for c in b if c is not None) for b in baskets if b]
-    sets = [s for s in sets if s]
-    min_count = math.ceil(round(fraction * len(sets), 9))
-    items = sorted(set().union(*sets))
-    out = {}
-    for size in range(1, len(items) + 1):
-        for combo in itertools.combinations(items, size):
-            support = sum(1 for s in sets if set(combo) <= s)
-            if support >= min_count:
-                out[combo] = support
-    return out
+def closed_by_hand(sets, minimum):
+    """Closed sets are the intersections of rows: build all of them, then count."""
+    closed = set()
+    for s in sets:
+        closed |= {s} | {s & c for c in closed}
+    support = {c: sum(c <= s for s in sets) for c in closed if c}
+    return {tuple(sorted(c)): n for c, n in support.items() if n >= minimum}
+
 
+@pytest.mark.parametrize("cells, minimum", [(itemsets.CELLS, 1), (itemsets.CELLS, 2), (60, 2), (20, 4)])
+def test_closed_itemsets_equal_all_intersections(spark, monkeypatch, cells, minimum):
+    monkeypatch.setattr(itemsets, "CELLS", cells)
+    rng = random.Random(minimum)
+    sets = [frozenset(rng.choices("abcdefgh", weights=[9, 7, 5, 4, 3, 2, 1, 1], k=rng.randint(1, 7))) for _ in range(40)]
+    if cells == itemsets.CELLS:
+        sets += [frozenset(map(str, range(30)))] * 2  # a large basket that was sent twice
+    frame = spark.createDataFrame([(sorted(s),) for s in sets], "codes array<string>").repartition(3)
+    got = itemsets.closed_itemsets(frame, minimum).collect()
+    assert {tuple(r["items"]): r["support"] for r in got} == closed_by_hand(sets, minimum)
+    assert len(got) == len({tuple(r["items"]) for r in got}) and all(r["size"] == len(r["items"]) for r in got)
 
-def test_itemsets_match_brute_force(spark):
-    got = {tuple(r["items"]): r["support"] for r in mining.itemsets(receipts(spark, BASKETS), 0.3).collect()}
-    assert got == brute_itemsets(BASKETS, 0.3)
+
+def test_no_baskets_give_no_itemsets(spark):
+    assert itemsets.closed_itemsets(spark.createDataFrame([], "codes array<string>"), 1).count() == 0
 
 
 def test_pair_counts_match_brute_force(spark):
@@ -96,24 +106,18 @@ def test_classifier_held_out_accuracy(spark, data_root, scratch):
     assert all(r["FOOD_TYPE"] in labels and r["IS_FOOD"] == ("No" if r["FOOD_TYPE"] == "Non-food" else "Yes") for r in rows)
 
 
-def test_itemsets_on_table_data_are_sound_and_complete_for_small_sizes(spark, data_root):
-    # sf0.01: at the smallest scale the 0.5 % threshold falls to 2-3 receipts and
-    # repeated large baskets make the exact answer exponential in size.
-    receipts = spark.read.parquet(f"{data_root}/sf0.01/receipts.parquet")
-    sets = [frozenset(c for c in (r["codes"] or [])) for r in mining.code_sets(receipts).collect()]
-    sets = [s for s in sets if s]
-    min_count = math.ceil(round(0.005 * len(sets), 9))
-    got = {tuple(r["items"]): r["support"] for r in mining.itemsets(receipts).collect()}
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_itemsets_of_the_tables_are_closed_and_lose_no_pair(spark, data_root, scale):
+    receipts = spark.read.parquet(f"{data_root}/{scale}/receipts.parquet")
+    sets = [frozenset(r["codes"]) for r in mining.code_sets(receipts).collect() if r["codes"]]
+    minimum = math.ceil(round(0.005 * len(sets), 9))
+    got = {frozenset(r["items"]): r["support"] for r in mining.frequent_itemsets(spark, f"{data_root}/{scale}").collect()}
     for items, support in got.items():
-        assert list(items) == sorted(items) and support >= min_count
-        assert support == sum(1 for s in sets if set(items) <= s)
-    singles = Counter(c for s in sets for c in s)
-    pairs = Counter(p for s in sets for p in itertools.combinations(sorted(s), 2))
-    for c, n in singles.items():
-        assert ((c,) in got) == (n >= min_count)
-    for p, n in pairs.items():
-        assert (p in got) == (n >= min_count)
-
+        holders = [s for s in sets if items <= s]
+        assert support == len(holders) >= minimum and frozenset.intersection(*holders) == items
+    pairs = Counter(frozenset(p) for s in sets for p in itertools.combinations_with_replacement(s, 2))
+    for pair, n in pairs.items():
+        assert n < minimum or frozenset.intersection(*(s for s in sets if pair <= s)) in got
 
 
 def test_entity_sales_add_up(spark, data_root):

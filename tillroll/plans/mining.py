@@ -2,7 +2,7 @@
 
 * :func:`pair_cooccurrence` counts code pairs bought together, after an
   a-priori pass drops every code that cannot reach the minimum support.
-* :func:`itemsets` runs Spark ML's parallel FP-growth.
+* :func:`frequent_itemsets` finds the closed sets of codes bought together.
 * :func:`entity_components` finds connected components of the cnpj/name graph
   by iterated min-label propagation with pointer jumping, one aggregation per
   round, checkpointing each round to cut lineage.
@@ -18,12 +18,12 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, StringIndexer, IndexToString
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.categorize import LOWERED, any_keyword_hits, load_rules, with_lowered
 from tillroll.operators.components import connected_components
+from tillroll.operators.itemsets import closed_itemsets
 from tillroll.plans.common import load
 from tillroll.plans.labelling import description_counts, reviewed_labels
 from tillroll.schemas import NON_FOOD
@@ -104,31 +104,16 @@ GROUP BY 1, 2 HAVING count(*) >= (SELECT th FROM t)
 """
 
 
-def itemsets(receipts: DataFrame, min_fraction: float = 0.005, partitions: int | None = None) -> DataFrame:
-    """Every code set contained in at least ceil(min_fraction x N) code sets (FP-growth).
+def frequent_itemsets(spark: SparkSession, tables_dir: str, min_fraction: float = 0.005) -> DataFrame:
+    """Code sets bought together on at least 0.5 % of receipts, each as large as its support allows.
 
-    N counts rows with a non-empty code set.  The exact integer threshold is
-    computed first and handed to FP-growth as a fraction just below it.
+    The share is of the receipts rows that hold any code, rounded up.  Every
+    subset of a result is as frequent as the most frequent result that
+    contains it.
     """
-    sets = code_sets(receipts).where(F.size("codes") >= 1)
-    n = sets.count()
-    if n == 0:
-        return sets.sparkSession.createDataFrame([], "items array<string>, size int, support bigint")
-    min_count = math.ceil(round(min_fraction * n, 9))
-    fp = FPGrowth(itemsCol="codes", minSupport=(min_count - 0.5) / n, minConfidence=1.0)
-    if partitions:
-        fp = fp.setNumPartitions(partitions)
-    model = fp.fit(sets)
-    return model.freqItemsets.where(F.col("freq") >= min_count).select(
-        F.array_sort("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("bigint").alias("support"),
-    )
-
-
-def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every set of product codes bought together on at least 0.5 % of receipts."""
-    return itemsets(load(spark, tables_dir, "receipts"))
+    sets = code_sets(load(spark, tables_dir, "receipts")).where(F.size("codes") >= 1)
+    minimum = math.ceil(round(min_fraction * sets.count(), 9))
+    return closed_itemsets(sets, max(minimum, 1))
 
 
 def normal_store_name(c):
