@@ -66,6 +66,12 @@ def raw_items(receipts: DataFrame, keep: Sequence[str] = ("access_key",)) -> Dat
     return exploded.select(*keep, "item_no", *lifted)
 
 
+def typed_item_fields(item: str, thousands: str | None = None) -> dict[str, Column]:
+    """The six fields of an item struct by silver name: amounts as numbers, the rest as printed."""
+    fields = {name: F.col(item).getField(field) for field, name in ITEM_TO_SILVER.items()}
+    return {name: parse_decimal_comma(v, thousands) if name in AMOUNT_COLUMNS else v for name, v in fields.items()}
+
+
 def flatten_receipts(
     receipts: DataFrame, thousands: str | None = None, extra: Sequence[str] = ()
 ) -> DataFrame:
@@ -81,12 +87,7 @@ def flatten_receipts(
         parse_day_first_timestamp("purchase_date").alias("PURCHASED_AT"),
         F.explode("purchase").alias("item"),
     )
-    item_cols = {}
-    for field, name in ITEM_TO_SILVER.items():
-        value = F.col("item").getField(field)
-        if name in AMOUNT_COLUMNS:
-            value = parse_decimal_comma(value, thousands)
-        item_cols[name] = value.alias(name)
+    item_cols = {name: value.alias(name) for name, value in typed_item_fields("item", thousands).items()}
     rest = {"STORE": F.col("STORE"), "PURCHASED_AT": F.col("PURCHASED_AT")}
     return typed.select(
         *extra, *[item_cols.get(c, rest.get(c)) for c in SILVER_COLUMNS]
