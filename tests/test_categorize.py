@@ -49,11 +49,14 @@ def test_row_count_preserved_and_columns_appended(spark):
     assert out.columns == ["DS_ITEM", "VL_TOTAL", "IS_FOOD", "FOOD_TYPE"]
 
 
-def test_labelling_plans_have_no_python_and_no_shuffle(spark):
-    items = spark.createDataFrame([("LEUME",), ("OVOS",), (None,)], "DS_ITEM string")
-    out = categorize(items, rules_df(spark))
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "hashpartitioning" not in plan
+def test_any_number_of_rules_labels_each_description(spark):
+    rules = [(i % 9, f"label {i % 9}", "Yes", f"{i:x}z") for i in range(3_000)]
+    texts = [f"{i:X}Z" for i in range(0, 6_000, 7)] + ["", None]
+    items = spark.createDataFrame([(t, "kept") for t in texts], "DS_ITEM string, text string")
+    table = spark.createDataFrame(rules, "priority int, label string, is_food string, keyword string")
+    got = categorize(items, table).collect()
+    first = {t: min((p, label) for p, label, _, k in [*rules, (9, "Non-food", "", "")] if k in (t or "").lower())[1] for t in texts}
+    assert {r["DS_ITEM"]: r["FOOD_TYPE"] for r in got} == first and len(got) == len(texts)
 
 
 def test_shadowed_keyword_never_decides(spark):

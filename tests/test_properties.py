@@ -61,13 +61,13 @@ def python_label(desc):
 
 description = st.one_of(
     st.none(),
-    st.lists(st.sampled_from(["TURMO", "LEUME", "GUB", "ATINA", "RUD", "AME", "NOPÃ", "NOPA", "IVA", " ", "x"]),
+    st.lists(st.sampled_from(["TOMATE", "LEITE", "GEL", "ATINA", "SAL", "AME", "MAÇÃ", "MACA", "UVA", " ", "x"]),
              max_size=5).map("".join),
 )
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(description, min_size=1, max_size=40))
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(description, min_size=100, max_size=300))
 def test_labels_match_python(spark, descriptions):
     rules = spark.createDataFrame(RULES, "priority int, label string, is_food string, keyword string")
     rows = spark.createDataFrame([(i, d) for i, d in enumerate(descriptions)], "id int, DS_ITEM string")

@@ -42,15 +42,6 @@ def contains_ignore_case(text: Column | str, term: Column | str, mode: str = "li
     return F.coalesce(hit & text_c.isNotNull() & term_c.isNotNull(), F.lit(False))
 
 
-def contains_literal_term(text: Column | str, term: str, mode: str = "like") -> Column:
-    """Like :func:`contains_ignore_case` for a term known on the driver.
-
-    The pattern is a constant, so Catalyst folds it and turns LIKE patterns
-    without inner wildcards into a plain ``Contains``.
-    """
-    return contains_ignore_case(text, F.lit(term), mode)
-
-
 def sql_string_literal(value: str) -> str:
     """Quote a Python string as a SQL string literal (single quotes doubled)."""
     return "'" + value.replace("'", "''") + "'"

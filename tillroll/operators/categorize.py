@@ -5,17 +5,14 @@ lower-cased (no accent folding, no Unicode normalisation) and tested for each
 keyword as a literal substring; the hit with the smallest priority decides.
 A NULL description or no hit gives ``('No', 'Non-food')``.
 
-The rule table is small, curated data.  It is read once on the driver behind a
-row-count check and compiled into one native ``CASE WHEN`` over ``contains``
-tests, so labelling is a narrow, codegen'd projection with no shuffle and no
-Python in the executors.  Because descriptions repeat heavily, :func:`categorize`
-by default evaluates that expression once per distinct description and
-broadcasts the resulting label table back, when it has at most
-``MAX_LOOKUP_DESCRIPTIONS`` rows; otherwise every row is labelled inline.
-Rule tables above the inline bound use an exact join plan instead
-(:func:`label_descriptions_by_join`): distinct descriptions are cut into the
-substrings whose lengths occur among the keywords and equi-joined with the
-keywords.
+Descriptions repeat heavily, so :func:`categorize` labels each distinct one
+once and joins the labels back to the rows.  Which keywords stand in which
+descriptions is found through shared three-letter pieces
+(:mod:`tillroll.operators.containment`), for any number of rules.
+
+Streams, and reports that already hold one row per description, use
+:func:`label_struct` instead: the rule table, read once on the driver behind a
+row-count check, becomes one native ``CASE WHEN`` over ``contains`` tests.
 """
 
 from __future__ import annotations
@@ -25,7 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.containment import texts_with_terms
 from tillroll.schemas import NON_FOOD
+from tillroll.session import written
 
 # Largest rule table compiled into an inline expression.
 MAX_INLINE_RULES = 2000
@@ -134,13 +133,33 @@ def label_struct(description: Column | str, rules: RuleSet, lowered: Column | No
     return F.when(desc.isNull(), default).otherwise(expr.otherwise(default))
 
 
+def label_descriptions(descriptions: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(description, IS_FOOD, FOOD_TYPE, rule_priority)`` for every distinct description that a rule hits."""
+    described = descriptions.select("description", F.lower("description").alias("text"))
+    hits = texts_with_terms(described, rules.select(F.col("keyword").alias("term")), F.contains("text", "term"))
+    first = F.min(F.struct("priority", "label", "is_food")).alias("rule")
+    labels = hits.join(rules.withColumnRenamed("keyword", "term"), "term").groupBy("text").agg(first)
+    return described.join(labels, "text").select(
+        "description", F.col("rule.is_food").alias("IS_FOOD"), F.col("rule.label").alias("FOOD_TYPE"), F.col("rule.priority").alias("rule_priority")
+    )
+
+
 def categorize(df: DataFrame, rules: RuleSet | DataFrame, description_col: str = "DS_ITEM", keep_priority: bool = False) -> DataFrame:
     """Append ``IS_FOOD`` and ``FOOD_TYPE`` to every row (row count preserved).
 
-    Every row is labelled by the inline expression, at any size and in
-    streams alike; nothing is shuffled.  Reports that need labels per
-    description collapse the rows first.
+    With a rule table, each distinct description is labelled once, at any
+    size, and Spark joins the labels back; ``df`` is read twice.  With a
+    loaded :class:`RuleSet`, or on a stream, the rows are labelled where they
+    are, which suits rows that have been collapsed to one per description.
     """
+    kept = ["IS_FOOD", "FOOD_TYPE", *(["rule_priority"] if keep_priority else [])]
+    if isinstance(rules, DataFrame) and not df.isStreaming:
+        descriptions = written(df.select(F.col(description_col).alias("description")).where("description IS NOT NULL").distinct(), "descriptions")
+        labels = written(label_descriptions(descriptions, rules), "labels").withColumnRenamed("description", "_description")
+        others = [c for c in df.columns if c not in kept]
+        joined = df.select(*others).join(labels, F.col(description_col) == F.col("_description"), "left")
+        default = {"IS_FOOD": "No", "FOOD_TYPE": NON_FOOD}
+        return joined.select(*others, *(F.coalesce(c, F.lit(default[c])).alias(c) if c in default else F.col(c) for c in kept))
     rs = rules if isinstance(rules, RuleSet) else load_rules(rules)
     labelled = with_lowered(df, description_col).withColumn(
         "_label", label_struct(description_col, rs, F.col(LOWERED))

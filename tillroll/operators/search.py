@@ -6,83 +6,48 @@ Three result shapes, which differ only when a row matches several pairs:
 * :func:`search_per_pair`: the same rows without the pair columns.
 * :func:`filter_any_pair`: each matching row once.
 
-Saved search pairs are a small, user-curated table.  Up to
-``MAX_INLINE_PAIRS`` pairs are read on the driver (behind a count check) and
-compiled into constant predicates, so the search is a narrow projection over
-the purchases: no shuffle, no join, and each LIKE pattern compiled once.
-A larger pair table is refused: saved pairs are curated, so it is a mistake.
+Purchases repeat few descriptions and store names, so the terms are looked up
+in the distinct ones (:mod:`tillroll.operators.containment`) and the matches
+joined back to the rows.  The plan is the same for any number of pairs.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.matching import contains_literal_term, like_fragment_pattern
-
-MAX_INLINE_PAIRS = 1000
-
-
-@dataclass(frozen=True)
-class Pair:
-    term_id: int | None
-    item: str | None
-    loja: str | None
-
-
-class PairTableTooLarge(ValueError):
-    """The pair table has more pairs than can be compiled inline."""
+from tillroll.functions.matching import like_fragment_pattern
+from tillroll.operators.containment import texts_with_terms
+from tillroll.session import written
 
 
-def load_pairs(pairs: DataFrame, max_pairs: int = MAX_INLINE_PAIRS) -> list[Pair]:
-    """Pairs as driver-side constants, refusing tables above ``max_pairs``."""
-    cols = pairs.columns
-    sel = [F.col("term_id") if "term_id" in cols else F.lit(None).cast("bigint").alias("term_id"),
-           F.col("item"), F.col("loja")]
-    rows = pairs.select(*sel).limit(max_pairs + 1).collect()
-    if len(rows) > max_pairs:
-        raise PairTableTooLarge(f"pair table has more than {max_pairs} pairs; it is a curated table, so check what was loaded")
-    return [Pair(r["term_id"], r["item"], r["loja"]) for r in rows]
-
-
-LOWER_TEXT, LOWER_STORE = "_ds_lc", "_st_lc"
-
-
-def _term_test(lowered: Column, term: str, mode: str) -> Column:
-    """Constant-pattern test on an already lower-cased, non-NULL column."""
-    if mode == "like":
-        return F.like(lowered, like_fragment_pattern(F.lit(term)))
+def _found(texts: DataFrame, text: str, pairs: DataFrame, term: str, mode: str) -> DataFrame:
+    """``(text, term)`` for every lower-cased text and term of two columns that match."""
+    texts, terms = texts.select(F.col(text).alias("text")), pairs.select(F.col(term).alias("term"))
     if mode == "literal":
-        return F.instr(lowered, F.lower(F.lit(term))) > 0
-    raise ValueError(f"unknown mode {mode!r}")
-
-
-def pair_condition(p: Pair, mode: str = "like", text_col: str = "DS_ITEM",
-                   store_col: str = "STORE", prelowered: bool = False) -> Column | None:
-    """Constant predicate for one pair; None when a term is NULL (never matches).
-
-    With ``prelowered`` the test reads the lower-cased copies added by
-    :func:`with_lowered_terms`, so each row is lower-cased once, not once per pair.
-    """
-    if p.item is None or p.loja is None:
-        return None
-    if not prelowered:
-        return contains_literal_term(text_col, p.item, mode) & contains_literal_term(
-            store_col, p.loja, mode
-        )
-    present = F.col(text_col).isNotNull() & F.col(store_col).isNotNull()
-    return present & _term_test(F.col(LOWER_TEXT), p.item, mode) & _term_test(
-        F.col(LOWER_STORE), p.loja, mode
+        found = texts_with_terms(texts, terms, F.contains("text", "term"))
+    elif mode == "like":
+        # Of a term with wildcards, a text surely holds the longest run between them.
+        longest = F.aggregate(F.split("term", "[%_]"), F.lit(""), lambda a, b: F.when(F.length(b) > F.length(a), b).otherwise(a))
+        like = F.like(F.col("text"), like_fragment_pattern(F.col("term")))
+        found = texts_with_terms(texts, terms, F.when(F.col("term").rlike("[%_]"), like).otherwise(F.contains("text", "term")), longest)
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
+    return found.withColumnsRenamed({"text": text, "term": term})
+
+
+def pair_matches(items: DataFrame, pairs: DataFrame, mode: str, text_col: str, store_col: str) -> DataFrame:
+    """``(text_col, store_col, term_id, item, loja)`` for every distinct description and store, and each pair they match."""
+    texts = items.select(text_col, store_col).dropna().distinct()
+    texts = written(texts.withColumns({"_text": F.lower(text_col), "_store": F.lower(store_col)}), "searched_texts")
+    pairs = _pairs_df(pairs).dropna(subset=["item", "loja"]).withColumns({"_item": F.lower("item"), "_loja": F.lower("loja")})
+    in_text, in_store = _found(texts, "_text", pairs, "_item", mode), _found(texts, "_store", pairs, "_loja", mode)
+    return texts.join(in_text, "_text").join(pairs, "_item").join(in_store, ["_store", "_loja"]).select(
+        text_col, store_col, "term_id", "item", "loja"
     )
 
 
-def with_lowered_terms(items: DataFrame, text_col: str = "DS_ITEM", store_col: str = "STORE") -> DataFrame:
-    return items.withColumns({LOWER_TEXT: F.lower(text_col), LOWER_STORE: F.lower(store_col)})
-
-
-def _pairs_df(spark: SparkSession, pairs: DataFrame) -> DataFrame:
+def _pairs_df(pairs: DataFrame) -> DataFrame:
     if "term_id" in pairs.columns:
         return pairs.select("term_id", "item", "loja")
     return pairs.select(F.lit(None).cast("bigint").alias("term_id"), "item", "loja")
@@ -95,39 +60,12 @@ def pattern_join(
     text_col: str = "DS_ITEM",
     store_col: str = "STORE",
 ) -> DataFrame:
-    """One row per (item row, matching pair): item columns + term_id, item, loja."""
-    base_cols = items.columns
-    loaded = load_pairs(pairs)
-    entries = []
-    for pr in loaded:
-        cond = pair_condition(pr, mode, text_col, store_col, prelowered=True)
-        if cond is None:
-            continue
-        entries.append(
-            F.when(
-                cond,
-                F.struct(
-                    F.lit(pr.term_id).cast("bigint").alias("term_id"),
-                    F.lit(pr.item).cast("string").alias("item"),
-                    F.lit(pr.loja).cast("string").alias("loja"),
-                ),
-            )
-        )
-    if not entries:
-        return items.select(
-            *base_cols,
-            F.lit(None).cast("bigint").alias("term_id"),
-            F.lit(None).cast("string").alias("item"),
-            F.lit(None).cast("string").alias("loja"),
-        ).limit(0)
-    lowered = with_lowered_terms(items, text_col, store_col)
-    matched = lowered.select(*base_cols, F.explode(F.array_compact(F.array(*entries))).alias("_pair"))
-    return matched.select(
-        *base_cols,
-        F.col("_pair.term_id").alias("term_id"),
-        F.col("_pair.item").alias("item"),
-        F.col("_pair.loja").alias("loja"),
-    )
+    """One row per (item row, matching pair): item columns + term_id, item, loja.
+
+    ``items`` is read twice, first only its two searched columns.
+    """
+    matches = written(pair_matches(items, pairs, mode, text_col, store_col), "pair_matches")
+    return items.join(matches, [text_col, store_col]).select(*items.columns, "term_id", "item", "loja")
 
 
 def search_per_pair(items: DataFrame, pairs: DataFrame, mode: str = "like") -> DataFrame:
@@ -143,15 +81,8 @@ def filter_any_pair(
     store_col: str = "STORE",
 ) -> DataFrame:
     """Rows matching at least one pair, each once (repeated rows stay repeated)."""
-    loaded = load_pairs(pairs)
-    conds = [c for c in (pair_condition(pr, mode, text_col, store_col, prelowered=True) for pr in loaded)
-             if c is not None]
-    if not conds:
-        return items.limit(0)
-    any_hit = conds[0]
-    for c in conds[1:]:
-        any_hit = any_hit | c
-    return with_lowered_terms(items, text_col, store_col).filter(any_hit).select(*items.columns)
+    matches = pair_matches(items, pairs, mode, text_col, store_col).select(text_col, store_col).distinct()
+    return items.join(written(matches, "pair_matches"), [text_col, store_col], "left_semi").select(*items.columns)
 
 
 def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> DataFrame:
@@ -161,40 +92,14 @@ def sql_over_views(spark: SparkSession, views: dict[str, DataFrame], sql: str) -
     return spark.sql(sql)
 
 
-# Pair search as SQL text over the views ``purchases`` and ``search_pairs``.
-# Both sides are lower-cased once in the CTEs.  A term without '%' or '_' is
-# a plain substring test (no pattern to compile per row); other terms use
-# LIKE with the escape character (backslash) doubled, so that only '%' and
-# '_' act as wildcards.
-PAIR_SEARCH_SQL = r"""
-WITH s AS (
-  SELECT *, lower(DS_ITEM) AS _ds, lower(STORE) AS _st
-  FROM purchases
-  WHERE DS_ITEM IS NOT NULL AND STORE IS NOT NULL
-), p AS (
-  SELECT term_id, item, loja, lower(item) AS _il, lower(loja) AS _ll,
-         item RLIKE '[%_]' AS _iw, loja RLIKE '[%_]' AS _lw,
-         concat('%', replace(lower(item), '\\', '\\\\'), '%') AS _ip,
-         concat('%', replace(lower(loja), '\\', '\\\\'), '%') AS _lp
-  FROM search_pairs
-  WHERE item IS NOT NULL AND loja IS NOT NULL
-)
-SELECT /*+ BROADCAST(p) */ s.CD_ITEM, s.DS_ITEM, s.QTDE, s.UN, s.VL_UNIT, s.VL_TOTAL, s.STORE,
-       s.PURCHASED_AT, p.term_id, p.item, p.loja
-FROM s JOIN p
-  ON (CASE WHEN p._iw THEN s._ds LIKE p._ip ELSE contains(s._ds, p._il) END)
- AND (CASE WHEN p._lw THEN s._st LIKE p._lp ELSE contains(s._st, p._ll) END)
+# Pair search as SQL text: ``matches`` says which pairs each description and store match.
+PAIR_SEARCH_SQL = """
+SELECT s.CD_ITEM, s.DS_ITEM, s.QTDE, s.UN, s.VL_UNIT, s.VL_TOTAL, s.STORE, s.PURCHASED_AT, m.term_id, m.item, m.loja
+FROM purchases s JOIN matches m ON s.DS_ITEM = m.DS_ITEM AND s.STORE = m.STORE
 """
 
 
 def pair_search_sql(spark: SparkSession, purchases: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Pair search answered from SQL text over named views.
-
-    The pair view is broadcast after its row count is checked (see :func:`load_pairs`).
-    """
-    load_pairs(pairs)
-    return sql_over_views(
-        spark,
-        {"purchases": purchases, "search_pairs": _pairs_df(spark, pairs)},
-        PAIR_SEARCH_SQL,
-    )
+    """Pair search answered from SQL text over named views."""
+    matches = written(pair_matches(purchases, pairs, "like", "DS_ITEM", "STORE"), "pair_matches")
+    return sql_over_views(spark, {"purchases": purchases, "matches": matches}, PAIR_SEARCH_SQL)

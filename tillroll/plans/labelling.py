@@ -22,6 +22,7 @@ from tillroll.operators.categorize import (
     label_struct,
     load_rules,
 )
+from tillroll.operators.containment import texts_with_terms
 from tillroll.plans.common import load
 from tillroll.session import new_work_dir, shared_root
 from tillroll.schemas import NON_FOOD
@@ -50,8 +51,7 @@ def _silver_and_rules(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 
 def categorize_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every silver purchase with IS_FOOD and FOOD_TYPE appended."""
-    silver, rules = _silver_and_rules(spark, tables_dir)
-    return categorize(silver, rules)
+    return categorize(load(spark, tables_dir, "silver_purchases"), load(spark, tables_dir, "category_rules"))
 
 
 CATEGORIZE_ITEMS_SQL = f"""
@@ -320,7 +320,7 @@ def unmatched_log(labelled: DataFrame) -> DataFrame:
 
 def unmatched_item_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the log of purchase descriptions that got no food category, for human review, and read it back."""
-    silver, rules = _silver_and_rules(spark, tables_dir)
+    silver, rules = load(spark, tables_dir, "silver_purchases"), load(spark, tables_dir, "category_rules")
     path = f"{new_work_dir(spark, 'unmatched_log')}/descriptions"
     unmatched_log(categorize(silver.select("DS_ITEM"), rules)).write.parquet(path)
     return spark.read.parquet(path)
@@ -536,6 +536,60 @@ WHERE support >= 20 AND top / support >= 0.9
 """
 
 
+def suggestion_impact(silver: DataFrame, suggestions: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per suggested keyword and present category: the lines that would change category if the keyword alone joined the rules.
+
+    ``suggestions`` holds ``(token, label)``; a keyword takes the smallest
+    priority that its label has among the rules.  All keywords are tried at
+    once: each distinct description is labelled once as things stand, and
+    moves to every suggested keyword in it that would win over that label.
+    """
+    per_desc = description_counts(silver.select("DS_ITEM", "VL_TOTAL")).where(F.col("DS_ITEM").isNotNull())
+    labelled = categorize(per_desc, rules, keep_priority=True).withColumn("text", F.lower("DS_ITEM"))
+    priorities = rules.groupBy("label").agg(F.min("priority").alias("new_priority"))
+    tried = suggestions.select(F.col("token").alias("term"), "label").join(priorities, "label")
+    hits = texts_with_terms(labelled, tried, F.contains("text", "term")).join(tried, "term")
+    moves = labelled.join(hits, "text").where(
+        (F.col("rule_priority").isNull() | (F.col("new_priority") < F.col("rule_priority"))) & (F.col("label") != F.col("FOOD_TYPE"))
+    )
+    return moves.groupBy(F.col("term").alias("keyword"), F.col("FOOD_TYPE").alias("old_food_type"), F.col("label").alias("new_food_type")).agg(
+        F.sum("line_count").alias("line_count"), F.count(F.lit(1)).alias("descriptions"), F.sum("total_value").alias("total_value")
+    )
+
+
+def keyword_suggestion_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each keyword suggested from reviews would change in silver, before anyone accepts it."""
+    rules = load(spark, tables_dir, "category_rules")
+    return suggestion_impact(load(spark, tables_dir, "silver_purchases"), keyword_suggestions_from_reviews(spark, tables_dir), rules)
+
+
+# Cross-check SQL: labels every description again for each suggested keyword.
+KEYWORD_SUGGESTION_IMPACT_SQL = rf"""
+WITH suggested AS ({KEYWORD_SUGGESTIONS_FROM_REVIEWS_SQL}),
+rules AS (SELECT DISTINCT priority, label, keyword FROM category_rules),
+d AS (
+  SELECT DS_ITEM, count(*) AS n, sum(VL_TOTAL) AS v FROM silver_purchases WHERE DS_ITEM IS NOT NULL GROUP BY 1
+),
+tried AS (
+  SELECT s.token, s.label AS new_label, r.priority, r.label, r.keyword FROM suggested s, rules r
+  UNION ALL
+  SELECT s.token, s.label, (SELECT min(priority) FROM rules r WHERE r.label = s.label), s.label, s.token FROM suggested s
+),
+before AS (
+  SELECT d.DS_ITEM, coalesce(arg_min(r.label, r.priority), 'Non-food') AS label
+  FROM d LEFT JOIN rules r ON contains(lower(d.DS_ITEM), r.keyword) GROUP BY 1
+),
+after AS (
+  SELECT t.token, t.new_label, d.DS_ITEM, arg_min(t.label, t.priority) AS label
+  FROM d JOIN tried t ON contains(lower(d.DS_ITEM), t.keyword) GROUP BY 1, 2, 3
+)
+SELECT a.token AS keyword, b.label AS old_food_type, a.new_label AS new_food_type,
+       sum(d.n)::BIGINT AS line_count, count(*) AS descriptions, sum(d.v) AS total_value
+FROM after a JOIN before b USING (DS_ITEM) JOIN d USING (DS_ITEM)
+WHERE a.label <> b.label GROUP BY 1, 2, 3
+"""
+
+
 def top_unmatched(silver: DataFrame, rules: RuleSet, report_share: float = 0.001,
                   floor_share: float = 0.0005) -> DataFrame:
     """Unmatched descriptions with at least ``report_share`` of all lines, in one pass with bounded memory.
@@ -587,8 +641,7 @@ ROW_COUNT_SQL = "SELECT count(*) AS rows FROM silver_purchases"
 
 def filter_non_food(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled silver lines flagged No / Non-food (NULL, vetoed or unmatched), all columns kept."""
-    silver, rules = _silver_and_rules(spark, tables_dir)
-    labelled = categorize(silver, rules)
+    labelled = categorize(load(spark, tables_dir, "silver_purchases"), load(spark, tables_dir, "category_rules"))
     return labelled.where((F.col("IS_FOOD") == "No") & (F.col("FOOD_TYPE") == NON_FOOD))
 
 

@@ -25,13 +25,13 @@ GOLD_COLUMNS = ["DESCRIPTION", "IS_FOOD", "FOOD_TYPE"]
 GOLD_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in GOLD_COLUMNS])
 
 
-def gold_rows(silver: DataFrame, rules: RuleSet) -> DataFrame:
+def gold_rows(silver: DataFrame, rules: RuleSet | DataFrame) -> DataFrame:
     """Three-column gold rows: English-named description with its label."""
     labelled = categorize(silver.select("DS_ITEM"), rules)
     return to_english_names(labelled).select(*GOLD_COLUMNS)
 
 
-def publish_gold(spark: SparkSession, silver: DataFrame, rules: RuleSet, out_dir: str) -> DataFrame:
+def publish_gold(spark: SparkSession, silver: DataFrame, rules: RuleSet | DataFrame, out_dir: str) -> DataFrame:
     """Label silver, write gold as CSV (lossless options) and Parquet, plus the unmatched report.
 
     Gold is materialised once as Parquet; the CSV copy and the unmatched
@@ -49,7 +49,7 @@ def publish_gold(spark: SparkSession, silver: DataFrame, rules: RuleSet, out_dir
 def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label every silver purchase and publish the gold table (CSV, Parquet, report)."""
     silver = load(spark, tables_dir, "silver_purchases")
-    rules = load_rules(load(spark, tables_dir, "category_rules"))
+    rules = load(spark, tables_dir, "category_rules")
     out = new_work_dir(spark, "gold")
     publish_gold(spark, silver, rules, out)
     return files.read_csv(spark, f"{out}/gold_csv", GOLD_SCHEMA)
@@ -61,7 +61,7 @@ SELECT DS_ITEM AS DESCRIPTION, IS_FOOD, FOOD_TYPE FROM labelled
 """
 
 
-def receipts_gold(receipts: DataFrame, rules: RuleSet) -> DataFrame:
+def receipts_gold(receipts: DataFrame, rules: RuleSet | DataFrame) -> DataFrame:
     """Bronze receipts to labelled gold rows with English column names."""
     return to_english_names(categorize(flatten_receipts(receipts), rules))
 
@@ -69,7 +69,7 @@ def receipts_gold(receipts: DataFrame, rules: RuleSet) -> DataFrame:
 def receipts_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten, type and label bronze receipts in one job; write gold and the report."""
     receipts = load(spark, tables_dir, "receipts")
-    rules = load_rules(load(spark, tables_dir, "category_rules"))
+    rules = load(spark, tables_dir, "category_rules")
     out = new_work_dir(spark, "receipts_gold")
     gold = receipts_gold(receipts, rules)
     files.write_parquet(gold, f"{out}/gold")
@@ -140,7 +140,7 @@ def silver_append_batch(spark: SparkSession, tables_dir: str, schema: str = "dev
     return append_batch(spark, receipts, name, "purchases")
 
 
-def refresh_gold(spark: SparkSession, gold_path: str, batch_id: str, rows: DataFrame, rules: RuleSet) -> bool:
+def refresh_gold(spark: SparkSession, gold_path: str, batch_id: str, rows: DataFrame, rules: RuleSet | DataFrame) -> bool:
     """Label one batch and append it to gold unless that batch is already recorded.
 
     Each batch is written to its own folder ``batch=<id>`` (a retried batch

@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -45,6 +45,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def written(table: DataFrame, name: str) -> DataFrame:
+    """The table as written to a work folder and read back: computed once, of known size, safe from lost executors."""
+    path = f"{new_work_dir(table.sparkSession, name)}/table"
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
