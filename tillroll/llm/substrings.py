@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.common import load
-from tillroll.session import new_work_dir
+from tillroll.session import delete_own, free_finished_shuffles, new_work_dir
 
 LENGTH = 100
 GRAM = 40
@@ -26,6 +26,9 @@ GRAM = 40
 PIECE = 1 << 21
 #: Bytes of surroundings in one suffix array; an anchor's surroundings stay together.
 ARRAY_BYTES = 1 << 20
+#: Most bits of the filter that keeps unrepeated anchors from being written (a power of two).
+#: When it fills up, more of them are; a join then removes them.
+FILTER_BITS = 1 << 28
 #: Most different surroundings of one anchor that meet in a suffix array; those of more common anchors are compared string by string.
 ALIKE = 10_000
 
@@ -138,13 +141,36 @@ def earlier_strings(rows: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _anchor_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Anchors of each batch and how often they occur there, at most twice."""
+    for batch in batches:
+        found = [anchors(text.encode("utf-8", "surrogatepass"))[0] for text in batch["text"]]
+        if found:
+            anchor, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pd.DataFrame({"anchor": anchor, "n": np.minimum(n, 2).astype(np.int8)})
+
+
+def _hash_filter(hashes: DataFrame) -> np.ndarray:
+    """A bit for every whole number in the one column of ``hashes``; at most ``FILTER_BITS``, 32 MB."""
+    bits = min(FILTER_BITS, 1 << max(20, (hashes.count() * 16).bit_length()))
+    bit = F.col(hashes.columns[0]).bitwiseAND(F.lit(bits - 1)).alias("bit")
+    cells = hashes.select(bit).groupBy(F.shiftright("bit", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits")).toArrow()
+    out = np.zeros(bits // 64, np.int64)
+    out[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return out
+
+
+def _anchor_rows(batches: Iterator[pd.DataFrame], wanted: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Full rows of the anchors that ``wanted`` has a bit for."""
     digest = xxhash.xxh3_64_intdigest
     for batch in batches:
         docs, found, around = [], [], []
         for doc, text in zip(batch["doc"], batch["text"]):
             data = text.encode("utf-8", "surrogatepass")
             h, first, count = anchors(data)
+            bit = h & (len(wanted) * 64 - 1)
+            some = (wanted[bit >> 6] >> (bit & 63) & 1).astype(bool)
+            h, first, count = h[some], first[some], count[some]
             around += [digest(data[a:b]) >> 1 for a, b in zip(first.tolist(), (first + count + LENGTH - 1).tolist())]
             found.append((h, first, count))
             docs.append(np.full(len(h), doc))
@@ -220,10 +246,17 @@ def repeated_runs(texts: DataFrame, alike: int = ALIKE) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    found = written(texts.mapInPandas(_anchor_rows, "anchor long, around long, doc long, first long, count int"), "anchors")
+    free_finished_shuffles(spark)
     times = F.count(F.lit(1)).alias("n")
-    repeated = written(found.groupBy("anchor").agg(times).where("n > 1").select("anchor"), "repeated_anchors")
+    # Most anchors occur once: their numbers alone are counted, and only the others are written with their places.
+    counts = texts.select("text").mapInPandas(_anchor_counts, "anchor long, n byte").groupBy("anchor").agg(F.sum("n").alias("n"))
+    repeated = written(counts.where("n > 1").select("anchor"), "repeated_anchors")
+    shared = spark.sparkContext.broadcast(_hash_filter(repeated))
+    found = written(
+        texts.mapInPandas(lambda batches: _anchor_rows(batches, shared.value), "anchor long, around long, doc long, first long, count int"), "anchors"
+    )
     found = written(found.join(repeated, "anchor"), "repeated")
+    delete_own(spark, f"{folder}/anchors")
     firsts = written(_firsts(found, "anchor", "around"), "firsts")
     copies = _later(found, firsts, "anchor", "around")
 
@@ -287,5 +320,7 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     # Over sorted ranges these numbers rise with the order.
     docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("doc", F.monotonically_increasing_id()).write.parquet(path)
     numbered = spark.read.parquet(path)
-    cut = without_repeats(numbered.select("doc", "text")).join(numbered.select("doc", "doc_id"), "doc")
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    cut = without_repeats(numbered.select("doc", "text"))
+    # Checksums are taken before the join, which then moves no text.
+    cut = cut.select("doc", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.join(numbered.select("doc", "doc_id"), "doc").select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
