@@ -52,6 +52,19 @@ def written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Delete the shuffle files of each query as it ends, not when the session does; a setting made by the user stays."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if spark.sparkContext.getConf().get(key) is None:
+        spark.conf.set(key, "true")
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a work table that this run has written and nothing will read again."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
