@@ -300,3 +300,31 @@ def test_toxicity_keeps_rare_expressions_beside_common_ones(spark, monkeypatch,
     assert got.columns == ["doc_id", "text", "toxicity"]
     score = {i: r["toxicity"] for i, r in rows_of(got).items()}
     assert len(score) == 5 and score[1] == score[2] > 0.7 and max(score[3], score[4], score[5]) < 0.3
+
+
+def test_whole_documents_keep_every_source_near_its_target(spark):
+    # Made-up sources: one long document beside many short ones, one of a single word, one without words.
+    rng = random.Random(8)
+    rows = [(0, "long " * 3_000, "a", 0)] + [(i, "word " * rng.randint(1, 60), "b", 0) for i in range(1, 60)]
+    rows += [(i, "word " * rng.randint(1, 60), "c", 0) for i in range(60, 120)] + [(200, "one", "d", 0), (201, " ", "e", 0), (202, None, None, 0)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, text_hash int").repartition(4)
+    mixed = mixing.mix_documents(frame)
+    assert mixed.columns == frame.columns
+    words = {r["source"]: r["n"] for r in mixed.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()}
+    _, measured = mixing.mix_sources(frame)
+    target = {r["source"]: r["target"] for r in measured.select("source", "target").distinct().collect()}
+    assert set(words) == {"a", "b", "c", "d"} and words["a"] == 3_000
+    assert all(abs(words[s] - target[s]) <= 60 for s in "bc") and 1 <= words["d"] <= 3
+
+
+def test_corpus_pipeline_keeps_what_it_should(spark, data_root):
+    import corpus_pipeline
+
+    tables = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    packed = corpus_pipeline.run(spark, tables)
+    kept = {r["doc_id"] for r in packed.select("doc_id").distinct().collect()}
+    with_words = {r["source"] for r in docs.where(mixing.word_count(F.col("text")) > 0).select("source").distinct().collect()}
+    assert {r["source"] for r in docs.where(F.col("doc_id").isin(list(kept))).select("source").distinct().collect()} == with_words
+    full = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"))
+    assert full.where("n > 2048").isEmpty()

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.ranges import running_start
 from tillroll.plans.common import load
-from tillroll.session import shared_root
+from tillroll.session import shared_root, written
 
 #: Words in a block of the mix.
 BLOCK_WORDS = 256
 #: 2**32 divided by the golden ratio: steps of this size spread evenly over 2**32 points.
 GOLDEN_STEP = 2654435769
 CELLS = 4096
+#: Columns that whole documents carry while they are mixed.
+ROW, REPEATS = "_mixed_row", "_mixed_repeats"
 
 
 def word_count(text: Column) -> Column:
@@ -136,15 +138,37 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repe
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix has them: each as often as its words are taken, rounded to whole documents; all columns kept."""
-    pieces, measured = mix_sources(docs.select("doc_id", "text", "source"))
+    """``docs`` as the mix has them, in whole documents; all columns kept, whatever their names.
+
+    A document first stands in the mix as often as its words are taken,
+    rounded down.  The words that a source still lacks then come from whole
+    documents that were taken in part, those with the greatest part first, as
+    long as they bring the source nearer to its target.  A source too small
+    for any of its documents keeps its shortest one.  Documents without words
+    are left out.
+    """
+    # Written once: the rows keep their numbers however often they are read.
+    numbered = written(docs.withColumn(ROW, F.monotonically_increasing_id()), "unmixed")
+    pieces, measured = mix_sources(numbered.select(F.col(ROW).alias("doc_id"), "text", "source"))
     words = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
-    repeats = measured.join(words, "row").groupBy("doc_id", "text_hash").agg(
-        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("repeats")
-    ).where("repeats > 0").withColumnRenamed("doc_id", "mixed_id")
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    joined = hashed.join(repeats, hashed["doc_id"].eqNullSafe(F.col("mixed_id")) & (hashed["text_hash"] == repeats["text_hash"]))
-    return joined.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(*[docs[c] for c in docs.columns])
+    key = F.when(F.col("source").isNull(), "").otherwise(F.concat(F.lit("="), "source")).alias("source_key")
+    taken = F.coalesce("taken", F.lit(0))
+    measured = measured.where("size > 0").join(words, "row", "left").select(
+        F.col("doc_id").alias(ROW), key, "size", "target", F.floor(taken / F.col("size")).alias("whole"), (taken % F.col("size") / F.col("size")).alias("part")
+    )
+    measured = written(measured, "measured")
+    sources = measured.groupBy("source_key").agg(
+        (F.max("target") - F.sum(F.col("whole") * F.col("size"))).alias("lacks"), F.max("whole").alias("most"), F.min_by(ROW, F.struct("size", ROW)).alias("shortest")
+    )
+    # Four classes of parts, in each the order of a hash: running_start splits them among tasks.
+    order = (3 - F.floor(F.col("part") * 4)) * 2**61 + F.xxhash64(ROW).bitwiseAND(F.lit(2**61 - 1))
+    partly = measured.where("part > 0").join(sources, "source_key").where("size <= 2 * lacks").withColumn("h", order)
+    partly = running_start(written(partly, "partly_taken"), "source_key", "h", "size").where("start + size / 2 <= lacks")
+    chosen = written(partly.select(ROW, "source_key"), "chosen")
+    lone = sources.where("most = 0").join(chosen, "source_key", "left_anti").select(F.col("shortest").alias(ROW), F.lit(1).alias("n"))
+    repeats = measured.select(ROW, F.col("whole").alias("n")).unionByName(chosen.select(ROW, F.lit(1).alias("n"))).unionByName(lone)
+    repeats = repeats.groupBy(ROW).agg(F.sum("n").cast("int").alias(REPEATS)).where(F.col(REPEATS) > 0)
+    return numbered.join(repeats, ROW).withColumn(ROW, F.explode(F.sequence(F.lit(1), REPEATS))).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

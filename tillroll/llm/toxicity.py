@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.common import load
-from tillroll.session import new_work_dir
+from tillroll.session import free_finished_shuffles, new_work_dir
 
 WORD = re.compile(r"\w+")
 #: Characters in an n-gram: the predicted one and its context.
@@ -50,12 +50,12 @@ MEMORY_WORDS = 400_000
 class ToxicityModel:
     """What each n-gram adds to the log-likelihood ratio of a word, and the logistic curve over a text's mean.
 
-    ``grams (gram, adds)`` holds every context with its ratio for an unseen
-    next character, and every n-gram with its difference from that.  The ratio
-    of a word is the sum over all its contexts and n-grams in the table.
+    ``contexts (context, unseen, seen)`` holds the ratio of each context for
+    an unseen next character, and for each character seen there its difference
+    from that.  The ratio of a word is the sum over all its characters.
     """
 
-    grams: DataFrame
+    contexts: DataFrame
     slope: float = 1.0
     offset: float = 0.0
 
@@ -88,7 +88,7 @@ def _starts() -> Column:
 
 
 def _log_ratios(words: DataFrame) -> DataFrame:
-    """The written table ``(gram, adds)`` of a :class:`ToxicityModel` from ``words (word, toxic, ordinary)``."""
+    """The written table ``(context, unseen, seen)`` of a :class:`ToxicityModel` from ``words (word, toxic, ordinary)``."""
     spark = words.sparkSession
     folder = new_work_dir(spark, "spelling")
 
@@ -143,9 +143,13 @@ def _log_ratios(words: DataFrame) -> DataFrame:
         table.join(contexts, "context")
         .withColumn("shorter", F.expr(f"right(gram, {ORDER - 1})"))
         .join(shared.withColumnRenamed("gram", "shorter"), "shorter")
-        .select("gram", (F.log(probability("toxic") / probability("ordinary")) - unseen).cast("float").alias("adds"))
+        .select("context", F.struct(
+            F.right("gram", F.lit(1)).alias("next"), (F.log(probability("toxic") / probability("ordinary")) - unseen).cast("float").alias("adds")
+        ).alias("one"))
     )
-    return written(seen.unionByName(contexts.select(F.col("context").alias("gram"), unseen.cast("float").alias("adds"))), "ratios")
+    # At most one entry for each character of the alphabet.
+    seen = seen.groupBy("context").agg(F.map_from_entries(F.collect_list("one")).alias("seen"))
+    return written(contexts.select("context", unseen.cast("float").alias("unseen")).join(seen, "context"), "ratios")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -164,6 +168,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     words = counted.mapInPandas(_class_words, "word string, toxic long, ordinary long").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")
     )
+    free_finished_shuffles(docs.sparkSession)
     model = ToxicityModel(_log_ratios(words))
     rows = texts.where(part == 0).join(marked, "doc_id")
     rated = with_mean_ratio(rows, model).select("toxic", "ratio", F.xxhash64("doc_id", "text").alias("h"))
@@ -202,10 +207,14 @@ def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def toxic_words(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(word, excess)``: the lower-case words of ``texts`` whose log-likelihood ratio exceeds ``MARGIN``, and by how much."""
     words = texts.select("text").mapInPandas(_distinct_words, "word string").distinct()
-    parts = F.flatten(F.transform(_starts(), lambda i: F.array(F.substring(_spelt(), i, ORDER), F.substring(_spelt(), i, ORDER - 1))))
-    grams = F.broadcast(model.grams) if model.grams.count() <= SENT_GRAMS else model.grams
-    found = words.select("word", F.explode(parts).alias("gram")).join(grams, "gram")
-    return found.groupBy("word").agg((F.sum("adds") - MARGIN).alias("excess")).where("excess > 0")
+    parts = F.transform(_starts(), lambda i: F.struct(
+        F.substring(_spelt(), i, ORDER - 1).alias("context"), F.substring(_spelt(), i + ORDER - 1, 1).alias("next")
+    ))
+    size = model.contexts.agg(F.sum(F.size("seen") + 1)).first()[0] or 0
+    contexts = F.broadcast(model.contexts) if size <= SENT_GRAMS else model.contexts
+    found = words.select("word", F.explode(parts).alias("part")).select("word", "part.*").join(contexts, "context")
+    adds = F.col("unseen") + F.coalesce(F.try_element_at("seen", F.col("next")), F.lit(0.0))
+    return found.groupBy("word").agg((F.sum(adds) - MARGIN).alias("excess")).where("excess > 0")
 
 
 def _word_filter(words: DataFrame) -> bytes:
