@@ -33,15 +33,27 @@ FILTER_BITS = 1 << 28
 ALIKE = 10_000
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(hash, first, count)`` of each anchor: it stands for the strings that start at ``first`` and the ``count - 1`` next bytes."""
+def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(hash, text, first, count)`` of each anchor: it stands for the strings of a text that start at ``first`` and the ``count - 1`` next bytes.
+
+    The texts are searched as one, since most are short; strings that would
+    cross from one into the next are left out.
+    """
+    data, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
+    inside = np.ones(len(data), bool)
+    for end in ends.tolist():
+        inside[max(end - LENGTH + 1, 0) : end] = False
     parts = []
     for begin in range(0, max(len(data) - LENGTH + 1, 0), PIECE):
-        parts.append(_piece_anchors(data[begin : begin + PIECE + LENGTH - 1], begin))
-    return tuple(np.concatenate(p) for p in zip(*parts)) if parts else (np.empty(0, np.int64),) * 3
+        parts.append(_piece_anchors(data[begin : begin + PIECE + LENGTH - 1], inside[begin : begin + PIECE], begin))
+    if not parts:
+        return (np.empty(0, np.int64),) * 4
+    h, first, count = map(np.concatenate, zip(*parts))
+    text = np.searchsorted(ends, first, "right")
+    return h, text, first - np.append(0, ends)[text], count
 
 
-def _piece_anchors(data: bytes, begin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _piece_anchors(data: bytes, inside: np.ndarray, begin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     h = np.frombuffer(data, np.uint8).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)
     for step in (1, 2, 4, 8, 16, GRAM - 32):  # hashes of 2, 4, 8, 16, 32 and, overlapping, 40 bytes
         later = h[step:]
@@ -56,8 +68,10 @@ def _piece_anchors(data: bytes, begin: int) -> tuple[np.ndarray, np.ndarray, np.
         lowest = np.minimum(lowest[: len(lowest) - step], lowest[step:])
         span += step
     place = (lowest & np.uint64(2 * PIECE - 1)).astype(np.int64)
-    first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    return h[place[first]].view(np.int64), first + begin, np.diff(np.r_[first, len(place)])
+    inside = inside[: len(place)]
+    first = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (inside[1:] != inside[:-1])])
+    count, some = np.diff(np.r_[first, len(place)]), inside[first]
+    return h[place[first[some]]].view(np.int64), first[some] + begin, count[some]
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -143,11 +157,24 @@ def earlier_strings(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _anchor_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Anchors of each batch and how often they occur there, at most twice."""
+    for _, texts in _encoded(batches):
+        anchor, n = np.unique(anchors(texts)[0], return_counts=True)
+        yield pd.DataFrame({"anchor": anchor, "n": np.minimum(n, 2).astype(np.int8)})
+
+
+def _encoded(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """``(doc, texts)`` of at least ``PIECE`` bytes at a time, but for the last of a batch."""
     for batch in batches:
-        found = [anchors(text.encode("utf-8", "surrogatepass"))[0] for text in batch["text"]]
-        if found:
-            anchor, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pd.DataFrame({"anchor": anchor, "n": np.minimum(n, 2).astype(np.int8)})
+        docs, texts, size = [], [], 0
+        for doc, text in zip(batch["doc"], batch["text"]):
+            docs.append(doc)
+            texts.append(text.encode("utf-8", "surrogatepass"))
+            size += len(texts[-1])
+            if size >= PIECE:
+                yield np.array(docs), texts
+                docs, texts, size = [], [], 0
+        if texts:
+            yield np.array(docs), texts
 
 
 def _hash_filter(hashes: DataFrame) -> np.ndarray:
@@ -163,20 +190,14 @@ def _hash_filter(hashes: DataFrame) -> np.ndarray:
 def _anchor_rows(batches: Iterator[pd.DataFrame], wanted: np.ndarray) -> Iterator[pd.DataFrame]:
     """Full rows of the anchors that ``wanted`` has a bit for."""
     digest = xxhash.xxh3_64_intdigest
-    for batch in batches:
-        docs, found, around = [], [], []
-        for doc, text in zip(batch["doc"], batch["text"]):
-            data = text.encode("utf-8", "surrogatepass")
-            h, first, count = anchors(data)
-            bit = h & (len(wanted) * 64 - 1)
-            some = (wanted[bit >> 6] >> (bit & 63) & 1).astype(bool)
-            h, first, count = h[some], first[some], count[some]
-            around += [digest(data[a:b]) >> 1 for a, b in zip(first.tolist(), (first + count + LENGTH - 1).tolist())]
-            found.append((h, first, count))
-            docs.append(np.full(len(h), doc))
-        if docs:
-            h, first, count = map(np.concatenate, zip(*found))
-            yield pd.DataFrame({"anchor": h, "around": np.array(around, np.int64), "doc": np.concatenate(docs), "first": first, "count": count})
+    for docs, texts in _encoded(batches):
+        h, text, first, count = anchors(texts)
+        bit = h & (len(wanted) * 64 - 1)
+        some = (wanted[bit >> 6] >> (bit & 63) & 1).astype(bool)
+        h, text, first, count = h[some], text[some], first[some], count[some]
+        ends = first + count + LENGTH - 1
+        around = [digest(texts[t][a:b]) >> 1 for t, a, b in zip(text.tolist(), first.tolist(), ends.tolist())]
+        yield pd.DataFrame({"anchor": h, "around": np.array(around, np.int64), "doc": docs[text], "first": first, "count": count})
 
 
 def _array_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -249,7 +270,7 @@ def repeated_runs(texts: DataFrame, alike: int = ALIKE) -> DataFrame:
     free_finished_shuffles(spark)
     times = F.count(F.lit(1)).alias("n")
     # Most anchors occur once: their numbers alone are counted, and only the others are written with their places.
-    counts = texts.select("text").mapInPandas(_anchor_counts, "anchor long, n byte").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = texts.mapInPandas(_anchor_counts, "anchor long, n byte").groupBy("anchor").agg(F.sum("n").alias("n"))
     repeated = written(counts.where("n > 1").select("anchor"), "repeated_anchors")
     shared = spark.sparkContext.broadcast(_hash_filter(repeated))
     found = written(
