@@ -35,6 +35,8 @@ START, END = "\x02", "\x03"
 FILTER_BITS = 2**26
 #: A table of up to so many n-grams (about 200 MB) is sent to the words; beyond that, the words are sent to the table.
 SENT_GRAMS = 2_000_000
+#: Up to so many labels (about 60 MB) are sent to the texts; beyond that, texts and labels are shuffled by document.
+SENT_LABELS = 2_000_000
 #: A word counts only as far as its ratio exceeds this (in nats).  Smaller
 #: ratios mostly show that the ordinary model saw more text, and would add up.
 MARGIN = 2.0
@@ -162,6 +164,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     classes every text scores 0.
     """
     marked = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
+    if marked.count() <= SENT_LABELS:
+        marked = F.broadcast(marked)
     part = F.pmod(F.xxhash64("text"), F.lit(8))
     texts = docs.select("doc_id", "text")
     counted = texts.where(part != 0).join(marked, "doc_id").select("text", "toxic")
