@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import duck
 from tests.helpers import bag
-from tillroll.plans import labelling, mining, publishing, receipt_reports, searching, silver_reports
+from tillroll.plans import document_rights, labelling, mining, publishing, receipt_reports, searching, silver_reports
 
 PAIRS = [
     (silver_reports.store_daily_sales, silver_reports.STORE_DAILY_SALES_SQL),
@@ -61,6 +61,8 @@ PAIRS = [
     (publishing.csv_gold_round_trip, publishing.CSV_GOLD_ROUND_TRIP_SQL),
     (mining.store_entity_resolution, mining.STORE_ENTITY_RESOLUTION_SQL),
     (mining.store_entity_sales, mining.STORE_ENTITY_SALES_SQL),
+    (mining.basket_pairs_by_store, mining.BASKET_PAIRS_BY_STORE_SQL),
+    (document_rights.licence_conflicts, document_rights.LICENCE_CONFLICTS_SQL),
 ]
 
 

@@ -27,7 +27,7 @@ from tillroll.operators.itemsets import closed_itemsets
 from tillroll.plans.common import load
 from tillroll.plans.labelling import description_counts, reviewed_labels
 from tillroll.schemas import NON_FOOD
-from tillroll.session import new_work_dir, shared_root
+from tillroll.session import new_work_dir, shared_root, written
 
 
 def code_sets(receipts: DataFrame) -> DataFrame:
@@ -36,6 +36,12 @@ def code_sets(receipts: DataFrame) -> DataFrame:
     return receipts.select(F.coalesce(codes, F.array().cast("array<string>")).alias("codes"))
 
 
+def code_pairs(baskets: DataFrame, *keep: str) -> DataFrame:
+    """``(*keep, code_a, code_b)`` for all pairs within the sorted array ``codes``; a basket's pairs are never held together."""
+    firsts = baskets.select(*keep, "codes", F.posexplode("codes").alias("at", "code_a"))
+    return firsts.select(*keep, "code_a", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("code_b"))
+
+
 def pair_cooccurrence(receipts: DataFrame, min_fraction: float = 0.001, floor: int = 2) -> DataFrame:
     """Unordered code pairs on the same receipt with count >= max(floor, ceil(min_fraction x B)).
 
@@ -64,21 +70,9 @@ def pair_cooccurrence(receipts: DataFrame, min_fraction: float = 0.001, floor: i
         .agg(F.array_sort(F.collect_list("code")).alias("codes"))
         .where(F.size("codes") >= 2)
     )
-    pairs = pruned.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), F.size("codes") - 1),
-                    lambda i: F.transform(
-                        F.slice("codes", i + 1, F.size("codes")),
-                        lambda b_: F.struct(F.element_at("codes", i).alias("code_a"), b_.alias("code_b")),
-                    ),
-                )
-            )
-        ).alias("p")
-    )
+    pairs = code_pairs(pruned)
     counts = (
-        pairs.groupBy(F.col("p.code_a").alias("code_a"), F.col("p.code_b").alias("code_b"))
+        pairs.groupBy("code_a", "code_b")
         .agg(F.count(F.lit(1)).alias("receipts"))
         .where(F.col("receipts") >= threshold)
     )
@@ -289,6 +283,49 @@ FROM comp c WHERE c.node LIKE 'c:%'
 """
 
 
+def entity_baskets(receipts: DataFrame) -> DataFrame:
+    """``(entity_id, access_key, codes)`` of the receipts rows that name two codes or more and a known store.
+
+    A row without a tax ID belongs to the entity that its store name is
+    linked to; without such a link it is left out.
+    """
+    name = normal_store_name(F.col("store"))
+    node = F.coalesce(F.concat(F.lit("c:"), "cnpj"), F.when(name != "", F.concat(F.lit("n:"), name)))
+    codes = F.array_distinct(F.filter(F.col("purchase").getField("Código"), lambda c: c.isNotNull()))
+    rows = receipts.select(node.alias("node"), "access_key", codes.alias("codes")).where(F.size("codes") >= 2)
+    entities = entity_components(receipts).where(F.col("label").startswith("c:"))
+    return rows.join(entities, "node").select(F.substring("label", 3, 1 << 30).alias("entity_id"), "access_key", "codes")
+
+
+def pairs_by_entity(receipts: DataFrame, per: int = 1000, floor: int = 2) -> DataFrame:
+    """Code pairs bought together per store entity, on one in ``per`` of its receipts and at least ``floor``.
+
+    Receipts count by distinct ID, so re-sent and corrected copies count once.
+    Codes that are too rare for any pair leave the baskets first.
+    """
+    baskets = written(entity_baskets(receipts).withColumn("row", F.monotonically_increasing_id()), "entity_baskets")
+    counted = baskets.select("entity_id", "access_key").distinct().groupBy("entity_id").agg(F.count(F.lit(1)).alias("receipts"))
+    support = counted.select("entity_id", F.greatest(F.lit(floor), F.ceil(F.col("receipts") / per)).alias("min_support"))
+    items = baskets.select("entity_id", "access_key", "row", F.explode("codes").alias("code"))
+    sold = items.select("entity_id", "access_key", "code").distinct().groupBy("entity_id", "code").agg(F.count(F.lit(1)).alias("receipts"))
+    frequent = sold.join(support, "entity_id").where(F.col("receipts") >= F.col("min_support")).select("entity_id", "code", "min_support")
+    # One shuffle by receipt serves both the baskets and the distinct pairs of a receipt.
+    kept = items.join(frequent, ["entity_id", "code"]).repartition("entity_id", "access_key")
+    pruned = kept.groupBy("entity_id", "access_key", "row", "min_support").agg(F.array_sort(F.collect_list("code")).alias("codes"))
+    pairs = code_pairs(pruned, "entity_id", "access_key", "min_support").distinct()
+    return (
+        pairs.groupBy("entity_id", "code_a", "code_b", "min_support")
+        .agg(F.count(F.lit(1)).alias("receipts"))
+        .where(F.col("receipts") >= F.col("min_support"))
+        .drop("min_support")
+    )
+
+
+def basket_pairs_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product codes bought together in each store entity."""
+    return pairs_by_entity(load(spark, tables_dir, "receipts"))
+
+
 def _entity_sales_sql() -> str:
     from tillroll.plans.receipt_reports import _amount_sql
 
@@ -308,3 +345,25 @@ GROUP BY e.entity_id
 
 # Cross-check SQL: receipts, items and spend per resolved store entity.
 STORE_ENTITY_SALES_SQL = _entity_sales_sql()
+
+
+# Cross-check SQL: pairs of codes in a row's basket, counted by distinct receipt within a store entity.
+BASKET_PAIRS_BY_STORE_SQL = rf"""
+WITH ent AS ({STORE_ENTITY_RESOLUTION_SQL}),
+base AS (
+  SELECT row_number() OVER () AS rid, access_key, cnpj, regexp_replace(trim(lower(store)), '\s+', ' ', 'g') AS name,
+         list_distinct(list_filter([x."Código" for x in coalesce(purchase, [])], lambda c: c IS NOT NULL)) AS codes
+  FROM receipts
+), by_name AS (
+  SELECT DISTINCT b.name, e.entity_id FROM base b JOIN ent e USING (cnpj) WHERE b.name <> ''
+), baskets AS (
+  SELECT b.rid, b.access_key, b.codes, coalesce(e.entity_id, n.entity_id) AS entity_id
+  FROM base b LEFT JOIN ent e ON b.cnpj = e.cnpj LEFT JOIN by_name n ON b.cnpj IS NULL AND b.name = n.name
+  WHERE len(b.codes) >= 2 AND coalesce(e.entity_id, n.entity_id) IS NOT NULL
+), support AS (
+  SELECT entity_id, greatest(2, ceil(count(DISTINCT access_key) / 1000.0)) AS least_receipts FROM baskets GROUP BY 1
+), codes AS (SELECT entity_id, access_key, rid, unnest(codes) AS code FROM baskets)
+SELECT x.entity_id, x.code AS code_a, y.code AS code_b, count(DISTINCT x.access_key) AS receipts
+FROM codes x JOIN codes y ON x.rid = y.rid AND x.code < y.code JOIN support s ON s.entity_id = x.entity_id
+GROUP BY ALL HAVING count(DISTINCT x.access_key) >= any_value(s.least_receipts)
+"""

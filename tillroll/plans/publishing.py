@@ -134,10 +134,12 @@ def silver_append_batch(spark: SparkSession, tables_dir: str, schema: str = "dev
     """Append a flattened receipt batch to the existing silver table in the dev (or prod) schema."""
     silver = load(spark, tables_dir, "silver_purchases")
     receipts = load(spark, tables_dir, "receipts")
-    name = f"{schema}_{new_work_dir(spark, 'silver_append').rsplit('-', 1)[-1]}"
-    ensure_schema(spark, name, new_work_dir(spark, f"{schema}_db"))
-    silver.select(*SILVER_COLUMNS).write.format("parquet").saveAsTable(_table_ident(name, "purchases"))
-    return append_batch(spark, receipts, name, "purchases")
+    folder = new_work_dir(spark, f"{schema}_db")
+    ensure_schema(spark, schema, folder)
+    # Every run has a table of its own, so that runs do not add to each other's.
+    table = f"purchases_{folder.rsplit('-', 1)[-1]}"
+    silver.select(*SILVER_COLUMNS).write.format("parquet").saveAsTable(_table_ident(schema, table))
+    return append_batch(spark, receipts, schema, table)
 
 
 def refresh_gold(spark: SparkSession, gold_path: str, batch_id: str, rows: DataFrame, rules: RuleSet | DataFrame) -> bool:
