@@ -7,11 +7,13 @@ one, and nothing has to be stored or looked up.
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import unused
 from tillroll.plans.common import load
 
 ROUNDS = 8
@@ -44,7 +46,28 @@ SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-]|\.\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 HEX_KEY = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])"
-ANY_VALUE = "|".join((EMAIL, HEX_KEY, DATE, IP, SOCIAL, PHONE, CARD))
+#: Length of an account number (IBAN) by country code.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+}
+IBAN = r"(?<![\p{L}\p{N}])(?:" + "|".join(
+    rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()
+) + r")(?![\p{L}\p{N}])"
+_GROUP = "[0-9a-fA-F]{1,4}"
+#: The first group of public, private and link-local IPv6 addresses.
+_NETWORK = "(?:[23][0-9a-fA-F]{3}|[fF][c-eC-E][0-9a-fA-F]{2})"
+IPV6 = (
+    rf"(?<![\p{{L}}\p{{N}}:.]){_NETWORK}(?:(?::{_GROUP}){{7}}|(?::{_GROUP}){{0,6}}::(?:{_GROUP}(?::{_GROUP}){{0,5}})?)"
+    r"(?![\p{L}\p{N}:]|\.\d)"
+)
+#: How the access keys of widely used services begin.
+KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[oprsu]_|xox[abeprs]-|[rs]k_(?:live|test)_)"
+ACCESS_KEY = rf"(?<![\p{{L}}\p{{N}}_-]){KEY_PREFIX}[A-Za-z0-9_-]{{16,250}}(?![\p{{L}}\p{{N}}_-])"
+#: Some keys hold no 0, 1, 8 or 9, so these digits are exchanged apart from the others.
+KEY_RINGS = ("234567", "0189", *TEXT_RINGS[1:3])
+ANY_VALUE = "|".join((EMAIL, IBAN, IPV6, ACCESS_KEY, HEX_KEY, DATE, IP, SOCIAL, PHONE, CARD))
 
 
 def _keystream(key: str, kind: str, turn: Column, other: Column) -> Column:
@@ -124,9 +147,81 @@ def _with_digits(value: Column, digits: Column) -> Column:
     )
 
 
-def _digits_permuted(value: Column, key: str, kind: str) -> Column:
-    """The digits of ``value`` permuted, whatever stands between them."""
-    return _with_digits(value, permute_characters(F.regexp_replace(value, r"\D", ""), key, kind, (DIGITS,)))
+def _phone(value: Column, key: str) -> Column:
+    """Another phone number with the same country code and layout.
+
+    Area and exchange codes that start with 2 to 9 still do, as some countries
+    ask; a 0 or 1 there stays, and after a leading 0 comes no other 0.
+    """
+    country = F.regexp_extract(value, f"^({COUNTRY})?", 1)
+    rest = F.substr(value, F.length(country) + 1)
+    digits = F.regexp_replace(rest, r"\D", "")
+    # Letters stand for the digits that have rings of their own.
+    codes = lambda c: F.translate(c, "0123456789", "xyABCDEFGH")
+    second = F.substr(digits, F.lit(2), F.lit(1))
+    marked = F.concat(
+        codes(F.substr(digits, F.lit(1), F.lit(1))),
+        F.when(digits.startswith("0"), F.translate(second, "0123456789", "zabcdefghi")).otherwise(second),
+        F.substr(digits, F.lit(3), F.lit(1)),
+        codes(F.substr(digits, F.lit(4), F.lit(1))),
+        F.substr(digits, F.lit(5)),
+    )
+    new = permute_characters(marked, key, "phone", (DIGITS, "ABCDEFGH", "abcdefghi"))
+    return F.concat(country, _with_digits(rest, F.translate(new, "xyABCDEFGHzabcdefghi", "01234567890123456789")))
+
+
+def _social(value: Column, key: str) -> Column:
+    """Another valid social-security number; NULL if a part is one that is never given out."""
+    area, group, serial = (F.substring(value, *at).cast("long") for at in ((1, 3), (5, 2), (8, 4)))
+    # Areas run from 1 to 899 without 666, groups from 1 to 99 and serial numbers from 1 to 9999.
+    new = permute_pair(area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1, 898, 99 * 9999, key, "social")
+    text = F.aggregate(
+        F.array(new), F.lit(""),
+        lambda _, s: F.format_string(
+            "%03d-%02d-%04d", s["a"] + F.when(s["a"] >= 665, 2).otherwise(1), F.floor(s["b"] / 9999) + 1, s["b"] % 9999 + 1
+        ),
+    )
+    return F.when(~value.rlike("^(000|666|9)|-00-|-0000$"), text)
+
+
+def _iban_rest(account: Column, country_and_check: Column) -> Column:
+    """Remainder by 97 of an account number with its first four characters moved to the end and letters as 10 to 35."""
+    return F.aggregate(
+        F.split(F.concat(account, country_and_check), ""), F.lit(0),
+        lambda s, c: F.when(c.rlike("[0-9]"), (s * 10 + c.cast("int")) % 97).otherwise((s * 100 + F.ascii(c) - 55) % 97),
+    )
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Another account number of the same country and spacing with valid check digits; NULL if they are wrong."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    country, check, account = F.substring(plain, 1, 2), F.substring(plain, 3, 2), F.substr(plain, F.lit(5))
+    new = permute_characters(account, key, "iban", (DIGITS, TEXT_RINGS[2]))
+    new_check = F.lpad((98 - _iban_rest(new, F.concat(country, F.lit("00")))).cast("string"), 2, "0")
+    spaced = F.aggregate(
+        F.split(value, ""), F.struct(F.lit("").alias("text"), F.concat(country, new_check, new).alias("left")),
+        lambda s, c: F.struct(
+            F.concat(s["text"], F.when(c == " ", c).otherwise(F.substring(s["left"], 1, 1))).alias("text"),
+            F.when(c == " ", s["left"]).otherwise(F.substr(s["left"], F.lit(2))).alias("left"),
+        ),
+        lambda s: s["text"],
+    )
+    return F.when(check.between("02", "98") & (_iban_rest(account, F.concat(country, check)) == 1), spaced)
+
+
+def _ipv6(value: Column, key: str) -> Column:
+    """Another IPv6 address with the same first group, written in full; NULL if it has too many groups.
+
+    All ways to write an address give the same pseudonym.
+    """
+    digits = lambda part: F.array_join(F.transform(F.filter(F.split(part, ":"), lambda g: g != ""), lambda g: F.lpad(g, 4, "0")), "")
+    lower = F.lower(value)
+    short = F.contains(value, F.lit("::"))
+    left = digits(F.substring_index(lower, "::", 1))
+    right = F.when(short, digits(F.substring_index(lower, "::", -1))).otherwise("")
+    full = F.concat(left, F.repeat(F.lit("0"), 32 - F.length(left) - F.length(right)), right)
+    new = F.concat(F.substring(full, 1, 4), permute_characters(F.substr(full, F.lit(5)), key, "ipv6", ("0123456789abcdef",)))
+    return F.when(F.length(full) == 32, F.regexp_replace(new, "(.{4})(?=.)", "$1:"))
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -171,40 +266,47 @@ def pseudonym(value: Column, key: str) -> Column:
     email = F.concat(permute_characters(local, key, "email"), F.lit("@"), F.substring_index(value, "@", -1))
     lower, upper = ("0123456789abcdef",), ("0123456789ABCDEF",)
     hex_key = F.when(value.rlike("[a-f]"), permute_characters(value, key, "hex", lower)).otherwise(permute_characters(value, key, "hex", upper))
-    country = F.regexp_extract(value, f"^({COUNTRY})?", 1)
-    phone = F.concat(country, _digits_permuted(F.substr(value, F.length(country) + 1), key, "phone"))
-    social = F.when(~value.rlike("^(000|666|9)|-00-|-0000$"), _digits_permuted(value, key, "social"))
+    prefix = F.regexp_extract(value, f"^{KEY_PREFIX}", 0)
+    access_key = F.concat(prefix, permute_characters(F.substr(value, F.length(prefix) + 1), key, "access", KEY_RINGS))
     rules: list[tuple[Column, Column]] = [
-        (value.contains("@"), email), (is_(HEX_KEY), hex_key), (is_(DATE), _date(value, key)), (is_(IP), _ip(value, key)),
-        (is_(SOCIAL), social), (is_(PHONE), phone), (is_(CARD), _card(value, key)),
+        (value.contains("@"), email), (is_(IBAN), _iban(value, key)), (is_(IPV6), _ipv6(value, key)), (is_(ACCESS_KEY), access_key),
+        (is_(HEX_KEY), hex_key), (is_(DATE), _date(value, key)), (is_(IP), _ip(value, key)),
+        (is_(SOCIAL), _social(value, key)), (is_(PHONE), _phone(value, key)), (is_(CARD), _card(value, key)),
     ]
     return reduce(lambda rest, rule: F.when(rule[0], rule[1]).otherwise(rest), reversed(rules), F.lit(None).cast("string"))
 
 
 def with_pseudonyms(docs: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
-    """Replace every valid e-mail address, phone, card, social-security and IP number, date and hexadecimal key in ``text``.
+    """Replace every valid e-mail and IP address, phone, card, account and social-security number, date and access key in ``text``.
 
     Values that only look the part (a wrong check digit, a 31 February) stay,
     as does all other text; NULL stays NULL.  ``count`` names an optional
     column with the number of replaced values.  Rows are handled on their own:
     nothing is shuffled or looked up.
     """
-    some = F.col(text).rlike("[0-9@]")
+    some = F.col(text).rlike(f"[0-9@]|{KEY_PREFIX}")
     found = F.when(some, F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(0)))
-    changed = docs.withColumn("_found", found).withColumn(
-        "_new", F.transform("_found", lambda v: F.coalesce(pseudonym(v, key), v))
-    )
-    joined = F.array_join(F.zip_with(F.split(text, ANY_VALUE, -1), "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    new_text = F.when(F.size("_new") > 0, joined).otherwise(F.col(text))
+    old = unused(docs, "found")
+    new = unused(docs, "pseudonyms")
+    changed = docs.withColumn(old, found).withColumn(new, F.transform(old, lambda v: F.coalesce(pseudonym(v, key), v)))
+    joined = F.array_join(F.zip_with(F.split(text, ANY_VALUE, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    new_text = F.when(F.size(new) > 0, joined).otherwise(F.col(text))
     if count:
-        differ = F.size(F.filter(F.arrays_zip("_found", "_new"), lambda p: p["_found"] != p["_new"]))
+        differ = F.size(F.filter(F.zip_with(old, new, lambda a, b: a != b), lambda changed: changed))
         changed = changed.withColumn(count, F.greatest(differ, F.lit(0)))
-    return changed.withColumn(text, new_text).drop("_found", "_new")
+    return changed.withColumn(text, new_text).drop(old, new)
 
 
 def secret_key(spark: SparkSession) -> str:
-    """The key of the permutation, from the setting ``spark.tillroll.pseudonym.key``; keep it secret and unchanged."""
-    return spark.conf.get("spark.tillroll.pseudonym.key", "tillroll")
+    """The key of the permutation, from the setting ``spark.tillroll.pseudonym.key``; keep it secret and unchanged.
+
+    Without that setting the session gets a random key, so its pseudonyms are
+    linked among themselves but not with those of other sessions.
+    """
+    setting = "spark.tillroll.pseudonym.key"
+    if not spark.conf.get(setting, ""):
+        spark.conf.set(setting, secrets.token_hex(32))
+    return spark.conf.get(setting)
 
 
 def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
