@@ -8,8 +8,10 @@ the shared folder and hands the written table to the next step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm import mixing, packing, pseudonyms, simhash, tokens, toxicity
+from tillroll.llm.columns import unused
 from tillroll.plans.common import load
 from tillroll.session import new_work_dir
 
@@ -17,7 +19,8 @@ from tillroll.session import new_work_dir
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the toxicity model, learnt from all labels, scores 0.7 or higher."""
     model = toxicity.fit_toxicity(docs, load(spark, tables_dir, "labels"))
-    return toxicity.with_toxicity(docs, model).where("toxicity < 0.7").drop("toxicity")
+    score = unused(docs, "toxicity")
+    return toxicity.with_toxicity(docs, model, score).where(F.col(score) < 0.7).drop(score)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

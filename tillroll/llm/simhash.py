@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import unused
 from tillroll.operators.components import connected_components
 from tillroll.plans.common import load
 from tillroll.session import shared_root
@@ -128,11 +129,12 @@ def keep_one_per_group(docs: DataFrame, width: int = 3, max_bits: int = 2) -> Da
     keepers = groups.select(
         F.col("component_id").alias("keeper_id"), F.col("keeper_hash")
     ).distinct()
-    rows = docs.withColumn("keeper_hash", F.xxhash64("text"))
+    text_hash = unused(docs, "text_hash")
+    rows = docs.withColumn(text_hash, F.xxhash64("text"))
     kept = rows.join(
-        keepers, rows["doc_id"].eqNullSafe(keepers["keeper_id"]) & (rows["keeper_hash"] == keepers["keeper_hash"]), "left_semi"
+        keepers, rows["doc_id"].eqNullSafe(keepers["keeper_id"]) & (rows[text_hash] == keepers["keeper_hash"]), "left_semi"
     )
-    return kept.dropDuplicates(["doc_id", "keeper_hash"]).select(*docs.columns)
+    return kept.dropDuplicates(["doc_id", text_hash]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

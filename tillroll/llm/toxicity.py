@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import unused
 from tillroll.plans.common import load
 from tillroll.session import free_finished_shuffles, new_work_dir
 
@@ -175,7 +176,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     free_finished_shuffles(docs.sparkSession)
     model = ToxicityModel(_log_ratios(words))
     rows = texts.where(part == 0).join(marked, "doc_id")
-    rated = with_mean_ratio(rows, model).select("toxic", "ratio", F.xxhash64("doc_id", "text").alias("h"))
+    rated = with_mean_ratio(rows, model, "ratio").select("toxic", "ratio", F.xxhash64("doc_id", "text").alias("h"))
     sample = rated.orderBy("h").limit(CALIBRATION_ROWS).toArrow()
     model.slope, model.offset = _logistic(sample["ratio"].to_numpy(), sample["toxic"].to_numpy())
     return model
@@ -231,8 +232,8 @@ def _word_filter(words: DataFrame) -> bytes:
     return out.tobytes()
 
 
-def with_mean_ratio(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``ratio``: the excess of all toxic words in each whole text, divided by its length in words.
+def with_mean_ratio(docs: DataFrame, model: ToxicityModel, column: str) -> DataFrame:
+    """``docs`` with a new ``column``: the excess of all toxic words in each whole text, divided by its length in words.
 
     Equal texts are rated once.  Only words that may be toxic leave the task
     that reads the text.
@@ -263,16 +264,21 @@ def with_mean_ratio(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 rows += [(key, w, n / (len(words) + LENGTH_PRIOR)) for w, n in counts.items()]
             yield pd.DataFrame(rows, columns=["text_key", "word", "share"])
 
-    keyed = docs.withColumn("text_key", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
-    shares = keyed.select("text_key", "text").mapInPandas(maybe_toxic, "text_key binary, word string, share double").distinct()
-    ratios = written(shares.join(toxic, "word").groupBy("text_key").agg(F.sum(F.col("share") * F.col("excess")).alias("ratio")), "texts")
-    return keyed.join(ratios, "text_key", "left").drop("text_key").fillna(0.0, ["ratio"])
+    key = unused(docs, "text_key")
+    keyed = docs.withColumn(key, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    shares = keyed.select(F.col(key).alias("text_key"), "text").mapInPandas(maybe_toxic, "text_key binary, word string, share double").distinct()
+    ratios = written(shares.join(toxic, "word").groupBy(F.col("text_key").alias(key)).agg(F.sum(F.col("share") * F.col("excess")).alias(column)), "texts")
+    return keyed.join(ratios, key, "left").drop(key).fillna(0.0, [column])
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
-    """``docs`` with the probability (0 to 1) that a reader would label each whole text toxic; NULL counts as empty."""
-    score = 1 / (1 + F.exp(-(F.col("ratio") * model.slope + model.offset)))
-    return with_mean_ratio(docs, model).withColumn(column, score).drop("ratio")
+    """``docs`` with the probability (0 to 1) that a reader would label each whole text toxic; NULL counts as empty.
+
+    All other columns stay as they are; one named ``column`` is replaced.
+    """
+    ratio = unused(docs, "ratio")
+    score = 1 / (1 + F.exp(-(F.col(ratio) * model.slope + model.offset)))
+    return with_mean_ratio(docs, model, ratio).withColumn(column, score).drop(ratio)
 
 
 def held_out(doc_id: Column) -> Column:
