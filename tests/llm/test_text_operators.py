@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import fingerprints, licences, mixing, packing, pseudonyms, simhash, substrings, tokens, topk, toxicity
+from tillroll.llm.ranges import numbered_blocks
 
 SCHEMA = "doc_id long, text string, source string, extra string"
 
@@ -280,7 +281,7 @@ def test_top_k_equals_all_products(spark):
 def test_blocks_do_not_depend_on_partitions(spark):
     """Many small partitions share blocks, so the pairs of blocks to compare grow with the rows alone."""
     rows = spark.range(topk.BLOCK + 10).repartition(50).checkpoint()
-    numbered, blocks = topk._blocks(rows, "block")
+    numbered, blocks = numbered_blocks(rows, "block", topk.BLOCK)
     assert blocks == 2
     assert sorted(r["count"] for r in numbered.groupBy("block").count().collect()) == [10, topk.BLOCK]
 
