@@ -139,3 +139,15 @@ def test_a_long_chain_of_stores_is_one_entity(spark):
     rows = [(f"{i:014d}", name) for i in range(150) for name in (f"\tloja {i}", f"LOJA  {i + 1} ")]
     got = mining.resolve_store_entities(spark.createDataFrame(rows, "cnpj string, store string")).collect()
     assert len(got) == 150 and {r["entity_id"] for r in got} == {"0" * 14}
+
+
+def test_rows_of_one_receipt_count_their_pairs_once(spark):
+    # Made-up receipts: (ID, tax ID, codes).
+    rows = [("r1", "1", ["b", "a"]), ("r1", "1", ["a", "b", "c"]), ("r2", "1", ["c", "a", "b"]), ("r3", "1", ["a", "c", "d"]),
+            ("r1", "2", ["a", "b"]), ("r4", "2", ["a", None])]
+    receipts = spark.createDataFrame(
+        [(k, t, f"store {t}", [(c,) for c in codes]) for k, t, codes in rows],
+        "access_key string, cnpj string, store string, purchase array<struct<`Código`:string>>",
+    )
+    pairs = mining.pairs_by_entity(receipts)
+    assert sorted(map(tuple, pairs.collect())) == [("1", "a", "b", 2), ("1", "a", "c", 3), ("1", "b", "c", 2)]

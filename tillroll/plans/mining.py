@@ -18,12 +18,13 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, StringIndexer, IndexToString
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.categorize import LOWERED, any_keyword_hits, load_rules, with_lowered
 from tillroll.operators.components import connected_components
 from tillroll.operators.itemsets import closed_itemsets
+from tillroll.llm.ranges import numbered_blocks
 from tillroll.plans.common import load
 from tillroll.plans.labelling import description_counts, reviewed_labels
 from tillroll.schemas import NON_FOOD
@@ -301,23 +302,40 @@ def pairs_by_entity(receipts: DataFrame, per: int = 1000, floor: int = 2) -> Dat
     """Code pairs bought together per store entity, on one in ``per`` of its receipts and at least ``floor``.
 
     Receipts count by distinct ID, so re-sent and corrected copies count once.
-    Codes that are too rare for any pair leave the baskets first.
+    Codes that are too rare for any pair leave the baskets first; the others
+    get a number for each entity.  A basket then sends each of its codes once,
+    with the numbers of the codes behind it, and the pairs are formed where
+    they are counted, so they are never shuffled one by one.
     """
-    baskets = written(entity_baskets(receipts).withColumn("row", F.monotonically_increasing_id()), "entity_baskets")
-    counted = baskets.select("entity_id", "access_key").distinct().groupBy("entity_id").agg(F.count(F.lit(1)).alias("receipts"))
+    receipt = Window.partitionBy("entity_id", "access_key")
+    rows = entity_baskets(receipts).withColumn("row", F.monotonically_increasing_id())
+    rows = rows.withColumn("receipt", F.min("row").over(receipt)).withColumn("resent", F.count("row").over(receipt) > 1)
+    baskets = written(rows.drop("access_key"), "entity_baskets")
+    counted = baskets.where("row = receipt").groupBy("entity_id").agg(F.count(F.lit(1)).alias("receipts"))
     support = counted.select("entity_id", F.greatest(F.lit(floor), F.ceil(F.col("receipts") / per)).alias("min_support"))
-    items = baskets.select("entity_id", "access_key", "row", F.explode("codes").alias("code"))
-    sold = items.select("entity_id", "access_key", "code").distinct().groupBy("entity_id", "code").agg(F.count(F.lit(1)).alias("receipts"))
-    frequent = sold.join(support, "entity_id").where(F.col("receipts") >= F.col("min_support")).select("entity_id", "code", "min_support")
-    # One shuffle by receipt serves both the baskets and the distinct pairs of a receipt.
-    kept = items.join(frequent, ["entity_id", "code"]).repartition("entity_id", "access_key")
-    pruned = kept.groupBy("entity_id", "access_key", "row", "min_support").agg(F.array_sort(F.collect_list("code")).alias("codes"))
-    pairs = code_pairs(pruned, "entity_id", "access_key", "min_support").distinct()
-    return (
-        pairs.groupBy("entity_id", "code_a", "code_b", "min_support")
+    items = baskets.select("entity_id", "receipt", "row", "resent", F.explode("codes").alias("code"))
+    once = items.where("NOT resent").select("entity_id", "code")
+    resent = items.where("resent").select("entity_id", "code", "receipt").distinct().select("entity_id", "code")
+    sold = once.unionByName(resent).groupBy("entity_id", "code").agg(F.count(F.lit(1)).alias("receipts"))
+    frequent = written(sold.join(support, "entity_id").where("receipts >= min_support").drop("receipts"), "frequent_codes")
+    numbered = written(numbered_blocks(frequent, "item", 1)[0], "numbered_codes")
+    kept = items.join(numbered, ["entity_id", "code"]).select("receipt", "row", "resent", "min_support", "item")
+    pruned = kept.groupBy("receipt", "row", "resent", "min_support").agg(F.array_sort(F.collect_list("item")).alias("codes"))
+    firsts = pruned.where("NOT resent").select("min_support", "codes", F.posexplode("codes").alias("at", "code_a"))
+    behind = firsts.select("min_support", "code_a", F.slice("codes", F.col("at") + 2, F.size("codes")).alias("behind")).where(F.size("behind") > 0)
+    # The rows of a re-sent receipt may share pairs, which count once.
+    shared = code_pairs(pruned.where("resent"), "receipt", "min_support").distinct()
+    sent = behind.unionByName(shared.select("min_support", "code_a", F.array("code_b").alias("behind"))).repartition("code_a")
+    pairs = (
+        sent.select("code_a", "min_support", F.explode("behind").alias("code_b"))
+        .groupBy("code_a", "min_support", "code_b")
         .agg(F.count(F.lit(1)).alias("receipts"))
-        .where(F.col("receipts") >= F.col("min_support"))
-        .drop("min_support")
+        .where("receipts >= min_support")
+    )
+    first = numbered.select("entity_id", F.col("item").alias("code_a"), F.col("code").alias("a"))
+    second = numbered.select(F.col("item").alias("code_b"), F.col("code").alias("b"))
+    return pairs.join(first, "code_a").join(second, "code_b").select(
+        "entity_id", F.least("a", "b").alias("code_a"), F.greatest("a", "b").alias("code_b"), "receipts"
     )
 
 
